@@ -25,6 +25,8 @@ from tidepool.functions.text import (
 )
 from tidepool.operators.counting import count_pairs, frequent_items
 from tidepool.operators.ordering import top_k, with_positions
+from tidepool.session import materialize, scratch_path
+from tidepool.sources.sinks import write_lines, write_tsv
 from tidepool.sources.tables import read_table
 
 USER_TYPE = T.StructType(
@@ -207,36 +209,44 @@ def _asc_key(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def user_profiles_of(posts: DataFrame) -> DataFrame:
-    """One row per user id from that user's most recent post.
-
-    The winner has the highest post id, then the greatest statuses, followers,
-    favourites and friends counts, then the smallest string fields. It is
-    picked with ``min_by`` over one ordering key, an aggregate with map-side
-    partial results, so a user with millions of posts ships one candidate per
-    partition."""
+def profile_rows_of(posts: DataFrame) -> DataFrame:
+    """Profile-shaped rows ``(user_id, post_id, fields...)`` of posts with a user id."""
     u = posts.where(F.col("user").isNotNull() & F.col("user.id").isNotNull())
-    key_parts = _desc_key(F.col("id"))
-    for c in ["statusesCount", "followersCount", "favouritesCount", "friendsCount"]:
-        key_parts += _desc_key(F.col(f"user.{c}"))
-    for c in PROFILE_STRINGS:
-        key_parts += _asc_key(F.col(f"user.{c}"))
-    value = F.struct(
+    return u.select(
+        F.col("user.id").alias("user_id"),
         F.col("id").alias("post_id"),
-        *[F.col(f"user.{c}").alias(c) for c in PROFILE_STRINGS + PROFILE_COUNTS],
+        *[F.col(f"user.{c}").alias(c) for c in PROFILE_COLUMNS[2:]],
     )
-    best = u.groupBy(F.col("user.id").alias("user_id")).agg(
-        F.min_by(value, F.struct(*key_parts)).alias("p")
+
+
+def latest_profiles(rows: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """One row per ``user_id``: the highest post id, then the greatest statuses,
+    followers, favourites and friends counts (NULL lowest), then the smallest
+    string fields (NULL last).
+
+    The winner is picked with ``min_by`` over one ordering key, an aggregate
+    with map-side partial results, so a user with millions of posts ships one
+    candidate per partition instead of all its rows."""
+    key_parts = _desc_key(F.col("post_id"))
+    for c in ["statusesCount", "followersCount", "favouritesCount", "friendsCount"]:
+        key_parts += _desc_key(F.col(c))
+    for c in PROFILE_STRINGS:
+        key_parts += _asc_key(F.col(c))
+    carried = PROFILE_COLUMNS[1:] + list(keep)
+    best = rows.groupBy("user_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in carried]), F.struct(*key_parts)).alias("p")
     )
-    out = []
-    for c in PROFILE_COLUMNS:
-        if c == "user_id":
-            out.append(F.col("user_id"))
-        elif c in PROFILE_STRINGS:
-            out.append(blank_characters(F.col(f"p.{c}"), "\n\r").alias(c))
-        else:
-            out.append(F.col(f"p.{c}").alias(c))
-    return best.select(*out)
+    return best.select("user_id", *[F.col(f"p.{c}").alias(c) for c in carried])
+
+
+def clean_profile_strings(profiles: DataFrame) -> DataFrame:
+    """Each LF and CR inside a string field becomes a space."""
+    return profiles.withColumns({c: blank_characters(F.col(c), "\n\r") for c in PROFILE_STRINGS})
+
+
+def user_profiles_of(posts: DataFrame) -> DataFrame:
+    """One row per user id from that user's most recent post, line breaks blanked."""
+    return clean_profile_strings(latest_profiles(profile_rows_of(posts))).select(*PROFILE_COLUMNS)
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -481,3 +491,72 @@ SELECT row_number() OVER (ORDER BY tag_a DESC, tag_b DESC) AS position,
        translate(tag_a, chr(9) || chr(10) || chr(13), '   ') || chr(9) ||
        translate(tag_b, chr(9) || chr(10) || chr(13), '   ') || chr(9) || CAST(n AS VARCHAR) AS line
 FROM ({RELATED_HASHTAGS_SQL})"""
+
+
+# Jobs that write their outputs.
+
+def _write_report(report: DataFrame, path: str) -> None:
+    write_lines(report, report_line(report), path, order=report_order(), one_file=True)
+
+
+def post_statistics_job_of(posts: DataFrame, target: str, min_occurs: int = 2, min_length: int = 3,
+                           export: bool = False) -> DataFrame:
+    """All post reports from one de-duplicated post table.
+
+    The distinct table is computed once into the checkpoint folder and every
+    report reads it; the nine reports are then computed together, written as
+    ``n<TAB>item`` lines (one ordered file per report folder under
+    ``target``), and returned as ``(report, item, n)``. Latest profiles go to
+    ``users_details``; the cleaned text export to ``posts`` only when asked.
+    Each folder must not exist yet."""
+    dp = materialize(distinct_posts_of(posts))
+    parts = [
+        report_of(dp, name, min_occurs, 1 if name == "langs" else min_length).select(
+            F.lit(name).alias("report"), "item", "n"
+        )
+        for name in REPORTS
+    ]
+    reports = parts[0]
+    for part in parts[1:]:
+        reports = reports.unionByName(part)
+    reports = materialize(reports)
+    for name in REPORTS:
+        _write_report(reports.where(F.col("report") == name), f"{target}/{name}")
+    write_tsv(user_profiles_of(posts), f"{target}/users_details", PROFILE_COLUMNS)
+    if export:
+        write_tsv(export_posts_of(posts), f"{target}/posts", ["text", "screenName", "id"])
+    return reports
+
+
+def post_statistics_job(spark: SparkSession, root: str, target: str | None = None, min_occurs: int = 2,
+                        min_length: int = 3, export: bool = False) -> DataFrame:
+    """Nine post frequency reports, latest user profiles and an optional text export."""
+    target = target or scratch_path(spark, "post_statistics_job")
+    return post_statistics_job_of(load_posts(spark, root), target, min_occurs, min_length, export)
+
+
+def related_hashtags_job_of(posts: DataFrame, target: str, min_occurs: int = 3) -> DataFrame:
+    """Write ``tag_a<TAB>tag_b<TAB>n`` lines to ``target/related_hashtags``, both tags descending."""
+    pairs = materialize(related_hashtags_of(posts, min_occurs))
+    write_lines(pairs, pair_line("tag_a", "tag_b"), f"{target}/related_hashtags", order=pair_order(), one_file=True)
+    return pairs
+
+
+def related_hashtags_job(spark: SparkSession, root: str, target: str | None = None, min_occurs: int = 3) -> DataFrame:
+    """The hashtag co-occurrence report, written with its threshold."""
+    target = target or scratch_path(spark, "related_hashtags_job")
+    return related_hashtags_job_of(load_posts(spark, root), target, min_occurs)
+
+
+def user_hashtags_job_of(posts: DataFrame, target: str, min_occurs: int = 3) -> DataFrame:
+    """Write ``screen_name<TAB>tag<TAB>n`` lines to ``target/users_hashtags``, both keys descending."""
+    uses = materialize(user_hashtags_of(posts, min_occurs))
+    write_lines(uses, pair_line("screen_name", "tag"), f"{target}/users_hashtags",
+                order=pair_order("screen_name", "tag"), one_file=True)
+    return uses
+
+
+def user_hashtags_job(spark: SparkSession, root: str, target: str | None = None, min_occurs: int = 3) -> DataFrame:
+    """How often each author used each hashtag, written above a threshold."""
+    target = target or scratch_path(spark, "user_hashtags_job")
+    return user_hashtags_job_of(load_posts(spark, root), target, min_occurs)
