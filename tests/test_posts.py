@@ -21,6 +21,7 @@ CASES = [
     ("top_hashtags", posts.top_hashtags, posts.TOP_HASHTAGS_SQL),
     ("hashtag_report_lines", posts.hashtag_report_lines, posts.HASHTAG_REPORT_LINES_SQL),
     ("related_hashtags_lines", posts.related_hashtags_lines, posts.RELATED_HASHTAGS_LINES_SQL),
+    ("hashtag_components", posts.hashtag_components, posts.HASHTAG_COMPONENTS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ from tidepool.functions.text import (
     normalize_for_words,
     split_words,
 )
+from tidepool.operators.components import connected_components
 from tidepool.operators.counting import count_pairs, frequent_items
 from tidepool.operators.ordering import top_k, with_positions
 from tidepool.session import materialize, scratch_path
@@ -560,3 +561,28 @@ def user_hashtags_job(spark: SparkSession, root: str, target: str | None = None,
     """How often each author used each hashtag, written above a threshold."""
     target = target or scratch_path(spark, "user_hashtags_job")
     return user_hashtags_job_of(load_posts(spark, root), target, min_occurs)
+
+
+def hashtag_components_of(posts: DataFrame, min_occurs: int = 3) -> DataFrame:
+    """Tags connected through pairs that co-occur at least ``min_occurs`` times;
+    each tag with the smallest tag of its group and the group's size."""
+    pairs = related_hashtags_of(posts, min_occurs).where(F.col("tag_a") != F.col("tag_b"))
+    comps = connected_components(pairs, "tag_a", "tag_b")
+    return comps.select(F.col("node").alias("tag"), "component", F.col("size").cast("bigint"))
+
+
+def hashtag_components(spark: SparkSession, root: str, min_occurs: int = 3) -> DataFrame:
+    """Groups of hashtags connected through frequent co-occurrence."""
+    return hashtag_components_of(load_posts(spark, root), min_occurs)
+
+
+HASHTAG_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS ({RELATED_HASHTAGS_SQL}),
+e AS (SELECT tag_a AS a, tag_b AS b FROM pairs WHERE tag_a <> tag_b
+      UNION SELECT tag_b, tag_a FROM pairs WHERE tag_a <> tag_b),
+reach(src, dst) AS (
+  SELECT DISTINCT a, a FROM e
+  UNION
+  SELECT reach.src, e.b FROM reach JOIN e ON reach.dst = e.a
+)
+SELECT src AS tag, min(dst) AS component, count(*) AS size FROM reach GROUP BY src"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the table file ``<root>/<name>.parquet`` (and any later file of that name)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
+
+
 def content_key(*cols: str) -> F.Column:
     """A 256-bit digest of the values of ``cols``: de-duplication state keeps this
     instead of whole rows, so it stays small when rows are long."""
@@ -41,3 +52,17 @@ def run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stream with ``n`` state partitions (fixed by its first checkpoint)."""
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

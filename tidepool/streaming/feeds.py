@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 
 from tidepool.plans.feeds import ITEM_COLUMNS, parse_feed_lines_of
 from tidepool.session import scratch_path
-from tidepool.sources.tables import table_path
-from tidepool.streaming.common import file_stream, read_batches, run, write_batch
+from tidepool.streaming.common import file_stream, read_batches, run, state_partitions, table_stream, write_batch
 
 FEED_LINES_SCHEMA = T.StructType([T.StructField("file_date", T.DateType()), T.StructField("line", T.StringType())])
 ITEMS_SCHEMA = T.StructType(
@@ -45,9 +44,13 @@ def start_feed_items(line_stream: DataFrame, target: str, checkpoint: str, avail
     return writer.start()
 
 
-def feed_items_stream_from(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = file_stream(spark, source, FEED_LINES_SCHEMA, max_files_per_trigger)
-    run(start_feed_items(stream, work, f"{work}/checkpoint"))
+def feed_items_stream_from(spark: SparkSession, source: str | DataFrame, work: str,
+                           max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Process everything under ``source`` (a folder or a line stream); returns all items appended so far."""
+    stream = source if isinstance(source, DataFrame) else file_stream(spark, source, FEED_LINES_SCHEMA, max_files_per_trigger)
+    with state_partitions(spark, partitions):
+        query = start_feed_items(stream, work, f"{work}/checkpoint")
+    run(query)
     return read_batches(spark, f"{work}/items", ITEMS_SCHEMA)
 
 
@@ -57,4 +60,5 @@ def feed_rejects_stream_table(spark: SparkSession, work: str) -> DataFrame:
 
 def feed_items_stream(spark: SparkSession, root: str) -> DataFrame:
     """Clean items appended while the feed lines table is replayed as a stream."""
-    return feed_items_stream_from(spark, table_path(root, "feed_lines"), scratch_path(spark, "feed_items_stream"))
+    stream = table_stream(spark, root, "feed_lines", FEED_LINES_SCHEMA)
+    return feed_items_stream_from(spark, stream, scratch_path(spark, "feed_items_stream"))

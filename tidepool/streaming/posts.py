@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.plans.posts import POSTS_SCHEMA
 from tidepool.session import scratch_path
-from tidepool.sources.tables import table_path
-from tidepool.streaming.common import content_key, file_stream, run
+from tidepool.streaming.common import content_key, file_stream, run, state_partitions, table_stream
 
 POST_KEY_COLUMNS = ["createdAt", "screenName", "id", "text", "source", "lang", "inReplyToScreenName",
                     "hashtagEntities", "userMentionEntities", "mediaEntities"]
@@ -45,14 +44,18 @@ def start_hashtag_counts(post_stream: DataFrame, target: str, checkpoint: str, m
     return writer.start()
 
 
-def hashtag_counts_stream_from(spark: SparkSession, source: str, work: str, min_occurs: int = 2,
-                               min_length: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything under ``source`` and return the final running counts."""
-    stream = file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    run(start_hashtag_counts(stream, f"{work}/counts", f"{work}/checkpoint", min_occurs, min_length))
+def hashtag_counts_stream_from(spark: SparkSession, source: str | DataFrame, work: str, min_occurs: int = 2,
+                               min_length: int = 3, max_files_per_trigger: int | None = None,
+                               partitions: int | None = None) -> DataFrame:
+    """Process everything under ``source`` (a folder or a post stream) and return the final running counts."""
+    stream = source if isinstance(source, DataFrame) else file_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
+    with state_partitions(spark, partitions):
+        query = start_hashtag_counts(stream, f"{work}/counts", f"{work}/checkpoint", min_occurs, min_length)
+    run(query)
     return spark.read.parquet(f"{work}/counts")
 
 
 def hashtag_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running hashtag counts over the posts table replayed as a stream."""
-    return hashtag_counts_stream_from(spark, table_path(root, "posts"), scratch_path(spark, "hashtag_counts_stream"))
+    stream = table_stream(spark, root, "posts", POSTS_SCHEMA)
+    return hashtag_counts_stream_from(spark, stream, scratch_path(spark, "hashtag_counts_stream"))

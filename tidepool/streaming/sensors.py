@@ -31,7 +31,7 @@ from tidepool.plans.sensors import (
     signal_readings_of,
     unmuted_of,
 )
-from tidepool.streaming.common import file_stream, read_batches, run, write_batch
+from tidepool.streaming.common import file_stream, read_batches, run, state_partitions, write_batch
 
 SIGNAL_LINES_SCHEMA = T.StructType(
     [T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType())]
@@ -95,10 +95,13 @@ def start_signal_alerts(line_stream: DataFrame, baselines: DataFrame, muted: Dat
 
 
 def signal_alert_stream_from(spark: SparkSession, source: str, baselines: DataFrame, muted: DataFrame,
-                             work: str, max_files_per_trigger: int | None = None, **params) -> DataFrame:
+                             work: str, max_files_per_trigger: int | None = None, partitions: int | None = None,
+                             **params) -> DataFrame:
     """Process everything under ``source``; returns all alerts emitted so far."""
     stream = file_stream(spark, source, SIGNAL_LINES_SCHEMA, max_files_per_trigger)
-    for q in start_signal_alerts(stream, baselines, muted, work, f"{work}/checkpoint", **params):
+    with state_partitions(spark, partitions):
+        queries = start_signal_alerts(stream, baselines, muted, work, f"{work}/checkpoint", **params)
+    for q in queries:
         run(q)
     return read_batches(spark, f"{work}/alerts", ALERT_SCHEMA)
 
