@@ -49,6 +49,11 @@ def _parse_items(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["ok"] + ITEM_CHILDREN)
 
 
+# Marked non-deterministic only so the optimizer evaluates it where it is
+# written (after de-duplication) instead of copying it into pushed-down filters.
+_parse_items_once = _parse_items.asNondeterministic()
+
+
 def parse_xml_item(line: Column | str) -> Column:
     """Struct of ``ok`` and the seven item children of an XML line."""
-    return _parse_items(F.col(line) if isinstance(line, str) else line)
+    return _parse_items_once(F.col(line) if isinstance(line, str) else line)

@@ -151,6 +151,40 @@ def report_items(distinct_posts: DataFrame, report: str) -> DataFrame:
     raise ValueError(f"unknown post report {report!r}")
 
 
+def _tagged(report: str, values: Column) -> Column:
+    """``values`` (an array, NULL as empty) as ``(report, item)`` structs."""
+    empty = F.array().cast("array<string>")
+    return F.transform(F.coalesce(values, empty), lambda v: F.struct(F.lit(report).alias("report"), v.alias("item")))
+
+
+def all_report_items(distinct_posts: DataFrame) -> DataFrame:
+    """``(report, item)`` rows of all nine reports from one pass over the posts."""
+    dp = distinct_posts
+    one = lambda c: F.array(c)
+    entries = F.concat(
+        _tagged("days", one(day_text(epoch_ms_to_day("createdAt")))),
+        _tagged("hashtags", F.transform(F.col("hashtagEntities.text"), F.lower)),
+        _tagged("langs", one(F.col("lang"))),
+        _tagged("reply_to_user", one(F.col("inReplyToScreenName"))),
+        _tagged("sources", one(anchor_text("source"))),
+        _tagged("words", split_words(normalize_for_words("text"))),
+        _tagged("users_mentions", F.col("userMentionEntities.screenName")),
+        _tagged("media", F.col("mediaEntities.mediaURLHttps")),
+        _tagged("users", one(F.col("screenName"))),
+    )
+    return dp.select(F.inline(entries))
+
+
+def all_reports_of(distinct_posts: DataFrame, min_occurs: int = 2, min_length: int = 3) -> DataFrame:
+    """``(report, item, n)`` of the nine reports in one aggregation (one shuffle);
+    languages keep their minimum length of 1."""
+    items = all_report_items(distinct_posts)
+    length = F.when(F.col("report") == F.lit("langs"), F.lit(1)).otherwise(F.lit(min_length))
+    kept = items.where(F.col("item").isNotNull() & (F.length("item") >= length))
+    counts = kept.groupBy("report", "item").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") >= min_occurs)
+
+
 def report_of(distinct_posts: DataFrame, report: str, min_occurs: int = 2, min_length: int | None = None) -> DataFrame:
     """``(item, n)`` of one post report over de-duplicated posts."""
     length = REPORTS[report] if min_length is None else min_length
@@ -504,23 +538,13 @@ def post_statistics_job_of(posts: DataFrame, target: str, min_occurs: int = 2, m
                            export: bool = False) -> DataFrame:
     """All post reports from one de-duplicated post table.
 
-    The distinct table is computed once into the checkpoint folder and every
-    report reads it; the nine reports are then computed together, written as
+    The distinct table feeds one aggregation that computes all nine reports
+    together (one shuffle), materialised once; the reports are then written as
     ``n<TAB>item`` lines (one ordered file per report folder under
     ``target``), and returned as ``(report, item, n)``. Latest profiles go to
     ``users_details``; the cleaned text export to ``posts`` only when asked.
     Each folder must not exist yet."""
-    dp = materialize(distinct_posts_of(posts))
-    parts = [
-        report_of(dp, name, min_occurs, 1 if name == "langs" else min_length).select(
-            F.lit(name).alias("report"), "item", "n"
-        )
-        for name in REPORTS
-    ]
-    reports = parts[0]
-    for part in parts[1:]:
-        reports = reports.unionByName(part)
-    reports = materialize(reports)
+    reports = materialize(all_reports_of(distinct_posts_of(posts), min_occurs, min_length))
     for name in REPORTS:
         _write_report(reports.where(F.col("report") == name), f"{target}/{name}")
     write_tsv(user_profiles_of(posts), f"{target}/users_details", PROFILE_COLUMNS)
@@ -586,3 +610,12 @@ reach(src, dst) AS (
   SELECT reach.src, e.b FROM reach JOIN e ON reach.dst = e.a
 )
 SELECT src AS tag, min(dst) AS component, count(*) AS size FROM reach GROUP BY src"""
+
+_REPORT_SQL = {
+    "days": POSTS_BY_DAY_SQL, "hashtags": HASHTAG_COUNTS_SQL, "langs": LANGUAGE_COUNTS_SQL,
+    "reply_to_user": REPLY_COUNTS_SQL, "sources": CLIENT_COUNTS_SQL, "words": WORD_COUNTS_SQL,
+    "users_mentions": MENTION_COUNTS_SQL, "media": MEDIA_COUNTS_SQL, "users": AUTHOR_COUNTS_SQL,
+}
+POST_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, item, n FROM ({sql})" for name, sql in _REPORT_SQL.items()
+)
