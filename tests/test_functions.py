@@ -195,3 +195,24 @@ def test_signal_rejects(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 4), ln) for ln in lines], "received_at timestamp, line string")
     ok = [r.ok for r in sensors.parse_lines_of(df).collect()]
     assert ok == [False, True, False, False, False, True]
+
+
+def test_row_operators(spark):
+    from tidepool.operators import rows
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("", "y", 2), (None, "z", 3), ("  ", "rinnovati", 4), ("b", None, 5), ("b", "w", 6)],
+        "id string, size string, k int")
+    assert [r.k for r in rows.require_fields(df, ["id"]).orderBy("k").collect()] == [1, 4, 5, 6]
+    assert [r.k for r in rows.exclude_containing(df, "size", "rinnovati").orderBy("k").collect()] == [1, 2, 3, 6]
+    latest = rows.latest_per_key(df.where(F.col("id").isNotNull()), ["id"], [F.col("k").desc()])
+    assert sorted((r.id, r.k) for r in latest.collect()) == [("", 2), ("  ", 4), ("a", 1), ("b", 6)]
+
+
+def test_report_file_is_one_ordered_part(spark, tmp_out):
+    import glob
+    import os
+    report = spark.createDataFrame([("b", 2), ("a", 2), ("c", 9), ("d", 1)], "item string, n bigint").repartition(3)
+    posts.write_report_file(report, os.path.join(tmp_out, "hashtags"))
+    parts = glob.glob(os.path.join(tmp_out, "hashtags", "part-*"))
+    assert len(parts) == 1
+    assert open(parts[0]).read().split("\n")[:-1] == ["9\tc", "2\ta", "2\tb", "1\td"]

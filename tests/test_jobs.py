@@ -27,7 +27,7 @@ def test_post_statistics_job_writes_every_report(spark, tmp_out):
         want = spark_rows(posts.report_of(dp, name).select("item", "n"))
         got = spark_rows(result.where(F.col("report") == name).select("item", "n"))
         assert got == want, name
-        lines = _lines(os.path.join(target, name))
+        lines = _lines(os.path.join(target, "reports", f"report={name}"))
         assert len(lines) == sum(want.values())
         counts = [int(line.split("\t")[0]) for line in lines]
         assert counts == sorted(counts, reverse=True)

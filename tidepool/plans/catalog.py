@@ -34,6 +34,7 @@ from tidepool.functions.catalog import (
 )
 from tidepool.functions.text import canonical_key
 from tidepool.operators.lookup import small_side
+from tidepool.operators.rows import require_fields
 from tidepool.operators.ordering import top_k, with_positions
 from tidepool.session import materialize, scratch_path
 from tidepool.sources.sinks import csv_field, write_lines
@@ -238,10 +239,7 @@ def offer_rejects_of(offer_lines: DataFrame) -> DataFrame:
 
 def normalize_offers_of(records: DataFrame) -> DataFrame:
     """Common rules: required id, brand and size; upper case; brand separators; price text and amount."""
-    required = F.lit(True)
-    for c in ["id", "brand", "size"]:
-        required = required & F.col(c).isNotNull() & (F.col(c) != F.lit(""))
-    upper = records.where(required).select(*upper_all(records.columns, keep=("shop",)))
+    upper = require_fields(records, ["id", "brand", "size"]).select(*upper_all(records.columns, keep=("shop",)))
     out = upper.withColumn("brand", normalize_brand("brand")).withColumn("price", normalize_price("price"))
     out = out.withColumn("amount", price_amount("price"))
     ordered = [c for c in out.columns if c != "amount"]

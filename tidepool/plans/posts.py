@@ -530,23 +530,39 @@ FROM ({RELATED_HASHTAGS_SQL})"""
 
 # Jobs that write their outputs.
 
-def _write_report(report: DataFrame, path: str) -> None:
+def write_report_file(report: DataFrame, path: str) -> None:
+    """One report as a single ordered part file of ``n<TAB>item`` lines (fails if ``path`` exists)."""
     write_lines(report, report_line(report), path, order=report_order(), one_file=True)
 
 
+def write_reports(reports: DataFrame, target: str) -> None:
+    """Write ``(report, item, n)`` as ``n<TAB>item`` lines, one folder per report
+    (``target/report=<name>``), count descending then item ascending.
+
+    One range-partitioned write covers all reports: each task writes one
+    slice of the global order, so no report is funnelled through one task and
+    the part files of a folder read in order."""
+    order = [F.col("report"), F.col("n").desc(), F.col("item").asc()]
+    lines = reports.repartitionByRange(*order).sortWithinPartitions(*order)
+    (
+        lines.select("report", report_line(lines).alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("report")
+        .text(target)
+    )
+
+
 def post_statistics_job_of(posts: DataFrame, target: str, min_occurs: int = 2, min_length: int = 3,
                            export: bool = False) -> DataFrame:
     """All post reports from one de-duplicated post table.
 
     The distinct table feeds one aggregation that computes all nine reports
-    together (one shuffle), materialised once; the reports are then written as
-    ``n<TAB>item`` lines (one ordered file per report folder under
-    ``target``), and returned as ``(report, item, n)``. Latest profiles go to
-    ``users_details``; the cleaned text export to ``posts`` only when asked.
-    Each folder must not exist yet."""
+    together (one shuffle), materialised once; the reports are written by one
+    ordered write under ``target/reports`` and returned as ``(report, item,
+    n)``. Latest profiles go to ``target/users_details``; the cleaned text
+    export to ``target/posts`` only when asked. Each folder must not exist yet."""
     reports = materialize(all_reports_of(distinct_posts_of(posts), min_occurs, min_length))
-    for name in REPORTS:
-        _write_report(reports.where(F.col("report") == name), f"{target}/{name}")
+    write_reports(reports, f"{target}/reports")
     write_tsv(user_profiles_of(posts), f"{target}/users_details", PROFILE_COLUMNS)
     if export:
         write_tsv(export_posts_of(posts), f"{target}/posts", ["text", "screenName", "id"])
