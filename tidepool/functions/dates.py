@@ -11,7 +11,7 @@ MS_PER_DAY = 86_400_000
 def epoch_ms_to_day(c: Column | str) -> Column:
     """Calendar day (UTC) of an epoch-milliseconds value, by integer arithmetic."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def day_text(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A link: http:// or https:// and the non-whitespace characters after it.
-LINK_PATTERN = r"(?U)https?://\S+"
+LINK_PATTERN = r"(?U)https?://\S*"
 # Characters blanked before counting words: digits and " ' ( ) , - . / : ! ? # @ \
 WORD_PUNCTUATION_PATTERN = r"[0-9\"'(),\-./:!?#@\\]"
 # Unicode whitespace (no-break space included) separates words.

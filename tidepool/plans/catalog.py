@@ -90,7 +90,7 @@ def feed_profiles_of(brand_lines: DataFrame, feed_formats: DataFrame) -> DataFra
     columns = F.when(
         F.col("n_headers") > 1,
         F.raise_error(F.concat(F.lit("files of feed "), F.col("feed"), F.lit(" disagree on the header"))),
-    ).otherwise(csv_values("header", "sep"))
+    ).otherwise(F.split(F.col("header"), F.concat(F.lit(r"\Q"), F.col("sep"), F.lit(r"\E")), -1))
     return per_feed.select(
         "feed", F.col("files").cast("bigint"), F.col("n_rows").cast("bigint"),
         columns.cast("array<string>").alias("columns"),
@@ -387,22 +387,15 @@ SELECT row_number() OVER (ORDER BY brand ASC NULLS FIRST) AS position,
             WHEN regexp_matches(brand, '[,"\\r\\n]') THEN '"' || replace(brand, '"', '""') || '"'
             ELSE brand END AS line
 FROM ({BRAND_DICTIONARY_SQL})"""
-CATALOG_FEED_PROFILE_SQL = f"""
+CATALOG_FEED_PROFILE_SQL = """
 WITH l AS (SELECT b.feed, b.file, b.line_no, b.line, f.sep FROM brand_lines b JOIN feed_formats f ON b.feed = f.feed),
 per_feed AS (
   SELECT feed, any_value(sep) AS sep, count(DISTINCT file) AS files,
          count(*) FILTER (WHERE line_no > 1 AND line <> '') AS n_rows,
          min(line) FILTER (WHERE line_no = 1) AS header
   FROM l GROUP BY feed
-),
-t AS (
-  SELECT feed, files, n_rows,
-         CASE sep WHEN ';' THEN regexp_extract_all(';' || header, ';("(?:[^"]|"")*"|[^;]*)', 1)
-                  WHEN '|' THEN regexp_extract_all('|' || header, '\\|("(?:[^"]|"")*"|[^|]*)', 1)
-                  ELSE regexp_extract_all(chr(9) || header, '\\t("(?:[^"]|"")*"|[^\\t]*)', 1) END AS raw
-  FROM per_feed
 )
-SELECT feed, files, n_rows, list_transform(raw, lambda f: {_unquote_sql('f')}) AS columns FROM t"""
+SELECT feed, files, n_rows, string_split(header, sep) AS columns FROM per_feed"""
 
 _OFFER_RECORDS_CTE = """
 WITH p AS (

@@ -440,7 +440,7 @@ GROUP BY item HAVING count(*) >= {min_occurs}"""
 
 _WORDS_ITEMS_SQL = r"""
   SELECT unnest(regexp_split_to_array(
-    regexp_replace(lower(translate(regexp_replace(text, 'https?://[^\s\pZ\x{85}]+', '', 'g'),
+    regexp_replace(lower(translate(regexp_replace(text, 'https?://[^\s\pZ\x{85}]*', '', 'g'),
                                    '"''' || chr(10) || chr(9) || chr(13), '     ')),
                    '[0-9"''(),\-./:!?#@\\]', ' ', 'g'),
     '[\s\pZ\x{85}]+')) AS item FROM dp"""
