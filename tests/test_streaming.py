@@ -92,3 +92,14 @@ def test_signal_stream_equals_batch_without_late_lines(spark, data_dir, work):
     assert spark_rows(got) == spark_rows(want)
     rejects = sensor_stream.signal_rejects_table(spark, work)
     assert rejects.count() == sensors.signal_rejects(spark, root).count()
+
+
+def test_feed_stream_with_retention_on_ordered_days(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(os.path.join(root, "feed_lines.parquet"))
+    src = os.path.join(work, "src")
+    split_table(table, src, 4)
+    stream = feed_stream.file_stream(spark, src, feed_stream.FEED_LINES_SCHEMA, 1)
+    feed_stream.run(feed_stream.start_feed_items(stream, work, os.path.join(work, "ckpt"), retention="2 days"))
+    items = feed_stream.read_batches(spark, os.path.join(work, "items"), feed_stream.ITEMS_SCHEMA)
+    assert spark_rows(items) == spark_rows(feeds.feed_items(spark, root))

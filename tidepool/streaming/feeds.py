@@ -24,13 +24,23 @@ ITEMS_SCHEMA = T.StructType(
 REJECTS_SCHEMA = FEED_LINES_SCHEMA
 
 
-def distinct_day_lines_of(line_stream: DataFrame) -> DataFrame:
+def distinct_day_lines_of(line_stream: DataFrame, retention: str | None = None) -> DataFrame:
+    """Lines de-duplicated per file day across batches.
+
+    Without ``retention`` every day's digests stay in state, so a repeat is
+    caught however late it arrives. With a retention such as ``"3 days"`` the
+    state of a day is dropped once files more than that much newer have
+    arrived, bounding state for endless streams; lines of such a day arriving
+    later are then ignored as late."""
     keyed = line_stream.select("file_date", "line", F.unhex(F.sha2("line", 256)).alias("_digest"))
-    return keyed.dropDuplicates(["file_date", "_digest"]).drop("_digest")
+    if retention is None:
+        return keyed.dropDuplicates(["file_date", "_digest"]).drop("_digest")
+    timed = keyed.withColumn("_day_ts", F.col("file_date").cast("timestamp")).withWatermark("_day_ts", retention)
+    return timed.dropDuplicates(["_day_ts", "file_date", "_digest"]).drop("_digest", "_day_ts")
 
 
 def start_feed_items(line_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                     processing_time: str | None = None):
+                     processing_time: str | None = None, retention: str | None = None):
     """Append parsed items to ``target/items`` and malformed lines to ``target/rejects``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +49,7 @@ def start_feed_items(line_stream: DataFrame, target: str, checkpoint: str, avail
         write_batch(parsed.where(~F.col("ok")).select("file_date", "line"), f"{target}/rejects", batch_id)
         parsed.unpersist()
 
-    writer = distinct_day_lines_of(line_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = distinct_day_lines_of(line_stream, retention).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
