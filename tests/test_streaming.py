@@ -103,3 +103,29 @@ def test_feed_stream_with_retention_on_ordered_days(spark, data_dir, work):
     feed_stream.run(feed_stream.start_feed_items(stream, work, os.path.join(work, "ckpt"), retention="2 days"))
     items = feed_stream.read_batches(spark, os.path.join(work, "items"), feed_stream.ITEMS_SCHEMA)
     assert spark_rows(items) == spark_rows(feeds.feed_items(spark, root))
+
+
+def test_processing_batch_alerts_group_each_batch_alone(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.01")
+    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    halves = [df.iloc[: len(df) // 2], df.iloc[len(df) // 2:]]
+    for i, part in enumerate(halves):
+        pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
+                       os.path.join(src, f"part-{i:05d}.parquet"), coerce_timestamps="us")
+    stream = sensor_stream.file_stream(spark, src, sensor_stream.SIGNAL_LINES_SCHEMA, 1)
+    out = os.path.join(work, "alerts")
+    sensor_stream.run(sensor_stream.start_batch_alerts(
+        stream, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), out,
+        os.path.join(work, "ckpt"), available_now=True, show_rows=0))
+    got = spark.read.parquet(out)
+    from pyspark.sql import functions as F
+    want = None
+    for i, part in enumerate(halves):
+        lines = spark.createDataFrame(part)
+        alerts = sensors.per_batch_alerts_of(lines, sensors.load_baselines(spark, root), sensors.load_muted(spark, root),
+                                             F.lit(i).cast("bigint")).withColumnRenamed("batch", "batch_id")
+        want = alerts if want is None else want.unionByName(alerts)
+    cols = ["batch_id", "machine", "signal", "key", "n", "readings"]
+    assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))

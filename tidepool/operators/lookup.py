@@ -19,13 +19,18 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join a lookup on ``keys``: no row is lost or repeated when keys are unique in it."""
-    joined = rows.join(small_side(lookup, max_rows), keys, "left")
+def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left join a lookup on ``keys``: no row is lost or repeated when keys are unique in it.
+    ``max_rows=None`` joins the lookup as given (its size already checked by the caller)."""
+    side = lookup if max_rows is None else small_side(lookup, max_rows)
+    joined = rows.join(side, keys, "left")
     return joined.select(*rows.columns, *[c for c in lookup.columns if c not in keys])
 
 
-def suppress(rows: DataFrame, muted: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows whose ``keys`` are not listed in ``muted`` (listing twice changes nothing)."""
-    kept = rows.join(small_side(muted.select(*keys).distinct(), max_rows), keys, "left_anti")
+def suppress(rows: DataFrame, muted: DataFrame, keys: list[str], max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows whose ``keys`` are not listed in ``muted`` (listing twice changes nothing).
+    ``max_rows=None`` joins ``muted`` as given (its size already checked by the caller)."""
+    pairs = muted.select(*keys).distinct()
+    side = pairs if max_rows is None else small_side(pairs, max_rows)
+    kept = rows.join(side, keys, "left_anti")
     return kept.select(*rows.columns)

@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators.lookup import small_side
 from tidepool.plans.sensors import (
     DEFAULT_MIN_OCCURS,
     DEFAULT_TOLERANCE,
     DEFAULT_WINDOW,
-    READING_COLUMNS,
     alert_rows,
     bad_readings_of,
+    baseline_lookup,
+    muted_lookup,
     parse_lines_of,
+    per_batch_alerts_of,
     signal_readings_of,
     unmuted_of,
 )
@@ -116,30 +119,16 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return raw.select(F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
 
 
-def batch_alerts_of(batch: DataFrame, baselines: DataFrame, muted: DataFrame, batch_id: int,
-                    min_occurs: int = DEFAULT_MIN_OCCURS, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Alerts of one processing batch on its own: bad readings per machine and
-    signal within the batch, no state carried over."""
-    accepted = parse_lines_of(batch).where("ok").select("received_at", "machine", "date_time", "event_time", "vals")
-    bad = bad_readings_of(signal_readings_of(accepted), baselines, tolerance, keep=READING_COLUMNS)
-    grouped = unmuted_of(bad, muted).groupBy("machine", "signal").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_list(F.struct(F.col("date_time"), F.col("raw").alias("value"))).alias("readings"),
-    )
-    return grouped.where(F.col("n") > min_occurs).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "machine", "signal",
-        F.concat_ws("-", F.col("machine").cast("string"), F.col("signal").cast("string")).alias("key"),
-        "n", F.array_sort("readings").alias("readings"),
-    )
-
-
 def start_batch_alerts(line_stream: DataFrame, baselines: DataFrame, muted: DataFrame, target: str,
                        checkpoint: str, processing_time: str = "10 seconds", available_now: bool = False,
                        show_rows: int = 10):
-    """Alerts per processing batch of any line stream (a socket in the original set-up)."""
+    """Alerts per processing batch of any line stream (a socket in the original
+    set-up): each batch is grouped on its own and written under its batch id."""
+    lookups = (small_side(baseline_lookup(baselines)), small_side(muted_lookup(muted).distinct()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch_alerts_of(batch, baselines, muted, batch_id).persist()
+        alerts = per_batch_alerts_of(batch, *lookups, F.lit(batch_id).cast("bigint"), checked=True)
+        alerts = alerts.withColumnRenamed("batch", "batch_id").persist()
         write_batch(alerts, target, batch_id)
         if show_rows:
             alerts.show(show_rows, truncate=False)
