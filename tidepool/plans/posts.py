@@ -160,17 +160,16 @@ def _tagged(report: str, values: Column) -> Column:
 def all_report_items(distinct_posts: DataFrame) -> DataFrame:
     """``(report, item)`` rows of all nine reports from one pass over the posts."""
     dp = distinct_posts
-    one = lambda c: F.array(c)
     entries = F.concat(
-        _tagged("days", one(day_text(epoch_ms_to_day("createdAt")))),
+        _tagged("days", F.array(day_text(epoch_ms_to_day("createdAt")))),
         _tagged("hashtags", F.transform(F.col("hashtagEntities.text"), F.lower)),
-        _tagged("langs", one(F.col("lang"))),
-        _tagged("reply_to_user", one(F.col("inReplyToScreenName"))),
-        _tagged("sources", one(anchor_text("source"))),
+        _tagged("langs", F.array(F.col("lang"))),
+        _tagged("reply_to_user", F.array(F.col("inReplyToScreenName"))),
+        _tagged("sources", F.array(anchor_text("source"))),
         _tagged("words", split_words(normalize_for_words("text"))),
         _tagged("users_mentions", F.col("userMentionEntities.screenName")),
         _tagged("media", F.col("mediaEntities.mediaURLHttps")),
-        _tagged("users", one(F.col("screenName"))),
+        _tagged("users", F.array(F.col("screenName"))),
     )
     return dp.select(F.inline(entries))
 
