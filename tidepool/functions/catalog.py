@@ -117,8 +117,3 @@ def clean_product_title(c: Column | str) -> Column:
 # Retreaded tyres are dropped wherever this word appears (case-sensitive).
 RETREAD_WORD = "rinnovati"
 
-
-def not_retread(c: Column | str) -> Column:
-    """True when the value is present and does not contain the retread word."""
-    c = _col(c)
-    return c.isNotNull() & ~c.contains(RETREAD_WORD)

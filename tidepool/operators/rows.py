@@ -37,3 +37,29 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     shuffle, so a key with millions of rows ships one candidate per partition."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_tp_rank", F.row_number().over(w)).where(F.col("_tp_rank") == 1).drop("_tp_rank")
+
+
+def project_nested(df: DataFrame, paths: list[str]) -> DataFrame:
+    """Select top-level or nested fields (``user.screenName``), each named by its last part."""
+    return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
+
+
+def array_pairs(values: Column) -> Column:
+    """Array of ``(a, b)`` structs for every two positions ``i < j`` of ``values``,
+    each ordered so ``a <= b``; an element repeated at two positions pairs with
+    itself. Built inside the row with array functions: no join, no shuffle."""
+    return F.flatten(
+        F.transform(
+            values,
+            lambda a, i: F.transform(
+                F.slice(values, i + 2, F.size(values)),
+                lambda b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")),
+            ),
+        )
+    )
+
+
+def explode_pairs(df: DataFrame, array_col: str, a: str = "a", b: str = "b") -> DataFrame:
+    """One row per pair of positions of ``array_col`` (see ``array_pairs``)."""
+    pairs = df.where(F.size(array_col) > 1).select(F.inline(array_pairs(F.col(array_col))))
+    return pairs.select(F.col("a").alias(a), F.col("b").alias(b))

@@ -25,7 +25,7 @@ from tidepool.functions.catalog import (
     csv_values,
     normalize_brand,
     normalize_price,
-    not_retread,
+    RETREAD_WORD,
     price_amount,
     size_flags,
     TITLE_NOISE,
@@ -34,7 +34,7 @@ from tidepool.functions.catalog import (
 )
 from tidepool.functions.text import canonical_key
 from tidepool.operators.lookup import small_side
-from tidepool.operators.rows import require_fields
+from tidepool.operators.rows import exclude_containing, require_fields
 from tidepool.operators.ordering import top_k, with_positions
 from tidepool.session import materialize, scratch_path
 from tidepool.sources.sinks import csv_field, write_lines
@@ -257,13 +257,13 @@ def _stamp_locale(df: DataFrame) -> DataFrame:
 
 def attribute_shop_rules(records: DataFrame) -> DataFrame:
     """Drop retreads by description, strip code labels, stamp locale, rename attributes."""
-    kept = _strip_codes(records.where(not_retread("description")))
+    kept = _strip_codes(exclude_containing(records, "description", RETREAD_WORD))
     return _stamp_locale(kept).withColumnsRenamed(ATTRIBUTE_KEYS)
 
 
 def size_text_shop_rules(records: DataFrame) -> DataFrame:
     """Drop retreads by size, strip code labels, derive tyre flags from the size text, stamp locale."""
-    kept = _strip_codes(records.where(not_retread("size")))
+    kept = _strip_codes(exclude_containing(records, "size", RETREAD_WORD))
     return _stamp_locale(kept.select("*", *size_flags("size")))
 
 

@@ -26,6 +26,7 @@ from tidepool.functions.text import (
 from tidepool.operators.components import connected_components
 from tidepool.operators.counting import count_pairs, frequent_items
 from tidepool.operators.ordering import top_k, with_positions
+from tidepool.operators.rows import explode_pairs
 from tidepool.session import materialize, scratch_path
 from tidepool.sources.sinks import write_lines, write_tsv
 from tidepool.sources.tables import read_table
@@ -297,22 +298,11 @@ def _lower_tags(entities: Column) -> Column:
 
 
 def hashtag_pairs_of(posts: DataFrame) -> DataFrame:
-    """``(tag_a, tag_b)`` for every two positions of each distinct (id, tags) row.
-
-    Pairs come from array functions inside each row (no self-join): for the
-    tag at 0-based position ``i`` it pairs with the tags after it."""
+    """``(tag_a, tag_b)`` for every two positions of each distinct (id, tags) row,
+    built inside each row with array functions (no self-join)."""
     rows = posts.select("id", "hashtagEntities").distinct()
     tagged = rows.select(_lower_tags(F.col("hashtagEntities")).alias("tags"))
-    pairs = F.flatten(
-        F.transform(
-            F.col("tags"),
-            lambda a, i: F.transform(
-                F.slice(F.col("tags"), i + 2, F.size(F.col("tags"))),
-                lambda b: F.struct(F.least(a, b).alias("tag_a"), F.greatest(a, b).alias("tag_b")),
-            ),
-        )
-    )
-    return tagged.where(F.size("tags") > 1).select(F.inline(pairs))
+    return explode_pairs(tagged, "tags", "tag_a", "tag_b")
 
 
 def related_hashtags_of(posts: DataFrame, min_occurs: int = 3) -> DataFrame:
