@@ -142,7 +142,7 @@ def daily_feed_job_of(feed_lines: DataFrame, day: dt.date, target: str) -> DataF
     for folder in REPORTS:
         report = feed_report_of(items, folder)
         line = F.concat_ws("\t", F.col("n").cast("string"), F.coalesce(F.col("item"), F.lit("")))
-        write_lines(report, line, f"{target}/{folder}", order=report_order(), one_file=True)
+        write_lines(report, line, f"{target}/{folder}", order=report_order())
     write_lines(items, news_line(items), f"{target}/news")
     return items.select(*NEWS_COLUMNS)
 

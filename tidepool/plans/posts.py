@@ -566,9 +566,10 @@ def post_statistics_job(spark: SparkSession, root: str, target: str | None = Non
 
 
 def related_hashtags_job_of(posts: DataFrame, target: str, min_occurs: int = 3) -> DataFrame:
-    """Write ``tag_a<TAB>tag_b<TAB>n`` lines to ``target/related_hashtags``, both tags descending."""
+    """Write ``tag_a<TAB>tag_b<TAB>n`` lines to ``target/related_hashtags``, both tags
+    descending; the order runs across the part files, each written by its own task."""
     pairs = materialize(related_hashtags_of(posts, min_occurs))
-    write_lines(pairs, pair_line("tag_a", "tag_b"), f"{target}/related_hashtags", order=pair_order(), one_file=True)
+    write_lines(pairs, pair_line("tag_a", "tag_b"), f"{target}/related_hashtags", order=pair_order())
     return pairs
 
 
@@ -582,7 +583,7 @@ def user_hashtags_job_of(posts: DataFrame, target: str, min_occurs: int = 3) ->
     """Write ``screen_name<TAB>tag<TAB>n`` lines to ``target/users_hashtags``, both keys descending."""
     uses = materialize(user_hashtags_of(posts, min_occurs))
     write_lines(uses, pair_line("screen_name", "tag"), f"{target}/users_hashtags",
-                order=pair_order("screen_name", "tag"), one_file=True)
+                order=pair_order("screen_name", "tag"))
     return uses
 
 
