@@ -116,3 +116,23 @@ def test_offer_cleaning_job(spark, tmp_out):
     rejects = spark.read.parquet(os.path.join(tmp_out, "rejects"))
     assert rejects.count() == catalog.offer_rejects(spark, root).count()
     assert out.where(F.col("country") != "IT").count() == 0
+
+
+def test_query_writers(spark, tmp_out):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    lines = posts.hashtag_report_lines(spark, root, target=tmp_out)
+    written = _lines(os.path.join(tmp_out, "hashtags"))
+    assert len(glob.glob(os.path.join(tmp_out, "hashtags", "part-*"))) == 1
+    assert written == [r.line for r in lines.orderBy("position").collect()]
+    pair_lines = posts.related_hashtags_lines(spark, root, target=tmp_out)
+    assert _lines(os.path.join(tmp_out, "related_hashtags")) == [r.line for r in pair_lines.orderBy("position").collect()]
+    dict_lines = catalog.brand_dictionary_lines(spark, root, target=tmp_out)
+    assert _lines(os.path.join(tmp_out, "brand")) == [r.line for r in dict_lines.orderBy("position").collect()]
+    news = feeds.export_news(spark, root, target=tmp_out)
+    assert sorted(_lines(os.path.join(tmp_out, "news"))) == sorted(r.line for r in news.collect())
+    profiles = posts.user_profiles(spark, root, target=tmp_out)
+    assert len(_lines(os.path.join(tmp_out, "users_details"))) == profiles.count()
+    exported = posts.export_posts(spark, root, target=tmp_out)
+    assert len(_lines(os.path.join(tmp_out, "posts"))) == exported.count()
+    with pytest.raises(Exception):
+        posts.hashtag_report_lines(spark, root, target=tmp_out)

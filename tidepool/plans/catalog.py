@@ -168,14 +168,31 @@ def top_brand_coverage(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     return top_brand_coverage_of(_brand_values(spark, root), k)
 
 
-def brand_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Sorted distinct manufacturer names, upper-cased and trimmed."""
-    return brand_dictionary_of(_brand_values(spark, root))
+def write_dictionary(dictionary: DataFrame, target: str) -> None:
+    """The dictionary as headerless CSV sorted ascending under ``target/brand`` (fails if it exists)."""
+    write_lines(dictionary, csv_field("brand"), f"{target}/brand", order=dictionary_order())
+
+
+def brand_dictionary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Sorted distinct manufacturer names, upper-cased and trimmed; with ``target``,
+    also written as headerless CSV under ``target/brand``."""
+    dictionary = brand_dictionary_of(_brand_values(spark, root))
+    if target is None:
+        return dictionary
+    dictionary = materialize(dictionary)
+    write_dictionary(dictionary, target)
+    return dictionary
 
 
-def brand_dictionary_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The brand dictionary as numbered headerless CSV lines."""
-    return brand_dictionary_lines_of(_brand_values(spark, root))
+def brand_dictionary_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The brand dictionary as numbered headerless CSV lines; with ``target``, the
+    same lines are written under ``target/brand``."""
+    if target is None:
+        return brand_dictionary_lines_of(_brand_values(spark, root))
+    dictionary = materialize(brand_dictionary_of(_brand_values(spark, root)))
+    write_dictionary(dictionary, target)
+    lines = dictionary.withColumn("line", csv_field("brand"))
+    return with_positions(lines, dictionary_order()).select("position", "line")
 
 
 def brand_feed_job_of(brand_lines: DataFrame, feed_formats: DataFrame, target: str, show: int = 20) -> DataFrame:
@@ -185,7 +202,7 @@ def brand_feed_job_of(brand_lines: DataFrame, feed_formats: DataFrame, target: s
     values = materialize(brand_values_of(brand_lines, feed_formats))
     top_brand_coverage_of(values, show).show(show, truncate=False)
     dictionary = materialize(brand_dictionary_of(values))
-    write_lines(dictionary, csv_field("brand"), f"{target}/brand", order=dictionary_order())
+    write_dictionary(dictionary, target)
     return dictionary
 
 

@@ -120,10 +120,16 @@ feed_date_counts = _report_query("pubDate")
 feed_date_counts.__doc__ = "Feed items per publication day."
 
 
-def export_news(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned news items as tab-separated lines."""
+def export_news(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The cleaned news items as tab-separated lines; with ``target``, also
+    written to ``target/news``, one item per line."""
     items = feed_items(spark, root)
-    return items.select(news_line(items).alias("line"))
+    lines = items.select(news_line(items).alias("line"))
+    if target is None:
+        return lines
+    lines = materialize(lines)
+    write_lines(lines, F.col("line"), f"{target}/news")
+    return lines
 
 
 def report_order() -> list[Column]:

@@ -229,9 +229,15 @@ def export_posts_of(posts: DataFrame) -> DataFrame:
     return triples.select(clean_post_text("text").alias("text"), "screenName", "id")
 
 
-def export_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct post text with its author and id, cleaned for a line-based export."""
-    return export_posts_of(load_posts(spark, root))
+def export_posts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each distinct post text with its author and id, cleaned for a line-based export;
+    with ``target``, also written as tab-separated lines to ``target/posts``."""
+    rows = export_posts_of(load_posts(spark, root))
+    if target is None:
+        return rows
+    rows = materialize(rows)
+    write_tsv(rows, f"{target}/posts", ["text", "screenName", "id"])
+    return rows
 
 
 def _desc_key(c: Column) -> list[Column]:
@@ -284,9 +290,15 @@ def user_profiles_of(posts: DataFrame) -> DataFrame:
     return clean_profile_strings(latest_profiles(profile_rows_of(posts))).select(*PROFILE_COLUMNS)
 
 
-def user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Latest profile fields per user id, line breaks blanked."""
-    return user_profiles_of(load_posts(spark, root))
+def user_profiles(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Latest profile fields per user id, line breaks blanked; with ``target``, also
+    written as tab-separated lines to ``target/users_details``."""
+    profiles = user_profiles_of(load_posts(spark, root))
+    if target is None:
+        return profiles
+    profiles = materialize(profiles)
+    write_tsv(profiles, f"{target}/users_details", PROFILE_COLUMNS)
+    return profiles
 
 
 def _effective_min_occurs(min_occurs: int) -> int:
@@ -364,16 +376,22 @@ def pair_line(a: str, b: str) -> Column:
     )
 
 
-def hashtag_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The hashtag report as numbered text lines in file order."""
-    report = report_of(distinct_posts_of(load_posts(spark, root)), "hashtags")
+def hashtag_report_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The hashtag report as numbered text lines in file order; with ``target``,
+    also written as one part file under ``target/hashtags``."""
+    report = materialize(report_of(distinct_posts_of(load_posts(spark, root)), "hashtags"))
+    if target is not None:
+        write_report_file(report, f"{target}/hashtags")
     lines = report.withColumn("line", report_line(report))
     return with_positions(lines, report_order()).select("position", "line")
 
 
-def related_hashtags_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The co-occurrence report as numbered text lines, pairs descending."""
-    pairs = related_hashtags_of(load_posts(spark, root))
+def related_hashtags_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The co-occurrence report as numbered text lines, pairs descending; with
+    ``target``, also written as one part file under ``target/related_hashtags``."""
+    pairs = materialize(related_hashtags_of(load_posts(spark, root)))
+    if target is not None:
+        write_lines(pairs, pair_line("tag_a", "tag_b"), f"{target}/related_hashtags", order=pair_order(), one_file=True)
     lines = pairs.withColumn("line", pair_line("tag_a", "tag_b"))
     return with_positions(lines, pair_order()).select("position", "line")
 
