@@ -129,3 +129,35 @@ def test_processing_batch_alerts_group_each_batch_alone(spark, data_dir, work):
         want = alerts if want is None else want.unionByName(alerts)
     cols = ["batch_id", "machine", "signal", "key", "n", "readings"]
     assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))
+
+
+def test_signal_stream_restart_keeps_every_alert_once(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.01")
+    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
+    # A made-up closing line one day after the data, at baseline values (no bad reading).
+    last = df.received_at.max() + pd.Timedelta(days=1)
+    closing = "0," + last.strftime("%Y-%m-%d %H:%M:%S.000") + ",83,57,37,57,45,19,-223,20.5,20.42,20.48,20.24,20.22,20.43,20,20.44,20.39,20.36,20.25,1675"
+    replay = pd.concat([df, pd.DataFrame({"received_at": [last], "line": [closing]})], ignore_index=True)
+    slots = [part for _, part in replay.groupby(replay.received_at.dt.floor("1h"), sort=True)]
+    baselines, muted = sensors.load_baselines(spark, root), sensors.load_muted(spark, root)
+
+    def stage(folder, parts, start):
+        os.makedirs(folder, exist_ok=True)
+        for i, part in enumerate(parts, start):
+            pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
+                           os.path.join(folder, f"part-{i:05d}.parquet"), coerce_timestamps="us")
+
+    once = os.path.join(work, "once")
+    stage(os.path.join(once, "src"), slots, 0)
+    whole = sensor_stream.signal_alert_stream_from(spark, os.path.join(once, "src"), baselines, muted, once,
+                                                   max_files_per_trigger=1, show_rows=0)
+    twice = os.path.join(work, "twice")
+    half = len(slots) // 2
+    stage(os.path.join(twice, "src"), slots[:half], 0)
+    sensor_stream.signal_alert_stream_from(spark, os.path.join(twice, "src"), baselines, muted, twice,
+                                           max_files_per_trigger=1, show_rows=0)
+    stage(os.path.join(twice, "src"), slots[half:], half)
+    resumed = sensor_stream.signal_alert_stream_from(spark, os.path.join(twice, "src"), baselines, muted, twice,
+                                                     max_files_per_trigger=1, show_rows=0)
+    assert spark_rows(resumed) == spark_rows(whole)
+    assert sum(spark_rows(whole).values()) > 0

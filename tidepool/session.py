@@ -13,18 +13,37 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(app_name: str = "tidepool", master: str | None = None) -> SparkSession:
-    """A session with the settings these jobs assume (UTC, AQE on, no UI)."""
+def build_session(app_name: str = "tidepool", master: str | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings these jobs are tuned for.
+
+    * UTC session time (the jobs compute days and windows zone-free anyway);
+    * adaptive execution: shuffle partitions coalesced towards 256 MB, skewed
+      join partitions split, joins switched to broadcast from runtime sizes;
+    * 256 MB input splits, so a task reads a few row groups of a large table;
+    * RocksDB state for streams, whose de-duplication state can outgrow memory.
+
+    ``shuffle_partitions`` sets the initial shuffle width (AQE coalesces it);
+    size it so one partition of the largest shuffle fits an executor's memory."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
+    builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
