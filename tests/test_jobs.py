@@ -136,3 +136,10 @@ def test_query_writers(spark, tmp_out):
     assert len(_lines(os.path.join(tmp_out, "posts"))) == exported.count()
     with pytest.raises(Exception):
         posts.hashtag_report_lines(spark, root, target=tmp_out)
+
+
+def test_command_line_runs_a_job(spark, tmp_out):
+    from tidepool import cli
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cli.main(["user-hashtags", "--root", root, "--target", tmp_out])
+    assert len(_lines(os.path.join(tmp_out, "users_hashtags"))) == posts.user_hashtags(spark, root).count()
