@@ -216,3 +216,15 @@ def test_report_file_is_one_ordered_part(spark, tmp_out):
     parts = glob.glob(os.path.join(tmp_out, "hashtags", "part-*"))
     assert len(parts) == 1
     assert open(parts[0]).read().split("\n")[:-1] == ["9\tc", "2\ta", "2\tb", "1\td"]
+
+
+def test_connected_components_on_paths_and_stars(spark):
+    from tidepool.operators.components import connected_components
+    path = [(f"p{i:02d}", f"p{i + 1:02d}") for i in range(30)]
+    star = [("hub", f"s{i}") for i in range(5)]
+    edges = spark.createDataFrame(path + star + [("x", "x"), ("y", "z"), ("z", "y")], "src string, dst string")
+    got = {r.node: (r.component, r.size) for r in connected_components(edges).collect()}
+    assert got["p30"] == ("p00", 31) and got["p15"] == ("p00", 31)
+    assert got["s3"] == ("hub", 6) and got["hub"] == ("hub", 6)
+    assert got["z"] == ("y", 2)
+    assert "x" not in got

@@ -25,16 +25,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
     for _ in range(max_rounds):
-        spread = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), F.col("label"))
-        best = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        spread = both.join(labels, both["a"] == labels["node"]).select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        best = own.unionByName(spread).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("previous")
+        )
         parent = best.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         jumped = best.join(parent, best["label"] == parent["p_node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
+            "previous",
         )
         jumped = materialize(jumped)
-        previous = labels.select("node", F.col("label").alias("previous"))
-        changed = jumped.join(previous, "node").where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("previous")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
