@@ -40,10 +40,11 @@ def clean_post_text(c: Column | str) -> Column:
     return F.replace(blank_characters(c, QUOTES_AND_BREAKS), F.lit("  "), F.lit(" "))
 
 
-def normalize_for_words(c: Column | str) -> Column:
-    """Prepare post text for word counting: drop links, blank quotes and breaks,
-    lower-case, blank digits and punctuation (``;`` and ``_`` stay inside words)."""
-    no_links = F.regexp_replace(_col(c), LINK_PATTERN, "")
+def normalize_for_words(c: Column | str, link_pattern: str = LINK_PATTERN) -> Column:
+    """Prepare post text for word counting: drop links (``link_pattern``), blank
+    quotes and breaks, lower-case, blank digits and punctuation (``;`` and ``_``
+    stay inside words)."""
+    no_links = F.regexp_replace(_col(c), link_pattern, "")
     lowered = F.lower(blank_characters(no_links, QUOTES_AND_BREAKS))
     return F.regexp_replace(lowered, WORD_PUNCTUATION_PATTERN, " ")
 

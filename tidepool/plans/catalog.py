@@ -215,7 +215,8 @@ def brand_feed_job(spark: SparkSession, root: str, target: str | None = None) ->
 # Offers.
 
 OFFER_KEYS = ["id", "ean", "brand", "size", "price", "product", "description", "season", "stock"]
-ATTRIBUTE_KEYS = {"Pneumatici Runflat:": "runflat", "Pneumatici chiodati:": "chiodabile", "season": "stagione"}
+# Attribute columns of the attribute shop and their common names.
+ATTRIBUTE_KEYS = {"season": "stagione", "Pneumatici Runflat:": "runflat", "Pneumatici chiodati:": "chiodabile"}
 CORRUPT = "_corrupt_record"
 # Declared schema of an offer line: a JSON object of strings.
 OFFER_SCHEMA = T.StructType(
@@ -272,10 +273,12 @@ def _stamp_locale(df: DataFrame) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in LOCALE.items()})
 
 
-def attribute_shop_rules(records: DataFrame) -> DataFrame:
-    """Drop retreads by description, strip code labels, stamp locale, rename attributes."""
+def attribute_shop_rules(records: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Drop retreads by description, strip code labels, stamp locale, rename
+    attributes (``renames``, default ``ATTRIBUTE_KEYS``; columns absent from the
+    records are ignored)."""
     kept = _strip_codes(exclude_containing(records, "description", RETREAD_WORD))
-    return _stamp_locale(kept).withColumnsRenamed(ATTRIBUTE_KEYS)
+    return _stamp_locale(kept).withColumnsRenamed(ATTRIBUTE_KEYS if renames is None else renames)
 
 
 def size_text_shop_rules(records: DataFrame) -> DataFrame:
