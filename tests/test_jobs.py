@@ -143,3 +143,20 @@ def test_command_line_runs_a_job(spark, tmp_out):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     cli.main(["user-hashtags", "--root", root, "--target", tmp_out])
     assert len(_lines(os.path.join(tmp_out, "users_hashtags"))) == posts.user_hashtags(spark, root).count()
+
+
+def test_daily_feed_job_on_raw_gzip_files(spark, tmp_out):
+    import gzip
+    from tidepool.sources.files import daily_file_path
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    day = dt.date(2024, 3, 7)
+    lines = [r.line for r in feeds.load_feed_lines(spark, root).where(F.col("file_date") == F.lit(day)).collect()]
+    path = daily_file_path(os.path.join(tmp_out, "raw"), day)
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt", encoding="utf-8") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    news = feeds.daily_feed_files_job(spark, os.path.join(tmp_out, "raw"), os.path.join(tmp_out, "out"), day)
+    want = feeds.feed_items(spark, root).where(F.col("file_date") == F.lit(day)).select(*feeds.NEWS_COLUMNS)
+    assert all("\n" not in line and "\r" not in line for line in lines)
+    assert spark_rows(news) == spark_rows(want)
+    assert news.count() > 0

@@ -18,6 +18,7 @@ from tidepool.functions.text import blank_characters, strip_tags
 from tidepool.functions.xml import parse_xml_item
 from tidepool.operators.counting import value_counts
 from tidepool.session import materialize, scratch_path
+from tidepool.sources.files import read_daily_text
 from tidepool.sources.sinks import tsv_line, write_lines
 from tidepool.sources.tables import read_table
 
@@ -160,6 +161,13 @@ def daily_feed_job(spark: SparkSession, root: str, day: dt.date | None = None, t
     return daily_feed_job_of(load_feed_lines(spark, root), day, target)
 
 
+def daily_feed_files_job(spark: SparkSession, source_root: str, target: str, day: dt.date | None = None) -> DataFrame:
+    """The daily job over the raw layout ``source_root/yyyy/mm/dd.gz`` (one gzip
+    text file per day, one item per line; default day: yesterday, UTC)."""
+    day = day or yesterday_utc()
+    return daily_feed_job_of(read_daily_text(spark, source_root, day), day, target)
+
+
 def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     """The daily job for every day present, each day on its own.
 
