@@ -28,3 +28,25 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_post_query_matches_sql(spark, root, con, name, query, sql):
     assert_same(query(spark, root), con, sql)
+
+
+def test_approximate_word_counts_meet_their_bounds(spark, root, con):
+    exact = dict(con.execute(posts._frequent_sql(posts._WORDS_ITEMS_SQL, 3, 1)).fetchall())
+    total = sum(exact.values())
+    phi = 0.001
+    got = {r.item: r.n_est for r in posts.approx_word_counts(spark, root, phi).collect()}
+    for word, c in exact.items():
+        if c >= phi * total:
+            assert word in got and abs(got[word] - c) <= 0.01 * c
+        if c < phi * total / 2:
+            assert word not in got
+
+
+def test_approximate_authors_within_five_percent(spark, root, con):
+    exact = dict(con.execute(
+        'SELECT CAST(DATE \'1970-01-01\' + CAST(floor(createdAt / 86400000.0) AS INTEGER) AS DATE) AS day, '
+        'count(DISTINCT "user".id) FROM posts WHERE createdAt IS NOT NULL AND "user".id IS NOT NULL GROUP BY 1'
+    ).fetchall())
+    got = {r.day: r.authors for r in posts.approx_authors_by_day(spark, root).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)

@@ -28,9 +28,10 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], max_rows: int |
 
 
 def suppress(rows: DataFrame, muted: DataFrame, keys: list[str], max_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows whose ``keys`` are not listed in ``muted`` (listing twice changes nothing).
+    """Rows whose ``keys`` are not listed in ``muted``. An anti-join ignores how
+    often a key is listed, so ``muted`` needs no de-duplication (and no shuffle).
     ``max_rows=None`` joins ``muted`` as given (its size already checked by the caller)."""
-    pairs = muted.select(*keys).distinct()
+    pairs = muted.select(*keys)
     side = pairs if max_rows is None else small_side(pairs, max_rows)
     kept = rows.join(side, keys, "left_anti")
     return kept.select(*rows.columns)

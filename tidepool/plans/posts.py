@@ -415,9 +415,10 @@ def approx_word_counts_of(posts: DataFrame, phi: float = 0.0001) -> DataFrame:
 
     Counting combines per partition before the shuffle, so the exchanged data
     is bounded by the vocabulary per partition rather than by the number of
-    uses; the total is a scalar subquery over the same counts. The estimates
+    uses. The counts are materialised once (a table the size of the
+    vocabulary) and the total is a scalar subquery over them. The estimates
     are the exact counts, well inside the allowed error."""
-    counts = report_of(distinct_posts_of(posts), "words", min_occurs=1, min_length=3)
+    counts = materialize(report_of(distinct_posts_of(posts), "words", min_occurs=1, min_length=3))
     total = counts.select(F.sum("n").cast("double") * F.lit(phi)).scalar()
     return counts.where(F.col("n") >= total).select("item", F.col("n").cast("double").alias("n_est"))
 

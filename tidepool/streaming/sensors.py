@@ -124,7 +124,7 @@ def start_batch_alerts(line_stream: DataFrame, baselines: DataFrame, muted: Data
                        show_rows: int = 10):
     """Alerts per processing batch of any line stream (a socket in the original
     set-up): each batch is grouped on its own and written under its batch id."""
-    lookups = (small_side(baseline_lookup(baselines)), small_side(muted_lookup(muted).distinct()))
+    lookups = (small_side(baseline_lookup(baselines)), small_side(muted_lookup(muted)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         alerts = per_batch_alerts_of(batch, *lookups, F.lit(batch_id).cast("bigint"), checked=True)
