@@ -215,36 +215,64 @@ def brand_feed_job(spark: SparkSession, root: str, target: str | None = None) ->
 # Offers.
 
 OFFER_KEYS = ["id", "ean", "brand", "size", "price", "product", "description", "season", "stock"]
+ATTRIBUTE_FIELDS = ["Pneumatici Runflat:", "Pneumatici chiodati:"]
 # Attribute columns of the attribute shop and their common names.
 ATTRIBUTE_KEYS = {"season": "stagione", "Pneumatici Runflat:": "runflat", "Pneumatici chiodati:": "chiodabile"}
 CORRUPT = "_corrupt_record"
-# Declared schema of an offer line: a JSON object of strings.
-OFFER_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in OFFER_KEYS + ["Pneumatici Runflat:", "Pneumatici chiodati:"]]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
 ATTRIBUTE_SHOP = "pneushop_it"
 SIZE_TEXT_SHOP = "ruotaveloce_it"
+# The keys each shop writes into its offer objects.
+SHOP_KEYS = {
+    ATTRIBUTE_SHOP: ["id", "ean", "brand", "size", "price", "product", "description", "season"] + ATTRIBUTE_FIELDS,
+    SIZE_TEXT_SHOP: ["id", "ean", "brand", "size", "price", "product", "stock"],
+}
 LOCALE = {"country": "IT", "currency": "EUR"}
 
 
+def offer_schema(keys: list[str]) -> T.StructType:
+    """Declared schema of an offer line: a JSON object of string values under ``keys``."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
+
+
+OFFER_SCHEMA = offer_schema(OFFER_KEYS + ATTRIBUTE_FIELDS)
+
+
 def load_offer_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "offer_lines")
 
 
-def parse_offers_of(offer_lines: DataFrame) -> DataFrame:
-    """Every line with its parsed object ``o`` and ``ok``, true for one JSON object."""
-    parsed = F.from_json(
-        "line", OFFER_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+def parse_offers_of(offer_lines: DataFrame, schema: T.StructType = OFFER_SCHEMA) -> DataFrame:
+    """Every line as ``shop``, ``line``, ``ok`` (true for one JSON object) and one
+    column per key of ``schema``."""
+    parsed = offer_lines.select(
+        "shop", "line",
+        F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("o"),
     )
-    out = offer_lines.select("shop", "line", parsed.alias("o"))
     ok = F.col("o").isNotNull() & F.col(f"o.{CORRUPT}").isNull() & F.col("line").rlike(r"^\s*\{")
-    return out.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    keys = [f.name for f in schema.fields if f.name != CORRUPT]
+    return parsed.select("shop", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
+                         *[F.col("o").getField(k).alias(k) for k in keys])
+
+
+def parse_offers_by_shop(offer_lines: DataFrame) -> DataFrame:
+    """Each shop's lines parsed against that shop's declared keys (other shops
+    against all keys), in one layout where keys a shop never writes are NULL."""
+    all_keys = OFFER_KEYS + ATTRIBUTE_FIELDS
+    parts = []
+    for shop, keys in SHOP_KEYS.items():
+        part = parse_offers_of(offer_lines.where(F.col("shop") == shop), offer_schema(keys))
+        parts.append(part.select("shop", "line", "ok", *[
+            F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in all_keys
+        ]))
+    parts.append(parse_offers_of(offer_lines.where(~F.col("shop").isin(*SHOP_KEYS))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _records(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
-    cols = [F.col("shop")] + [F.col("o").getField(k).alias(k) for k in OFFER_KEYS + list(extra)]
-    return parsed.where("ok").select(*cols)
+    return parsed.where("ok").select("shop", *OFFER_KEYS, *extra)
 
 
 def offer_records_of(offer_lines: DataFrame) -> DataFrame:
@@ -299,7 +327,7 @@ def _shop(parsed: DataFrame, shop: str, extra: list[str] = ()) -> DataFrame:
 
 
 def normalize_attribute_offers_of(offer_lines: DataFrame) -> DataFrame:
-    records = _shop(parse_offers_of(offer_lines), ATTRIBUTE_SHOP, ["Pneumatici Runflat:", "Pneumatici chiodati:"])
+    records = _shop(parse_offers_of(offer_lines), ATTRIBUTE_SHOP, ATTRIBUTE_FIELDS)
     return attribute_shop_rules(records).select(*ATTRIBUTE_COLUMNS)
 
 
@@ -325,9 +353,10 @@ def clean_offers_of(parsed: DataFrame) -> DataFrame:
 
 
 def offer_cleaning_job_of(offer_lines: DataFrame, target: str) -> DataFrame:
-    """Parse once, quarantine bad lines to ``target/rejects`` and write the cleaned
-    offers to ``target/offers`` (Parquet); returns the written offers."""
-    parsed = materialize(parse_offers_of(offer_lines))
+    """Parse each shop's lines once against its declared keys, quarantine bad
+    lines to ``target/rejects`` and write the cleaned offers to
+    ``target/offers`` (Parquet); returns the written offers."""
+    parsed = materialize(parse_offers_by_shop(offer_lines))
     parsed.where(~F.col("ok")).select("shop", "line").write.mode("errorifexists").parquet(f"{target}/rejects")
     clean_offers_of(parsed).write.mode("errorifexists").parquet(f"{target}/offers")
     return offer_lines.sparkSession.read.parquet(f"{target}/offers")
@@ -477,3 +506,20 @@ def _title_sql(c: str) -> str:
 
 PRODUCT_TITLES_SQL = _OFFER_RECORDS_CTE + f"""
 SELECT shop, id, product, {_title_sql('product')} AS title FROM r"""
+
+OFFER_CLEANING_SQL = _OFFER_RECORDS_CTE + f""",
+shop_rules AS (
+  SELECT shop, trim(replace(id, 'MPN: ', ''), ' ') AS id, trim(replace(ean, 'EAN: ', ''), ' ') AS ean,
+         brand, size, price, product
+  FROM r
+  WHERE (shop = 'pneushop_it' AND description IS NOT NULL AND NOT contains(description, 'rinnovati'))
+     OR (shop = 'ruotaveloce_it' AND size IS NOT NULL AND NOT contains(size, 'rinnovati'))
+  UNION ALL
+  SELECT shop, id, ean, brand, size, price, product FROM r WHERE shop NOT IN ('pneushop_it', 'ruotaveloce_it')
+)
+SELECT shop, upper(id) AS id, upper(ean) AS ean, translate(upper(brand), '-_', '  ') AS brand, upper(size) AS size,
+       {_PRICE_SQL} AS price,
+       CASE WHEN regexp_full_match({_PRICE_SQL}, '[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({_PRICE_SQL} AS DECIMAL(12,2)) END AS amount,
+       {_title_sql('upper(product)')} AS product, 'IT' AS country, 'EUR' AS currency
+FROM shop_rules
+WHERE id IS NOT NULL AND id <> '' AND brand IS NOT NULL AND brand <> '' AND size IS NOT NULL AND size <> ''"""
