@@ -160,3 +160,9 @@ def test_daily_feed_job_on_raw_gzip_files(spark, tmp_out):
     assert all("\n" not in line and "\r" not in line for line in lines)
     assert spark_rows(news) == spark_rows(want)
     assert news.count() > 0
+
+
+def test_registered_upsert_matches_sql(spark):
+    from tests.compare import assert_same, duck
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(profiles.user_profiles_upsert(spark, root), duck(root), profiles.USER_PROFILES_UPSERT_SQL)

@@ -471,7 +471,10 @@ SELECT replace(translate(text, '"''' || chr(10) || chr(9) || chr(13), '     '),
        screenName, id
 FROM (SELECT DISTINCT "user".screenName AS screenName, id, text FROM posts)"""
 
-USER_PROFILES_SQL = """
+def user_profiles_sql(condition: str = "") -> str:
+    """Latest profiles over the posts meeting ``condition`` (all posts when empty)."""
+    where = f"{condition} AND " if condition else ""
+    return f"""
 SELECT user_id, post_id,
        translate(name, chr(10) || chr(13), '  ') AS name,
        translate(screenName, chr(10) || chr(13), '  ') AS screenName,
@@ -492,9 +495,12 @@ FROM (
              "user".name ASC NULLS LAST, "user".screenName ASC NULLS LAST,
              "user".location ASC NULLS LAST, "user".description ASC NULLS LAST,
              "user".lang ASC NULLS LAST, "user".biggerProfileImageURLHttps ASC NULLS LAST) AS rn
-  FROM posts WHERE "user" IS NOT NULL AND "user".id IS NOT NULL
+  FROM posts WHERE {where}"user" IS NOT NULL AND "user".id IS NOT NULL
 ) WHERE rn = 1"""
 
+
+USER_PROFILES_SQL = user_profiles_sql()
+
 _TAGS_CTE = """
 WITH rows AS (SELECT DISTINCT id, hashtagEntities FROM posts),
 tags AS (

@@ -24,6 +24,7 @@ from tidepool.plans.posts import (
     latest_profiles,
     load_posts,
     profile_rows_of,
+    user_profiles_sql,
 )
 from tidepool.session import materialize, scratch_path
 
@@ -87,3 +88,8 @@ def user_profiles_upsert(spark: SparkSession, root: str, day: dt.date | None = N
     table = table or scratch_path(spark, "user_profiles")
     upsert_profiles(spark, table, posts_before(posts, day))
     return upsert_profiles(spark, table, posts_of_day(posts, day))
+
+
+# Reference SQL (DuckDB): merging the last day into the profiles of all earlier days
+# gives the profiles of every post that has a creation time.
+USER_PROFILES_UPSERT_SQL = user_profiles_sql("createdAt IS NOT NULL")
