@@ -18,6 +18,7 @@ CASES = [
     ("normalize_size_text_offers", catalog.normalize_size_text_offers, catalog.NORMALIZE_SIZE_TEXT_OFFERS_SQL),
     ("product_titles", catalog.product_titles, catalog.PRODUCT_TITLES_SQL),
     ("offer_cleaning_job", catalog.offer_cleaning_job, catalog.OFFER_CLEANING_SQL),
+    ("offer_brand_coverage", catalog.offer_brand_coverage, catalog.OFFER_BRAND_COVERAGE_SQL),
 ]
 
 

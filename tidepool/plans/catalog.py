@@ -523,3 +523,40 @@ SELECT shop, upper(id) AS id, upper(ean) AS ean, translate(upper(brand), '-_', '
        {_title_sql('upper(product)')} AS product, 'IT' AS country, 'EUR' AS currency
 FROM shop_rules
 WHERE id IS NOT NULL AND id <> '' AND brand IS NOT NULL AND brand <> '' AND size IS NOT NULL AND size <> ''"""
+
+
+def _brand_key(c):
+    return F.trim(normalize_brand(F.upper(c)))
+
+
+def offer_brand_coverage_of(offer_lines: DataFrame, brand_lines: DataFrame, feed_formats: DataFrame) -> DataFrame:
+    """Offers per cleaned brand and whether any supplier feed lists that brand.
+
+    Offer brands are cleaned as in the offer table (upper case, '-' and '_' as
+    spaces, trimmed); feed brands the same way. Offers are counted per brand
+    first (partial aggregation), so the join sees one row per brand on each
+    side; the feed side is broadcast only after its row count is checked."""
+    records = _records(parse_offers_of(offer_lines))
+    offers = records.where(F.col("brand").isNotNull() & (F.col("brand") != F.lit(""))).groupBy(
+        _brand_key(F.col("brand")).alias("brand")
+    ).agg(F.count(F.lit(1)).alias("offers"))
+    listed = brand_values_of(brand_lines, feed_formats).where(F.col("brand").isNotNull()).select(
+        _brand_key(F.col("brand")).alias("brand")
+    ).distinct().withColumn("in_catalogue", F.lit(True))
+    joined = offers.join(small_side(listed), "brand", "left")
+    return joined.select("brand", "offers", F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"))
+
+
+def offer_brand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Offers per cleaned brand, flagged when no supplier feed lists the brand."""
+    return offer_brand_coverage_of(load_offer_lines(spark, root), load_brand_lines(spark, root), load_feed_formats(spark, root))
+
+
+OFFER_BRAND_COVERAGE_SQL = _BRAND_VALUES_CTE + """,
+""" + _OFFER_RECORDS_CTE.replace("WITH p AS", "p AS", 1) + """,
+offers AS (
+  SELECT trim(translate(upper(brand), '-_', '  '), ' ') AS brand, count(*) AS offers
+  FROM r WHERE brand IS NOT NULL AND brand <> '' GROUP BY 1
+),
+listed AS (SELECT DISTINCT trim(translate(upper(brand), '-_', '  '), ' ') AS brand FROM v WHERE brand IS NOT NULL)
+SELECT o.brand, o.offers, l.brand IS NOT NULL AS in_catalogue FROM offers o LEFT JOIN listed l ON o.brand = l.brand"""
