@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tidepool.functions.dates import day_text, epoch_ms_to_day
 from tidepool.functions.text import (
     TAB_AND_BREAKS,
+    WHITESPACE_PATTERN,
     anchor_text,
     blank_characters,
     clean_post_text,
@@ -142,7 +143,9 @@ def report_items(distinct_posts: DataFrame, report: str) -> DataFrame:
     if report == "sources":
         return dp.select(anchor_text("source").alias("item"))
     if report == "words":
-        return dp.select(F.explode(split_words(normalize_for_words("text"))).alias("item"))
+        # Split, explode, then drop empty tokens: plain expressions, no per-element lambda.
+        tokens = dp.select(F.explode(F.split(normalize_for_words("text"), WHITESPACE_PATTERN, -1)).alias("item"))
+        return tokens.where(F.col("item") != F.lit(""))
     if report == "users_mentions":
         return dp.select(F.explode(F.col("userMentionEntities.screenName")).alias("item"))
     if report == "media":
