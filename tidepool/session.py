@@ -21,7 +21,8 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
     * adaptive execution: shuffle partitions coalesced towards 256 MB, skewed
       join partitions split, joins switched to broadcast from runtime sizes;
     * 256 MB input splits, so a task reads a few row groups of a large table;
-    * RocksDB state for streams, whose de-duplication state can outgrow memory.
+    * RocksDB state for streams, whose de-duplication state can outgrow memory;
+    * checkpoint files removed by Spark once nothing refers to them.
 
     ``shuffle_partitions`` sets the initial shuffle width (AQE coalesces it);
     size it so one partition of the largest shuffle fits an executor's memory."""
@@ -39,6 +40,7 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
