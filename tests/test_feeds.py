@@ -96,3 +96,15 @@ def test_export_news_has_seven_fields(spark, root, brute):
     lines = [r.line for r in feeds.export_news(spark, root).collect()]
     assert len(lines) == len(brute[0])
     assert all(line.count("\t") == 6 and "\n" not in line and "\r" not in line for line in lines)
+
+
+def test_source_daily_trend(spark, root, brute):
+    per_day = Counter((r[2], r[4]) for r in brute[0] if r[4] is not None)
+    want = Counter()
+    for source in {s for s, _ in per_day}:
+        days = sorted(d for s, d in per_day if s == source)
+        prev = (None, None)
+        for d in days:
+            want[norm((source, d, per_day[(source, d)], prev[0], prev[1]))] += 1
+            prev = (d, per_day[(source, d)])
+    assert spark_rows(feeds.feed_source_daily_trend(spark, root)) == want

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import blank_characters, strip_tags
@@ -121,6 +121,28 @@ feed_date_counts = _report_query("pubDate")
 feed_date_counts.__doc__ = "Feed items per publication day."
 
 
+def source_daily_trend_of(items: DataFrame) -> DataFrame:
+    """Items per source and publication day, with the source's previous day that
+    had items and its count. Items are counted per (source, day) first, so the
+    per-source ordering runs over at most one row per day, however many items a
+    source publishes."""
+    per_day = items.where(F.col("pub_date").isNotNull()).groupBy("source", "pub_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("source").orderBy("pub_date")
+    return per_day.select(
+        "source", "pub_date", "n",
+        F.lag("pub_date").over(w).alias("prev_date"),
+        F.lag("n").over(w).alias("prev_n"),
+    )
+
+
+def feed_source_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Items per source and publication day beside the source's previous active day,
+    to see which sources slowed down or went quiet."""
+    return source_daily_trend_of(feed_items(spark, root))
+
+
 def export_news(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The cleaned news items as tab-separated lines; with ``target``, also
     written to ``target/news``, one item per line."""
