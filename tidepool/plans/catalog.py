@@ -19,23 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.catalog import (
+    RETREAD_WORD,
+    TITLE_NOISE,
     clean_product_title,
     csv_fields,
     csv_value,
     csv_values,
     normalize_brand,
     normalize_price,
-    RETREAD_WORD,
     price_amount,
     size_flags,
-    TITLE_NOISE,
     strip_label,
     upper_all,
 )
 from tidepool.functions.text import canonical_key
 from tidepool.operators.lookup import small_side
-from tidepool.operators.rows import exclude_containing, require_fields
 from tidepool.operators.ordering import top_k, with_positions
+from tidepool.operators.rows import exclude_containing, require_fields
 from tidepool.session import materialize, scratch_path
 from tidepool.sources.sinks import csv_field, write_lines
 from tidepool.sources.tables import read_table
