@@ -22,6 +22,7 @@ CASES = [
     ("hashtag_report_lines", posts.hashtag_report_lines, posts.HASHTAG_REPORT_LINES_SQL),
     ("related_hashtags_lines", posts.related_hashtags_lines, posts.RELATED_HASHTAGS_LINES_SQL),
     ("hashtag_components", posts.hashtag_components, posts.HASHTAG_COMPONENTS_SQL),
+    ("mention_pairs", posts.mention_pairs, posts.MENTION_PAIRS_SQL),
 ]
 
 

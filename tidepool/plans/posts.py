@@ -344,6 +344,21 @@ def user_hashtags(spark: SparkSession, root: str, min_occurs: int = 3) -> DataFr
     return user_hashtags_of(load_posts(spark, root), min_occurs)
 
 
+def mention_pairs_of(posts: DataFrame, min_occurs: int = 3) -> DataFrame:
+    """``(screen_name, mentioned, n)``: how often each author mentions each screen
+    name over distinct (id, author, mentions) rows, case kept, ``n >= min_occurs``."""
+    rows = posts.select("id", F.col("user.screenName").alias("screen_name"), "userMentionEntities").distinct()
+    uses = rows.where(F.col("screen_name").isNotNull()).select(
+        "screen_name", F.explode(F.col("userMentionEntities.screenName")).alias("mentioned")
+    ).where(F.col("mentioned").isNotNull())
+    return count_pairs(uses, "screen_name", "mentioned", _effective_min_occurs(min_occurs))
+
+
+def mention_pairs(spark: SparkSession, root: str, min_occurs: int = 3) -> DataFrame:
+    """Who mentions whom, and how often, above a threshold."""
+    return mention_pairs_of(load_posts(spark, root), min_occurs)
+
+
 def top_hashtags_of(posts: DataFrame, k: int = 20) -> DataFrame:
     counts = report_of(distinct_posts_of(posts), "hashtags", min_occurs=1, min_length=1)
     ranked = top_k(counts, k, [F.col("n").desc(), F.col("item").asc()])
@@ -528,6 +543,12 @@ uses AS (SELECT screen_name, lower(unnest(hashtagEntities).text) AS tag FROM row
 SELECT screen_name, tag, count(*)::BIGINT AS n FROM uses WHERE tag IS NOT NULL
 GROUP BY screen_name, tag HAVING count(*) >= 3"""
 
+MENTION_PAIRS_SQL = """
+WITH rows AS (SELECT DISTINCT id, "user".screenName AS screen_name, userMentionEntities FROM posts),
+uses AS (SELECT screen_name, unnest(userMentionEntities).screenName AS mentioned FROM rows WHERE screen_name IS NOT NULL)
+SELECT screen_name, mentioned, count(*)::BIGINT AS n FROM uses WHERE mentioned IS NOT NULL
+GROUP BY screen_name, mentioned HAVING count(*) >= 3"""
+
 TOP_HASHTAGS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, item ASC) AS INTEGER) AS rank, item, n
 FROM ({_frequent_sql("SELECT lower(unnest(hashtagEntities).text) AS item FROM dp", 1, 1)})
