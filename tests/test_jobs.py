@@ -97,6 +97,13 @@ def test_feed_backfill_job_reruns_one_day(spark, tmp_out):
     assert os.path.getmtime(os.path.join(tmp_out, other)) == before
     written = set(os.listdir(os.path.join(tmp_out, one)))
     assert {"output=language", "output=source", "output=category", "output=pubDate", "output=news"} <= written
+    day_items = items.where(F.col("file_date") == F.lit(day))
+    for folder, column in feeds.REPORTS.items():
+        lines = _lines(os.path.join(tmp_out, one, f"output={folder}"))
+        counts = [int(x.split("\t")[0]) for x in lines]
+        assert counts == sorted(counts, reverse=True)
+        want = {(r[0] or "", r[1]) for r in day_items.groupBy(F.col(column).cast("string")).count().collect()}
+        assert {(x.split("\t")[1], int(x.split("\t")[0])) for x in lines} == want
 
 
 def test_brand_feed_job_writes_sorted_dictionary(spark, tmp_out):

@@ -194,27 +194,28 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     """The daily job for every day present, each day on its own.
 
     De-duplication and the publication-date fallback are keyed by the file
-    day, so one pass over all days gives each day's own results. Outputs land
-    in ``target/run_date=<day>/output=<name>/``; the write replaces only the
-    days it contains (dynamic partition overwrite), so rerunning one day
-    leaves the others untouched."""
+    day, so one pass over all days gives each day's own results: the four
+    reports of every day come from one aggregation. Outputs land in
+    ``target/run_date=<day>/output=<name>/`` (report lines count descending
+    across the part files); the write replaces only the days it contains
+    (dynamic partition overwrite), so rerunning one day leaves the others
+    untouched."""
     parsed = materialize(parse_feed_lines_of(day_lines_of(feed_lines)).withColumn("run_date", F.col("file_date")))
     items = parsed.where("ok")
-    report_lines = None
-    for folder in REPORTS:
-        column = REPORTS[folder]
-        item = F.col(column).cast("string")
-        counts = items.groupBy("run_date", item.alias("item")).agg(F.count(F.lit(1)).alias("n"))
-        lines = counts.select(
-            "run_date", F.lit(folder).alias("output"), "n", "item",
-            F.concat_ws("\t", F.col("n").cast("string"), F.coalesce(F.col("item"), F.lit(""))).alias("value"),
-        )
-        report_lines = lines if report_lines is None else report_lines.unionByName(lines)
+    entries = F.array(*[
+        F.struct(F.lit(folder).alias("output"), F.col(column).cast("string").alias("item"))
+        for folder, column in REPORTS.items()
+    ])
+    counts = items.select("run_date", F.inline(entries)).groupBy("run_date", "output", "item").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    order = [F.col("run_date"), F.col("output"), F.col("n").desc(), F.col("item").asc_nulls_first()]
+    line = F.concat_ws("\t", F.col("n").cast("string"), F.coalesce(F.col("item"), F.lit("")))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     (
-        report_lines.repartition("run_date", "output")
-        .sortWithinPartitions("run_date", "output", F.col("n").desc(), F.col("item").asc_nulls_first())
-        .select("run_date", "output", "value")
+        counts.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("run_date", "output", line.alias("value"))
         .write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").text(target)
     )
     news = items.select("run_date", F.lit("news").alias("output"), news_line(items).alias("value"))
