@@ -53,3 +53,23 @@ def test_scans_read_only_needed_columns(spark, sf, capsys):
     assert "GreaterThan(line_no,1)" in plan
     plan = plan_of(feeds.feed_day_lines(spark, sf), capsys)
     assert "PushedFilters: [IsNotNull(file_date), EqualTo(file_date," in plan
+
+
+AGGREGATING = [
+    posts.distinct_posts, posts.word_counts, posts.hashtag_counts, posts.user_profiles, posts.related_hashtags,
+    posts.user_hashtags, posts.mention_pairs, posts.export_posts, feeds.feed_items, catalog.brand_coverage,
+    catalog.brand_dictionary, sensors.signal_alerts, sensors.signal_window_counts, sensors.signal_fault_runs,
+]
+
+
+@pytest.mark.parametrize("query", AGGREGATING, ids=[q.__name__ for q in AGGREGATING])
+def test_every_shuffle_is_fed_by_a_partial_aggregate(spark, sf, capsys, query):
+    import re
+    plan = plan_of(query(spark, sf), capsys)
+    nodes = dict(re.findall(r"^\((\d+)\) (\w+)", plan, re.M))
+    exchanges = [int(k) for k, name in nodes.items() if name == "Exchange"]
+    assert exchanges
+    for k in exchanges:
+        arguments = plan.split(f"({k}) Exchange", 1)[1].split("Arguments: ", 1)[1].split("\n", 1)[0]
+        if arguments.startswith("hashpartitioning"):
+            assert "Aggregate" in nodes[str(k - 1)], (k, nodes[str(k - 1)])
