@@ -108,3 +108,13 @@ def test_source_daily_trend(spark, root, brute):
             want[norm((source, d, per_day[(source, d)], prev[0], prev[1]))] += 1
             prev = (d, per_day[(source, d)])
     assert spark_rows(feeds.feed_source_daily_trend(spark, root)) == want
+
+
+def test_feed_day_lines_for_a_given_day(spark, root):
+    import os
+    lines = pd.read_parquet(os.path.join(root, "feed_lines.parquet"))
+    day = sorted(lines.file_date.unique())[3]
+    day = day.date() if hasattr(day, "date") else day
+    want = Counter((day, line) for line in set(lines[lines.file_date == day].line))
+    got = feeds.feed_day_lines(spark, root, day)
+    assert spark_rows(got) == Counter(norm(k) for k in want.elements())
