@@ -22,7 +22,9 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
       join partitions split, joins switched to broadcast from runtime sizes;
     * 256 MB input splits, so a task reads a few row groups of a large table;
     * RocksDB state for streams, whose de-duplication state can outgrow memory;
-    * checkpoint files removed by Spark once nothing refers to them.
+    * checkpoint files removed by Spark once nothing refers to them;
+    * Arrow batches of 2 000 rows for the XML item parser, whose lines can be
+      tens of kilobytes long.
 
     ``shuffle_partitions`` sets the initial shuffle width (AQE coalesces it);
     size it so one partition of the largest shuffle fits an executor's memory."""
@@ -41,6 +43,7 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
