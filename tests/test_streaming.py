@@ -161,3 +161,15 @@ def test_signal_stream_restart_keeps_every_alert_once(spark, data_dir, work):
                                                      max_files_per_trigger=1, show_rows=0)
     assert spark_rows(resumed) == spark_rows(whole)
     assert sum(spark_rows(whole).values()) > 0
+
+
+def test_hashtag_stream_snapshot_mode(spark, data_dir, work):
+    root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(root, "posts.parquet"))
+    src = os.path.join(work, "src")
+    split_table(table, src, 3)
+    stream = post_stream.file_stream(spark, src, post_stream.POSTS_SCHEMA, 1)
+    target = os.path.join(work, "counts")
+    post_stream.run(post_stream.start_hashtag_counts(stream, target, os.path.join(work, "ckpt"), snapshot=True))
+    got = post_stream.current_counts(spark, target, snapshot=True)
+    assert spark_rows(got) == spark_rows(posts.hashtag_counts(spark, root))

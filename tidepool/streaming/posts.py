@@ -43,22 +43,34 @@ def hashtag_uses_of(post_stream: DataFrame, min_length: int = 3) -> DataFrame:
 
 
 def start_hashtag_counts(post_stream: DataFrame, target: str, checkpoint: str, min_length: int = 3,
-                         available_now: bool = True, processing_time: str | None = None):
-    """Start the running count in update mode: each batch appends only the tags
-    whose totals changed, under ``target/batch_id=<id>`` (a rerun replaces it)."""
+                         available_now: bool = True, processing_time: str | None = None,
+                         snapshot: bool = False):
+    """Start the running count.
+
+    By default (update mode) each batch appends only the tags whose totals
+    changed, under ``target/batch_id=<id>`` (a rerun replaces it); read them
+    with ``current_counts``. With ``snapshot`` (complete mode) each batch
+    rewrites ``target/current`` with every total instead: constant storage,
+    but each batch writes the whole vocabulary."""
     counts = hashtag_uses_of(post_stream, min_length).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id)
+        if snapshot:
+            batch.write.mode("overwrite").parquet(f"{target}/current")
+        else:
+            write_batch(batch, target, batch_id)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    mode = "complete" if snapshot else "update"
+    writer = counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, target: str, min_occurs: int = 2) -> DataFrame:
+def current_counts(spark: SparkSession, target: str, min_occurs: int = 2, snapshot: bool = False) -> DataFrame:
     """The running counts as of the last batch: totals only grow, so each tag's
     current total is its largest published one."""
+    if snapshot:
+        return spark.read.parquet(f"{target}/current").where(F.col("n") >= min_occurs)
     published = read_batches(spark, target, COUNT_SCHEMA)
     latest = published.groupBy("item").agg(F.max("n").alias("n"))
     return latest.where(F.col("n") >= min_occurs)
