@@ -38,6 +38,13 @@ def yesterday_utc() -> dt.date:
     return (dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=1)).date()
 
 
+def run_day(day: dt.date | str | None) -> dt.date:
+    """The day to process: a date, an ISO ``yyyy-MM-dd`` text, or yesterday (UTC) when absent."""
+    if day is None:
+        return yesterday_utc()
+    return dt.date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def pub_date(raw: Column, file_date: Column) -> Column:
     """Characters 6-16 of an RSS date, trimmed, read as ``d MMM yyyy``; the file's
     day when empty; NULL when unreadable (the weekday, time and zone are ignored)."""
@@ -97,9 +104,9 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return feed_rejects_of(load_feed_lines(spark, root))
 
 
-def feed_day_lines(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def feed_day_lines(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Distinct raw lines of one day's file (default: yesterday, UTC)."""
-    day = day or yesterday_utc()
+    day = run_day(day)
     lines = load_feed_lines(spark, root).where(F.col("file_date") == F.lit(day))
     return day_lines_of(lines).select(F.lit(day).alias("run_date"), "line")
 
@@ -176,17 +183,17 @@ def daily_feed_job_of(feed_lines: DataFrame, day: dt.date, target: str) -> DataF
     return items.select(*NEWS_COLUMNS)
 
 
-def daily_feed_job(spark: SparkSession, root: str, day: dt.date | None = None, target: str | None = None) -> DataFrame:
+def daily_feed_job(spark: SparkSession, root: str, day: dt.date | str | None = None, target: str | None = None) -> DataFrame:
     """Process one day's news-feed file (default: yesterday, UTC)."""
-    day = day or yesterday_utc()
+    day = run_day(day)
     target = target or scratch_path(spark, f"daily_feed_job-{day.isoformat()}")
     return daily_feed_job_of(load_feed_lines(spark, root), day, target)
 
 
-def daily_feed_files_job(spark: SparkSession, source_root: str, target: str, day: dt.date | None = None) -> DataFrame:
+def daily_feed_files_job(spark: SparkSession, source_root: str, target: str, day: dt.date | str | None = None) -> DataFrame:
     """The daily job over the raw layout ``source_root/yyyy/mm/dd.gz`` (one gzip
     text file per day, one item per line; default day: yesterday, UTC)."""
-    day = day or yesterday_utc()
+    day = run_day(day)
     return daily_feed_job_of(read_daily_text(spark, source_root, day), day, target)
 
 

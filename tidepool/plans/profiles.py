@@ -80,11 +80,12 @@ def latest_post_day(posts: DataFrame) -> dt.date | None:
     return posts.where(F.col("createdAt").isNotNull()).select(F.max(epoch_ms_to_day("createdAt"))).first()[0]
 
 
-def user_profiles_upsert(spark: SparkSession, root: str, day: dt.date | None = None, table: str | None = None) -> DataFrame:
+def user_profiles_upsert(spark: SparkSession, root: str, day: dt.date | str | None = None,
+                         table: str | None = None) -> DataFrame:
     """Store the profiles of all posts before ``day`` (default: the last day with
     posts), then merge that day's posts into the stored table."""
     posts = load_posts(spark, root).where(F.col("createdAt").isNotNull())
-    day = day or latest_post_day(posts)
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else (day or latest_post_day(posts))
     table = table or scratch_path(spark, "user_profiles")
     upsert_profiles(spark, table, posts_before(posts, day))
     return upsert_profiles(spark, table, posts_of_day(posts, day))
