@@ -1,11 +1,13 @@
 """Connected components of an undirected edge list, as iterated DataFrame joins.
 
-Each round propagates the smallest label over the edges (a join and a
-partial-then-final ``min``), then lets every node jump to its label's label
-(a second join), which roughly halves the remaining distance to the root per
-round. Rounds repeat until no label changes; every round's labels are
-materialised in the checkpoint folder, so lineage stays one round long and a
-lost executor only recomputes the current round.
+Every node keeps a parent, at first its smallest neighbour or itself. A round
+passes each node's grandparent over the edges and gives the smallest one seen
+both to the node and to the node's parent, then lets every node jump to its
+parent's parent. Because a parent also learns what its children see, whole
+trees join at once and the number of rounds grows with the logarithm of the
+number of nodes, whatever the shape of the graph. Each round's parents are
+checkpointed, so lineage stays one round long and a lost executor only
+recomputes the current round.
 """
 
 from __future__ import annotations
@@ -13,37 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import materialize
+from tidepool.session import materialize, settle
 
-MAX_ROUNDS = 200
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component, size)``: component is the smallest node of the node's
-    connected component (by the ordering of the node type), size its node count."""
+    connected component (by the ordering of the node type), size its node count.
+
+    Self-loops and repeated edges are ignored, and so are edges with a null end;
+    an empty edge list gives an empty table."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
-        spread = both.join(labels, both["a"] == labels["node"]).select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
-        )
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        best = own.unionByName(spread).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("previous")
+    both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    parents = settle(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("parent")))
+    while True:
+        up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+        known = parents.join(up, "parent").select("node", "parent", "grand")
+        seen = (
+            both.join(known.select(F.col("node").alias("b"), "grand"), "b")
+            .groupBy(F.col("a").alias("node")).agg(F.min("grand").alias("seen"))
         )
-        parent = best.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = best.join(parent, best["label"] == parent["p_node"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
-            "previous",
+        best = known.join(seen, "node").select("node", "parent", F.least("grand", "seen").alias("best"))
+        hooked = (
+            best.select("node", "best", F.col("parent").alias("old"))
+            .unionByName(best.select(F.col("parent").alias("node"), "best", F.lit(None).cast(best.schema["parent"].dataType).alias("old")))
+            .groupBy("node").agg(F.min("best").alias("parent"), F.max("old").alias("old"))
         )
-        jumped = materialize(jumped)
-        changed = jumped.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = jumped.select("node", "label")
+        parents_now = settle(hooked)
+        changed = parents_now.where(F.col("parent") != F.col("old")).limit(1).count()
+        parents = parents_now.select("node", "parent")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    sizes = parents.groupBy("parent").agg(F.count(F.lit(1)).alias("size"))
+    return parents.join(sizes, "parent").select("node", F.col("parent").alias("component"), "size")

@@ -80,7 +80,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, and later readers still prune
+    columns, push filters down and know the table's size."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once with ``checkpoint()``: for the small tables of iterated
+    algorithms, whose files Spark removes once nothing refers to them."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
