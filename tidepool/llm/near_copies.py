@@ -31,6 +31,8 @@ SMALL = 256
 SHARE = 0.25
 #: n-grams in one block of the search, which bounds a task's memory.
 BLOCK = 1_000_000
+#: How often documents that cannot link are ruled out anew.
+ROUNDS = 4
 #: How eagerly long lists are left out of merging.
 SKIP = 0.3
 
@@ -71,23 +73,26 @@ def _marks(s: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return small, s[:some] | np.uint64(1)
 
 
-def possible_links(sketched: DataFrame) -> DataFrame:
+def possible_links(sketched: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(src, dst)`` of set ids whose connections include every link.
 
-    ``sketched`` has ``print``, ``misses`` (how many n-grams a link may miss) and
-    the two lists of marks. A set can only link if at most ``misses`` of its marks
-    occur nowhere else; dropping the others makes more marks unique, so this is
-    repeated on the shrunken table."""
-    one = sketched.where("n > 0").groupBy("print").agg(F.first(F.struct("misses", "small", "large")).alias("x"))
-    sides = one.select(F.col("print"), "x.misses", F.explode(F.array("x.small", "x.large")).alias("marks")).where(F.size("marks") > 0)
-    rows = sides.select("print", (F.size("marks") - F.col("misses")).alias("need"), F.explode("marks").alias("mark"))
-    for _ in range(3):
-        shared = rows.selectExpr("*", "count(1) over (partition by mark) as holders").where("holders > 1").drop("holders")
-        rows = materialize(
-            shared.selectExpr("*", "count(1) over (partition by print, mark & 1) as common").where("common >= need").drop("common"), "marks"
-        )
-    chained = rows.selectExpr("print as dst", "lag(print) over (partition by mark order by print) as src")
-    return chained.where("src is not null").distinct()
+    ``sketched`` has ``print``, ``n``, ``misses`` (how many n-grams a link may miss)
+    and the two lists of marks. A set can only link if at most ``misses`` of its
+    marks occur nowhere else; dropping the others makes more marks unique, so this
+    is repeated on the shrunken table. Of what is left, a set shares one of its
+    rarest marks with each set it links to, so only sets of like size that share
+    one of these are paired, each with the next larger one."""
+    one = sketched.where("n > 0").groupBy("print").agg(F.first(F.struct("n", "misses", "small", "large")).alias("x"))
+    sides = one.select("print", "x.n", "x.misses", F.explode(F.array("x.small", "x.large")).alias("marks")).where(F.size("marks") > 0)
+    rows = sides.select(
+        "print", F.col("n").cast("int").alias("n"), (F.size("marks") - F.col("misses")).cast("int").alias("need"), F.explode("marks").alias("mark")
+    )
+    for _ in range(ROUNDS):
+        shared = rows.selectExpr("print", "n", "need", "mark", "count(1) over (partition by mark) as holders").where("holders > 1")
+        rows = materialize(shared.selectExpr("*", "count(1) over (partition by print, mark & 1) as common").where("common >= need"), "marks")
+    rare = rows.selectExpr("*", "row_number() over (partition by print, mark & 1 order by holders, mark) as place").where("place <= common - need + 1")
+    following = rare.selectExpr("print as dst", "n", "lag(struct(print, n)) over (partition by mark order by n, print) as before")
+    return following.where(F.col("before.n") >= F.ceil(F.col("n") * percent / 100)).select(F.col("before.print").alias("src"), "dst").distinct()
 
 
 class InvertedLists:
@@ -194,7 +199,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = materialize(sketched.where("n > 0").groupBy("print").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n")
     ), "classes")
-    clusters = connected_components(possible_links(sketched)).select(F.col("node").alias("print"), "component")
+    clusters = connected_components(possible_links(sketched, percent)).select(F.col("node").alias("print"), "component")
     members = materialize(classes.join(clusters, "print"), "members")
 
     def whole(part: pa.RecordBatch) -> list[pa.Array]:
