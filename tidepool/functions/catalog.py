@@ -18,7 +18,7 @@ def csv_fields(line: Column | str, sep: Column | str) -> Column:
     any other field runs to the next separator. A missing last field is ''."""
     sep = _col(sep)
     pattern = F.concat(
-        F.lit(r"(?s)\Q"), sep, F.lit(r'\E("(?:[^"]|"")*"|(?:(?!\Q'), sep, F.lit(r"\E).)*)")
+        F.lit(r"(?s)\Q"), sep, F.lit(r'\E("[^"]*+(?:""[^"]*+)*+"|(?:(?!\Q'), sep, F.lit(r"\E).)*)")
     )
     return F.regexp_extract_all(F.concat(sep, _col(line)), pattern, 1)
 

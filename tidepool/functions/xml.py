@@ -10,6 +10,7 @@ stays in native Spark expressions.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -17,6 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A line that begins and ends with an element: no comment, declaration or document type beside it.
+ONE_ELEMENT = re.compile(r"\A\s*<[^?!](?s:.*)(?:/>|</[^<>]*>)\s*\Z")
+
 # Children read from a news item, by name.
 ITEM_CHILDREN = ["title", "link", "description", "pubDate", "rss_source", "rss_language", "rss_category"]
 
@@ -30,7 +34,7 @@ def parse_item(line: str | None) -> tuple:
     """``(ok, child texts...)``: ok when the line is exactly one XML element
     (surrounding whitespace allowed); each child text is the whole text of the
     first direct child of that name, '' when missing or empty."""
-    if line is None:
+    if line is None or not ONE_ELEMENT.search(line):
         return (False,) + (None,) * len(ITEM_CHILDREN)
     try:
         root = ET.fromstring(line)

@@ -7,17 +7,10 @@ shuffle, so a hot value ships one row per partition, not one per use.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The row count of a table (as a one-row DataFrame) and its column names."""
-    return df.agg(F.count(F.lit(1)).alias("n")), list(df.columns)
-
-
 def value_counts(df: DataFrame, item: Column | str, min_occurs: int = 1) -> DataFrame:
     """``(item, n)`` per value of ``item``; NULL and '' are groups of their own."""
     item = F.col(item) if isinstance(item, str) else item
@@ -42,18 +35,3 @@ def count_pairs(df: DataFrame, a: str, b: str, min_occurs: int = 3) -> DataFrame
     """``(a, b, n)`` per two-part key with ``n >= min_occurs``; no length filter."""
     counts = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= min_occurs)
-
-
-def sort_by_count(report: DataFrame, item: str = "item", n: str = "n") -> DataFrame:
-    """Count descending, then item ascending, so ties have one order."""
-    return report.orderBy(F.col(n).desc(), F.col(item).asc_nulls_first())
-
-
-def union_all(tables: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, tables)
-
-
-def union_distinct(tables: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name and remove duplicate rows."""
-    return union_all(tables).distinct()

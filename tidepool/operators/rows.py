@@ -1,5 +1,4 @@
-"""Row-level operators shared by the jobs: required fields, exclusions,
-de-duplication, entity explosion and one winner per key."""
+"""Row-level operators shared by the jobs: required fields, exclusions, pairs and one winner per key."""
 
 from __future__ import annotations
 
@@ -20,16 +19,6 @@ def exclude_containing(df: DataFrame, col: str, text: str) -> DataFrame:
     return df.where(F.col(col).isNotNull() & ~F.col(col).contains(text))
 
 
-def distinct_rows(df: DataFrame, cols: list[Column | str]) -> DataFrame:
-    """Exact duplicates removed over the projected columns (arrays of structs included)."""
-    return df.select(*cols).distinct()
-
-
-def explode_entities(df: DataFrame, array: str, field: str, keep: list[str] = (), name: str = "item") -> DataFrame:
-    """One row per element of ``array`` holding its ``field``, beside the ``keep`` columns."""
-    return df.select(*keep, F.explode(F.col(f"{array}.{field}")).alias(name))
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One whole row per key: the first in ``order``.
 
@@ -39,11 +28,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_tp_rank", F.row_number().over(w)).where(F.col("_tp_rank") == 1).drop("_tp_rank")
 
 
-def project_nested(df: DataFrame, paths: list[str]) -> DataFrame:
-    """Select top-level or nested fields (``user.screenName``), each named by its last part."""
-    return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
-
-
 def array_pairs(values: Column) -> Column:
     """Array of ``(a, b)`` structs for every two positions ``i < j`` of ``values``,
     each ordered so ``a <= b``; an element repeated at two positions pairs with

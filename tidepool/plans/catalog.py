@@ -61,10 +61,10 @@ def brand_values_of(brand_lines: DataFrame, feed_formats: DataFrame, column: str
     ``column`` in its file's header, unquoted, untrimmed, NULL when the line is short."""
     lines = _with_sep(brand_lines, feed_formats)
     headers = lines.where(F.col("line_no") == 1).select(
-        "file", F.array_position(csv_values("line", "sep"), column).alias("pos")
+        "feed", "file", F.array_position(csv_values("line", "sep"), column).alias("pos")
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
-    joined = data.join(small_side(headers, MAX_HEADER_BROADCAST_ROWS), "file", "left")
+    joined = data.join(small_side(headers, MAX_HEADER_BROADCAST_ROWS), ["feed", "file"], "left")
     field = F.get(csv_fields("line", "sep"), (F.col("pos") - 1).cast("int"))
     brand = F.when(F.col("pos") > 0, csv_value(field))
     return joined.select("feed", "file", "line_no", brand.alias("brand"))
@@ -218,7 +218,6 @@ OFFER_KEYS = ["id", "ean", "brand", "size", "price", "product", "description", "
 ATTRIBUTE_FIELDS = ["Pneumatici Runflat:", "Pneumatici chiodati:"]
 # Attribute columns of the attribute shop and their common names.
 ATTRIBUTE_KEYS = {"season": "stagione", "Pneumatici Runflat:": "runflat", "Pneumatici chiodati:": "chiodabile"}
-CORRUPT = "_corrupt_record"
 ATTRIBUTE_SHOP = "pneushop_it"
 SIZE_TEXT_SHOP = "ruotaveloce_it"
 # The keys each shop writes into its offer objects.
@@ -229,46 +228,37 @@ SHOP_KEYS = {
 LOCALE = {"country": "IT", "currency": "EUR"}
 
 
-def offer_schema(keys: list[str]) -> T.StructType:
-    """Declared schema of an offer line: a JSON object of string values under ``keys``."""
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
-
-
-OFFER_SCHEMA = offer_schema(OFFER_KEYS + ATTRIBUTE_FIELDS)
+# Stands after each line when it is parsed, to show that the line was one value.
+END_MARK = "_end"
+OFFER_SCHEMA = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*OFFER_KEYS, *ATTRIBUTE_FIELDS, END_MARK]]))
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def load_offer_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "offer_lines")
 
 
-def parse_offers_of(offer_lines: DataFrame, schema: T.StructType = OFFER_SCHEMA) -> DataFrame:
-    """Every line as ``shop``, ``line``, ``ok`` (true for one JSON object) and one
-    column per key of ``schema``."""
-    parsed = offer_lines.select(
-        "shop", "line",
-        F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("o"),
-    )
-    ok = F.col("o").isNotNull() & F.col(f"o.{CORRUPT}").isNull() & F.col("line").rlike(r"^\s*\{")
-    keys = [f.name for f in schema.fields if f.name != CORRUPT]
+def parse_offers_of(offer_lines: DataFrame) -> DataFrame:
+    """Every line as ``shop``, ``line``, ``ok`` (true for exactly one JSON object) and one column per key.
+
+    The line is parsed as the first element of an array that a mark closes, so
+    text after the object, or a second one, shows."""
+    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":"1"}}]'))
+    parsed = offer_lines.select("shop", "line", F.from_json(wrapped, OFFER_SCHEMA, STRICT_JSON).alias("o"))
+    first, second = F.get("o", 0), F.get("o", 1)
+    ok = (F.size("o") == 2) & (second[END_MARK] == "1") & first.isNotNull() & F.col("line").rlike(r"^\s*\{")
     return parsed.select("shop", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
-                         *[F.col("o").getField(k).alias(k) for k in keys])
+                         *[first.getField(k).alias(k) for k in OFFER_KEYS + ATTRIBUTE_FIELDS])
 
 
 def parse_offers_by_shop(offer_lines: DataFrame) -> DataFrame:
-    """Each shop's lines parsed against that shop's declared keys (other shops
-    against all keys), in one layout where keys a shop never writes are NULL."""
-    all_keys = OFFER_KEYS + ATTRIBUTE_FIELDS
-    parts = []
-    for shop, keys in SHOP_KEYS.items():
-        part = parse_offers_of(offer_lines.where(F.col("shop") == shop), offer_schema(keys))
-        parts.append(part.select("shop", "line", "ok", *[
-            F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in all_keys
-        ]))
-    parts.append(parse_offers_of(offer_lines.where(~F.col("shop").isin(*SHOP_KEYS))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Every line parsed once; keys that its shop never writes are NULL."""
+    parsed = parse_offers_of(offer_lines)
+    foreign = lambda k: [shop for shop, keys in SHOP_KEYS.items() if k not in keys]
+    return parsed.select("shop", "line", "ok", *[
+        F.when(~F.coalesce(F.col("shop").isin(foreign(k)), F.lit(False)), F.col(k)).alias(k) if foreign(k) else F.col(k)
+        for k in OFFER_KEYS + ATTRIBUTE_FIELDS
+    ])
 
 
 def _records(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
@@ -534,8 +524,7 @@ def offer_brand_coverage_of(offer_lines: DataFrame, brand_lines: DataFrame, feed
 
     Offer brands are cleaned as in the offer table (upper case, '-' and '_' as
     spaces, trimmed); feed brands the same way. Offers are counted per brand
-    first (partial aggregation), so the join sees one row per brand on each
-    side; the feed side is broadcast only after its row count is checked."""
+    first (partial aggregation), so the join sees one row per brand on each side."""
     records = _records(parse_offers_of(offer_lines))
     offers = records.where(F.col("brand").isNotNull() & (F.col("brand") != F.lit(""))).groupBy(
         _brand_key(F.col("brand")).alias("brand")
@@ -543,7 +532,7 @@ def offer_brand_coverage_of(offer_lines: DataFrame, brand_lines: DataFrame, feed
     listed = brand_values_of(brand_lines, feed_formats).where(F.col("brand").isNotNull()).select(
         _brand_key(F.col("brand")).alias("brand")
     ).distinct().withColumn("in_catalogue", F.lit(True))
-    joined = offers.join(small_side(listed), "brand", "left")
+    joined = offers.join(listed, "brand", "left")
     return joined.select("brand", "offers", F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"))
 
 

@@ -174,11 +174,10 @@ def daily_feed_job_of(feed_lines: DataFrame, day: dt.date, target: str) -> DataF
     parsed = materialize(parse_feed_lines_of(day_lines_of(lines)))
     items = parsed.where("ok")
     rejects = parsed.where(~F.col("ok"))
-    write_lines(rejects, tsv_line(F.col("file_date").cast("string"), "line"), f"{target}/rejects")
+    rejects.select("file_date", "line").write.parquet(f"{target}/rejects")
     for folder in REPORTS:
         report = feed_report_of(items, folder)
-        line = F.concat_ws("\t", F.col("n").cast("string"), F.coalesce(F.col("item"), F.lit("")))
-        write_lines(report, line, f"{target}/{folder}", order=report_order())
+        write_lines(report, tsv_line(F.col("n").cast("string"), "item"), f"{target}/{folder}", order=report_order())
     write_lines(items, news_line(items), f"{target}/news")
     return items.select(*NEWS_COLUMNS)
 
@@ -217,7 +216,7 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     order = [F.col("run_date"), F.col("output"), F.col("n").desc(), F.col("item").asc_nulls_first()]
-    line = F.concat_ws("\t", F.col("n").cast("string"), F.coalesce(F.col("item"), F.lit("")))
+    line = tsv_line(F.col("n").cast("string"), "item")
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     (
         counts.repartitionByRange(*order)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from tidepool.plans.posts import (
     user_profiles_sql,
 )
 from tidepool.session import materialize, scratch_path
+from tidepool.sources.tables import read_if_there
 
 DEFAULT_BUCKETS = 64
 
@@ -35,23 +35,15 @@ def _bucketed(profiles: DataFrame, buckets: int) -> DataFrame:
     return profiles.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
 
 
-def read_profiles(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
 def upsert_profiles(spark: SparkSession, table: str, batch_posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge the latest profiles of ``batch_posts`` into the table at ``table``.
 
     A batch user replaces the stored row when its post is newer, or equally new
     and preferred by the profile tie rule; other users stay as they are and
-    new users are added. Returns the table as stored after the merge."""
-    batch = _bucketed(
-        clean_profile_strings(latest_profiles(profile_rows_of(batch_posts))).select(*PROFILE_COLUMNS), buckets
-    )
-    stored = read_profiles(spark, table)
+    new users are added. Strings are stored as captured, so that later ties compare
+    what a full run would; the returned table has them cleaned."""
+    batch = _bucketed(latest_profiles(profile_rows_of(batch_posts)).select(*PROFILE_COLUMNS), buckets)
+    stored = read_if_there(spark, table)
     if stored is None:
         merged = batch
     else:
@@ -65,7 +57,7 @@ def upsert_profiles(spark: SparkSession, table: str, batch_posts: DataFrame, buc
         .partitionBy("bucket")
         .parquet(table)
     )
-    return spark.read.parquet(table).select(*PROFILE_COLUMNS)
+    return clean_profile_strings(spark.read.parquet(table)).select(*PROFILE_COLUMNS)
 
 
 def posts_of_day(posts: DataFrame, day: dt.date) -> DataFrame:

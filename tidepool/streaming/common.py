@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidepool.sources.tables import read_if_there
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A replayable stream of the Parquet files arriving under ``path``."""
@@ -21,11 +22,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the table file ``<root>/<name>.parquet`` (and any later file of that name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    """A stream of the table ``<root>/<name>.parquet``, which may be one file or a folder of files."""
+    # a stream takes a single file only where its path is a pattern
+    return file_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger)
 
 
 def content_key(*cols: str) -> F.Column:
@@ -41,10 +40,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batches written by ``write_batch`` (an empty table before the first)."""
-    try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_there(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def run(query: StreamingQuery) -> None:
