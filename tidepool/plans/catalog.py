@@ -32,11 +32,13 @@ from tidepool.functions.catalog import (
     strip_label,
     upper_all,
 )
+from tidepool.functions.json import with_json_record
 from tidepool.functions.text import canonical_key
 from tidepool.operators.lookup import small_side
 from tidepool.operators.ordering import top_k, with_positions
 from tidepool.operators.rows import exclude_containing, require_fields
 from tidepool.session import materialize, scratch_path
+from tidepool.sources.files import read_headed_lines
 from tidepool.sources.sinks import csv_field, write_lines
 from tidepool.sources.tables import read_table
 
@@ -195,17 +197,37 @@ def brand_dictionary_lines(spark: SparkSession, root: str, target: str | None =
     return with_positions(lines, dictionary_order()).select("position", "line")
 
 
-def brand_feed_job_of(brand_lines: DataFrame, feed_formats: DataFrame, target: str, show: int = 20) -> DataFrame:
-    """Check headers, show the brands carried by the most feeds and write the
-    sorted dictionary as headerless CSV to ``target/brand`` (fails if it exists)."""
-    check_headers(brand_lines, feed_formats)
-    values = materialize(brand_values_of(brand_lines, feed_formats))
-    top_brand_coverage_of(values, show).show(show, truncate=False)
-    dictionary = materialize(brand_dictionary_of(values))
+def deliver_brands(values: DataFrame, target: str, show: int = 20) -> DataFrame:
+    """Show the brands carried by the most feeds and write the sorted dictionary as
+    headerless CSV to ``target/brand`` (fails if it exists); both follow from the
+    feeds' brand sets, which are computed once."""
+    sets = materialize(feed_brand_sets_of(values))
+    top_brand_coverage_of(sets, show).show(show, truncate=False)
+    dictionary = materialize(brand_dictionary_of(sets))
     write_dictionary(dictionary, target)
     return dictionary
 
 
+def brand_feed_job_of(brand_lines: DataFrame, feed_formats: DataFrame, target: str, show: int = 20) -> DataFrame:
+    """Check headers, then show brand coverage and write the dictionary (see ``deliver_brands``)."""
+    check_headers(brand_lines, feed_formats)
+    return deliver_brands(brand_values_of(brand_lines, feed_formats), target, show)
+
+
+def brand_files_job(spark: SparkSession, source_root: str, feed_formats: DataFrame, target: str, show: int = 20) -> DataFrame:
+    """The brand job over raw files: each feed's headered files lie in ``source_root/<feed>`` and
+    are read with the feed's own delimiter. Files of one feed that disagree on the header make it fail."""
+    values = None
+    for feed in feed_formats.select("feed", "sep").collect():  # one row per feed
+        header, lines = read_headed_lines(spark, f"{source_root}/{feed.feed}")
+        lines = lines.select("line", F.lit(feed.sep).alias("sep"), F.lit(header).alias("header"))
+        position = F.array_position(csv_values("header", "sep"), MANUFACTURER_COLUMN)
+        field = F.get(csv_fields("line", "sep"), (position - 1).cast("int"))
+        rows = lines.select(F.lit(feed.feed).alias("feed"), F.when(position > 0, csv_value(field)).alias("brand"))
+        values = rows if values is None else values.unionByName(rows)
+    return deliver_brands(values, target, show)
+
+
 def brand_feed_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Brand coverage across the feeds and the written brand dictionary."""
     target = target or scratch_path(spark, "brand_feed_job")
@@ -228,36 +250,27 @@ SHOP_KEYS = {
 LOCALE = {"country": "IT", "currency": "EUR"}
 
 
-# Stands after each line when it is parsed, to show that the line was one value.
-END_MARK = "_end"
-OFFER_SCHEMA = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*OFFER_KEYS, *ATTRIBUTE_FIELDS, END_MARK]]))
-STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+OFFER_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in OFFER_KEYS + ATTRIBUTE_FIELDS])
 
 
 def load_offer_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "offer_lines")
 
 
-def parse_offers_of(offer_lines: DataFrame) -> DataFrame:
-    """Every line as ``shop``, ``line``, ``ok`` (true for exactly one JSON object) and one column per key.
-
-    The line is parsed as the first element of an array that a mark closes, so
-    text after the object, or a second one, shows."""
-    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":"1"}}]'))
-    parsed = offer_lines.select("shop", "line", F.from_json(wrapped, OFFER_SCHEMA, STRICT_JSON).alias("o"))
-    first, second = F.get("o", 0), F.get("o", 1)
-    ok = (F.size("o") == 2) & (second[END_MARK] == "1") & first.isNotNull() & F.col("line").rlike(r"^\s*\{")
-    return parsed.select("shop", "line", F.coalesce(ok, F.lit(False)).alias("ok"),
-                         *[first.getField(k).alias(k) for k in OFFER_KEYS + ATTRIBUTE_FIELDS])
+def parse_offers_of(offer_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line as ``shop``, ``line``, ``ok`` (true for exactly one JSON object) and one column
+    per key; ``keep`` names further input columns to carry along."""
+    parsed = with_json_record(offer_lines.select("shop", "line", *keep), OFFER_SCHEMA)
+    return parsed.select("shop", "line", *keep, "ok", *[F.col("record")[k].alias(k) for k in OFFER_SCHEMA.names])
 
 
-def parse_offers_by_shop(offer_lines: DataFrame) -> DataFrame:
+def parse_offers_by_shop(offer_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line parsed once; keys that its shop never writes are NULL."""
-    parsed = parse_offers_of(offer_lines)
+    parsed = parse_offers_of(offer_lines, keep)
     foreign = lambda k: [shop for shop, keys in SHOP_KEYS.items() if k not in keys]
-    return parsed.select("shop", "line", "ok", *[
+    return parsed.select("shop", "line", *keep, "ok", *[
         F.when(~F.coalesce(F.col("shop").isin(foreign(k)), F.lit(False)), F.col(k)).alias(k) if foreign(k) else F.col(k)
-        for k in OFFER_KEYS + ATTRIBUTE_FIELDS
+        for k in OFFER_SCHEMA.names
     ])
 
 
@@ -273,9 +286,10 @@ def offer_rejects_of(offer_lines: DataFrame) -> DataFrame:
     return parse_offers_of(offer_lines).where(~F.col("ok")).select("shop", "line")
 
 
-def normalize_offers_of(records: DataFrame) -> DataFrame:
-    """Common rules: required id, brand and size; upper case; brand separators; price text and amount."""
-    upper = require_fields(records, ["id", "brand", "size"]).select(*upper_all(records.columns, keep=("shop",)))
+def normalize_offers_of(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Common rules: required id, brand and size; upper case (but for ``keep``); brand separators;
+    price text and amount."""
+    upper = require_fields(records, ["id", "brand", "size"]).select(*upper_all(records.columns, keep=("shop", *keep)))
     out = upper.withColumn("brand", normalize_brand("brand")).withColumn("price", normalize_price("price"))
     out = out.withColumn("amount", price_amount("price"))
     ordered = [c for c in out.columns if c != "amount"]
@@ -330,16 +344,23 @@ def product_titles_of(records: DataFrame) -> DataFrame:
     return records.select("shop", "id", "product", clean_product_title("product").alias("title"))
 
 
-def clean_offers_of(parsed: DataFrame) -> DataFrame:
-    """Shop rules, then the common rules, then clean product titles: one offer table."""
-    attribute = attribute_shop_rules(_shop(parsed, ATTRIBUTE_SHOP)).drop("stagione")
-    size_text = size_text_shop_rules(_shop(parsed, SIZE_TEXT_SHOP))
-    other = _stamp_locale(_records(parsed.where(~F.col("shop").isin(ATTRIBUTE_SHOP, SIZE_TEXT_SHOP))))
-    common_in = [df.select("shop", "id", "ean", "brand", "size", "price", "product", "country", "currency")
-                 for df in (attribute, size_text, other)]
-    stacked = common_in[0].unionByName(common_in[1]).unionByName(common_in[2])
-    common = normalize_offers_of(stacked)
-    return common.withColumn("product", clean_product_title("product")).select(*CLEAN_OFFER_COLUMNS)
+def clean_offers_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shop rules, then the common rules, then clean product titles: one offer table from one pass.
+
+    Each shop names retreads in a text of its own; offers of other shops have
+    neither retread marks nor code labels."""
+    shop = F.col("shop")
+    retread_text = F.when(shop == ATTRIBUTE_SHOP, F.col("description")).when(shop == SIZE_TEXT_SHOP, F.col("size"))
+    marked = _records(parsed, keep).withColumn("_retread_text", retread_text.otherwise(F.lit("")))
+    kept = exclude_containing(marked, "_retread_text", RETREAD_WORD)
+    labelled = shop.isin(ATTRIBUTE_SHOP, SIZE_TEXT_SHOP)
+    stripped = kept.withColumns({
+        "id": F.when(labelled, strip_label("id", "MPN: ")).otherwise(F.col("id")),
+        "ean": F.when(labelled, strip_label("ean", "EAN: ")).otherwise(F.col("ean")),
+    })
+    fields = _stamp_locale(stripped).select(*keep, *[c for c in CLEAN_OFFER_COLUMNS if c != "amount"])
+    common = normalize_offers_of(fields, keep)
+    return common.withColumn("product", clean_product_title("product")).select(*keep, *CLEAN_OFFER_COLUMNS)
 
 
 def offer_cleaning_job_of(offer_lines: DataFrame, target: str) -> DataFrame:
@@ -388,6 +409,16 @@ def offer_cleaning_job(spark: SparkSession, root: str, target: str | None = None
     return offer_cleaning_job_of(load_offer_lines(spark, root), target)
 
 
+def offer_files_job(spark: SparkSession, source_root: str, target: str,
+                    shops: tuple[str, ...] = (ATTRIBUTE_SHOP, SIZE_TEXT_SHOP)) -> DataFrame:
+    """The offer job over raw JSON-line files, plain or gzip, one folder ``source_root/<shop>`` per shop."""
+    lines = None
+    for shop in shops:
+        found = spark.read.text(f"{source_root}/{shop}").select(F.lit(shop).alias("shop"), F.col("value").alias("line"))
+        lines = found if lines is None else lines.unionByName(found)
+    return offer_cleaning_job_of(lines, target)
+
+
 # Reference SQL (DuckDB) for the catalogue queries.
 def _unquote_sql(f: str) -> str:
     return (f"CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') "

@@ -150,6 +150,22 @@ def feed_source_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return source_daily_trend_of(feed_items(spark, root))
 
 
+def duplicate_titles_of(items: DataFrame) -> DataFrame:
+    """Titles that at least two sources publish on one day, with these sources and all links."""
+    titled = items.where(F.col("pub_date").isNotNull() & (F.col("source") != F.lit("")) & (F.trim("title") != F.lit("")))
+    shared = titled.groupBy("pub_date", "title").agg(
+        F.array_sort(F.collect_set("source")).alias("sources"),
+        F.array_sort(F.collect_set(F.when(F.col("link") != F.lit(""), F.col("link")))).alias("links"),
+    ).where(F.size("sources") >= 2)
+    return shared.select("pub_date", "title", F.size("sources").cast("bigint").alias("n_sources"), "sources", "links")
+
+
+def feed_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """News that several sources, agencies' outlets included, publish under one title on the same day."""
+    lines = load_feed_lines(spark, root).unionByName(read_table(spark, root, "agency_lines"))
+    return duplicate_titles_of(feed_items_of(lines))
+
+
 def export_news(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The cleaned news items as tab-separated lines; with ``target``, also
     written to ``target/news``, one item per line."""

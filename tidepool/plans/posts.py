@@ -10,11 +10,12 @@ map-side partial count. Nothing runs in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.dates import day_text, epoch_ms_to_day
+from tidepool.functions.json import with_json_record
 from tidepool.functions.text import (
     TAB_AND_BREAKS,
     WHITESPACE_PATTERN,
@@ -263,8 +264,8 @@ def profile_rows_of(posts: DataFrame) -> DataFrame:
     )
 
 
-def latest_profiles(rows: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """One row per ``user_id``: the highest post id, then the greatest statuses,
+def latest_profiles(rows: DataFrame, keep: list[str] = (), by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """One row per ``user_id`` (or per ``by``): the highest post id, then the greatest statuses,
     followers, favourites and friends counts (NULL lowest), then the smallest
     string fields (NULL last).
 
@@ -276,11 +277,11 @@ def latest_profiles(rows: DataFrame, keep: list[str] = ()) -> DataFrame:
         key_parts += _desc_key(F.col(c))
     for c in PROFILE_STRINGS:
         key_parts += _asc_key(F.col(c))
-    carried = PROFILE_COLUMNS[1:] + list(keep)
-    best = rows.groupBy("user_id").agg(
+    carried = [c for c in PROFILE_COLUMNS if c not in by] + list(keep)
+    best = rows.groupBy(*by).agg(
         F.min_by(F.struct(*[F.col(c) for c in carried]), F.struct(*key_parts)).alias("p")
     )
-    return best.select("user_id", *[F.col(f"p.{c}").alias(c) for c in carried])
+    return best.select(*by, *[F.col(f"p.{c}").alias(c) for c in carried])
 
 
 def clean_profile_strings(profiles: DataFrame) -> DataFrame:
@@ -370,6 +371,29 @@ def top_hashtags(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return top_hashtags_of(load_posts(spark, root), k)
 
 
+def hashtag_trends_of(posts: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Each day's ``k`` tags that rose most: uses that day, times ``days``, less the uses of the
+    ``days`` calendar days before.
+
+    Uses are counted per tag and day first, so a tag's history is one row per
+    day; the rank limit applies before the shuffle by day as well as after."""
+    tags = distinct_posts_of(posts).select(
+        epoch_ms_to_day("createdAt").alias("day"), F.explode("hashtagEntities.text").alias("tag"))
+    used = tags.where(F.col("day").isNotNull() & (F.length("tag") >= 1)).groupBy("day", F.lower("tag").alias("tag")).agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rising = used.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("bigint"))
+    rising = rising.withColumn("rise", days * F.col("n") - F.col("before")).where("rise > 0")
+    ranks = Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("tag").asc())
+    ranked = rising.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "tag", "n", "before", "rise")
+
+
+def hashtag_trends(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The hashtags that rose most on each day against the seven days before."""
+    return hashtag_trends_of(load_posts(spark, root), k)
+
+
 def report_order() -> list[Column]:
     """File order of a count report: count descending, then item by code point."""
     return [F.col("n").desc(), F.col("item").asc()]
@@ -614,6 +638,18 @@ def post_statistics_job(spark: SparkSession, root: str, target: str | None = Non
     return post_statistics_job_of(load_posts(spark, root), target, min_occurs, min_length, export)
 
 
+def post_files_job(spark: SparkSession, pattern: str, target: str, min_occurs: int = 2,
+                   min_length: int = 3, export: bool = False) -> DataFrame:
+    """The statistics job over raw captures: JSON lines, plain or gzip, in all files that match ``pattern``.
+
+    Lines that are not one JSON object go to ``target/rejects``. Captures are
+    parsed once into a stored table, which all outputs share."""
+    lines = spark.read.text(pattern).select(F.col("value").alias("line"))
+    parsed = materialize(with_json_record(lines, POSTS_SCHEMA).withColumn("line", F.when(~F.col("ok"), F.col("line"))))
+    parsed.where(~F.col("ok")).select("line").write.mode("errorifexists").parquet(f"{target}/rejects")
+    return post_statistics_job_of(parsed.where("ok").select("record.*"), target, min_occurs, min_length, export)
+
+
 def related_hashtags_job_of(posts: DataFrame, target: str, min_occurs: int = 3) -> DataFrame:
     """Write ``tag_a<TAB>tag_b<TAB>n`` lines to ``target/related_hashtags``, both tags
     descending; the order runs across the part files, each written by its own task."""

@@ -25,11 +25,26 @@ def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("columnPruning", False)  # else only the headers of the selected columns are compared
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
 
 
+def read_headed_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header line that all files under ``path`` share, and every non-blank line after it
+    as ``line``, unparsed. Reading fails when a file has another header."""
+    lines = (
+        spark.read.option("header", True)
+        .option("sep", "\u0001")  # occurs in no text file, so each line is one field
+        .option("quote", "")
+        .option("enforceSchema", False)
+        .option("columnPruning", False)
+        .csv(path)
+    )
+    return lines.columns[0], lines.select(F.col(f"`{lines.columns[0].replace('`', '``')}`").alias("line"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON lines, plain or gzip, by path or glob; the schema is inferred only when none is given."""
     reader = spark.read
