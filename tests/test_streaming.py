@@ -12,6 +12,7 @@ from tidepool.plans import feeds, posts, sensors
 from tidepool.streaming import feeds as feed_stream
 from tidepool.streaming import posts as post_stream
 from tidepool.streaming import sensors as sensor_stream
+from tidepool.streaming.common import file_stream
 from tests.compare import spark_rows
 
 
@@ -61,39 +62,67 @@ def _late_free_lines(df: pd.DataFrame) -> pd.DataFrame:
     """Drop lines more than 20 minutes older than the latest event time received before them."""
     fields = df.line.str.split(",")
     event = pd.to_datetime(fields.str[1], format="%Y-%m-%d %H:%M:%S.%f", errors="coerce", utc=True)
-    prior_max = event.cummax().shift(1)
-    late = event < prior_max - pd.Timedelta(minutes=20)
+    newest = event.groupby(df.received_at).max().sort_index().cummax().shift(1)
+    late = event < df.received_at.map(newest) - pd.Timedelta(minutes=20)
     return df[~late.fillna(False)]
 
 
+def _batch_alerts(spark, df: pd.DataFrame, root: str):
+    fields = sensors.signal_fields_of(spark.createDataFrame(_late_free_lines(df)))
+    bad = sensors.bad_readings_of(sensors.signal_readings_of(fields), sensors.load_baselines(spark, root))
+    return sensors.alerts_of(sensors.unmuted_of(bad, sensors.load_muted(spark, root)))
+
+
+def _stage(folder: str, parts, start: int = 0) -> None:
+    os.makedirs(folder, exist_ok=True)
+    for i, part in enumerate(parts, start):
+        pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
+                       os.path.join(folder, f"part-{i:05d}.parquet"), coerce_timestamps="us")
+
+
+def _alerts_of_folder(spark, folder: str, work: str, root: str):
+    stream = file_stream(spark, folder, sensor_stream.SIGNAL_LINES_SCHEMA, 1)
+    return sensor_stream.signal_alerts_to_the_end(
+        stream, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), work, show_rows=0)
+
+
 def test_signal_stream_equals_batch_without_late_lines(spark, data_dir, work):
     root = os.path.join(data_dir, "sf0.01")
-    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
-    # A made-up closing line, one day after the data at baseline values, so the
-    # watermark passes every real window; it produces no bad reading.
-    last = df.received_at.max() + pd.Timedelta(days=1)
-    closing = "0," + last.strftime("%Y-%m-%d %H:%M:%S.000") + ",83,57,37,57,45,19,-223,20.5,20.42,20.48,20.24,20.22,20.43,20,20.44,20.39,20.36,20.25,1675"
-    replay = pd.concat([df, pd.DataFrame({"received_at": [last], "line": [closing]})], ignore_index=True)
-    src = os.path.join(work, "src")
-    os.makedirs(src)
-    slot = replay.received_at.dt.floor("10min")
-    for i, (_, part) in enumerate(replay.groupby(slot, sort=True)):
-        pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
-                       os.path.join(src, f"part-{i:05d}.parquet"), coerce_timestamps="us")
-    got = sensor_stream.signal_alert_stream_from(
-        spark, src, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), work,
-        max_files_per_trigger=1, show_rows=0,
-    )
-    kept = spark.createDataFrame(_late_free_lines(replay))
-    want = sensors.alerts_of(sensors.unmuted_of(
-        sensors.bad_readings_of(sensors.signal_readings_of(sensors.signal_fields_of(kept)),
-                                sensors.load_baselines(spark, root)),
-        sensors.load_muted(spark, root)))
-    assert spark_rows(got) == spark_rows(want)
-    rejects = sensor_stream.signal_rejects_table(spark, work)
+    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet"))
+    want = spark_rows(_batch_alerts(spark, df, root))
+    assert want
+    got = sensor_stream.signal_alert_stream(spark, root, os.path.join(work, "whole"))
+    assert spark_rows(got) == want
+    rejects = sensor_stream.signal_rejects_table(spark, os.path.join(work, "whole"))
     assert rejects.count() == sensors.signal_rejects(spark, root).count()
 
 
+def test_signal_stream_restart_keeps_every_alert_once(spark, data_dir, work):
+    root = os.path.join(data_dir, "sf0.01")
+    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
+    slots = [part for _, part in df.groupby(df.received_at.dt.floor("6h"), sort=True)]
+    src, half = os.path.join(work, "src"), len(slots) // 2
+    _stage(src, slots[:half])
+    _alerts_of_folder(spark, src, work, root)
+    _stage(src, slots[half:], half)
+    assert spark_rows(_alerts_of_folder(spark, src, work, root)) == spark_rows(_batch_alerts(spark, df, root))
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_late_lines_raise_no_alert_in_any_batch(spark, data_dir, work, files):
+    # Made-up lines: five empty readings each, 29 minutes (late) and exactly 20 minutes (in time) old.
+    root = os.path.join(data_dir, "sf0.01")
+    at = pd.Timestamp("2024-03-01 12:00:00", tz="UTC")
+    text = "{},2024-03-01 {}.000" + "," * 19
+    rows = [(at, text.format(900001, "12:00:00"))]
+    rows += [(at + pd.Timedelta(seconds=i), text.format(900002, "11:31:00")) for i in range(1, 6)]
+    rows += [(at + pd.Timedelta(seconds=i), text.format(900003, "11:40:00")) for i in range(1, 6)]
+    df = pd.DataFrame(rows, columns=["received_at", "line"])
+    _stage(os.path.join(work, "src"), [df] if files == 1 else [df[:1], df[1:]])
+    got = _alerts_of_folder(spark, os.path.join(work, "src"), work, root).select("machine").distinct().collect()
+    assert [r.machine for r in got] == [900003]
+
+
 def test_feed_stream_with_retention_on_ordered_days(spark, data_dir, work):
     root = os.path.join(data_dir, "sf0.01")
     table = pq.read_table(os.path.join(root, "feed_lines.parquet"))
@@ -114,7 +143,7 @@ def test_processing_batch_alerts_group_each_batch_alone(spark, data_dir, work):
     for i, part in enumerate(halves):
         pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
                        os.path.join(src, f"part-{i:05d}.parquet"), coerce_timestamps="us")
-    stream = sensor_stream.file_stream(spark, src, sensor_stream.SIGNAL_LINES_SCHEMA, 1)
+    stream = file_stream(spark, src, sensor_stream.SIGNAL_LINES_SCHEMA, 1)
     out = os.path.join(work, "alerts")
     sensor_stream.run(sensor_stream.start_batch_alerts(
         stream, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), out,
@@ -131,38 +160,6 @@ def test_processing_batch_alerts_group_each_batch_alone(spark, data_dir, work):
     assert spark_rows(got.select(*cols)) == spark_rows(want.select(*cols))
 
 
-def test_signal_stream_restart_keeps_every_alert_once(spark, data_dir, work):
-    root = os.path.join(data_dir, "sf0.01")
-    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
-    # A made-up closing line one day after the data, at baseline values (no bad reading).
-    last = df.received_at.max() + pd.Timedelta(days=1)
-    closing = "0," + last.strftime("%Y-%m-%d %H:%M:%S.000") + ",83,57,37,57,45,19,-223,20.5,20.42,20.48,20.24,20.22,20.43,20,20.44,20.39,20.36,20.25,1675"
-    replay = pd.concat([df, pd.DataFrame({"received_at": [last], "line": [closing]})], ignore_index=True)
-    slots = [part for _, part in replay.groupby(replay.received_at.dt.floor("1h"), sort=True)]
-    baselines, muted = sensors.load_baselines(spark, root), sensors.load_muted(spark, root)
-
-    def stage(folder, parts, start):
-        os.makedirs(folder, exist_ok=True)
-        for i, part in enumerate(parts, start):
-            pq.write_table(pa.Table.from_pandas(part.reset_index(drop=True), preserve_index=False),
-                           os.path.join(folder, f"part-{i:05d}.parquet"), coerce_timestamps="us")
-
-    once = os.path.join(work, "once")
-    stage(os.path.join(once, "src"), slots, 0)
-    whole = sensor_stream.signal_alert_stream_from(spark, os.path.join(once, "src"), baselines, muted, once,
-                                                   max_files_per_trigger=1, show_rows=0)
-    twice = os.path.join(work, "twice")
-    half = len(slots) // 2
-    stage(os.path.join(twice, "src"), slots[:half], 0)
-    sensor_stream.signal_alert_stream_from(spark, os.path.join(twice, "src"), baselines, muted, twice,
-                                           max_files_per_trigger=1, show_rows=0)
-    stage(os.path.join(twice, "src"), slots[half:], half)
-    resumed = sensor_stream.signal_alert_stream_from(spark, os.path.join(twice, "src"), baselines, muted, twice,
-                                                     max_files_per_trigger=1, show_rows=0)
-    assert spark_rows(resumed) == spark_rows(whole)
-    assert sum(spark_rows(whole).values()) > 0
-
-
 def test_hashtag_stream_snapshot_mode(spark, data_dir, work):
     root = os.path.join(data_dir, "odd")
     table = pq.read_table(os.path.join(root, "posts.parquet"))

@@ -1,14 +1,18 @@
 """Continuous burst alerts on sensor lines.
 
-Lines are parsed as they arrive; malformed ones go to a rejects sink. The
-watermark follows the event time of accepted lines with a 20-minute delay, so
-a line more than 20 minutes older than what has already been seen is late and
-ignored. Readings are melted, compared with broadcast baselines, filtered by
-a broadcast anti-join on muted pairs and counted per ten-second event-time
-window in streaming state; a window's alert is emitted once, in append mode,
-when the watermark passes its end. Each batch's alerts are written under a
-folder named by the batch id (a rerun replaces them) and the first ten are
-printed.
+Lines are parsed as they arrive; malformed ones go to a rejects table. A line
+more than 20 minutes older than the newest event time received before it is
+late and ignored, line by line: also within one micro-batch. Readings are
+melted, compared with broadcast baselines, filtered by a broadcast anti-join on
+muted pairs and counted per ten-second event-time window. A window's alert is
+emitted once, when every line that could still fall into it would be late. Each
+batch's alerts are written under a folder named by the batch id (a rerun
+replaces them) and the first ten are printed.
+
+Between batches the job keeps two small tables beside its outputs: the newest
+event time so far, and the bad readings of the last batch and of the windows
+open before it. Each has two folders that batches use in turn, so a batch that
+fails and runs again finds its predecessor's state as it was.
 
 ``start_socket_batch_alerts`` keeps the original way of running: a socket of
 lines grouped per ten-second processing batch, with no state across batches.
@@ -16,7 +20,9 @@ lines grouped per ten-second processing batch, with no state across batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,16 +31,20 @@ from tidepool.plans.sensors import (
     DEFAULT_MIN_OCCURS,
     DEFAULT_TOLERANCE,
     DEFAULT_WINDOW,
-    alert_rows,
+    alerts_of,
     bad_readings_of,
     baseline_lookup,
+    load_baselines,
+    load_muted,
     muted_lookup,
     parse_lines_of,
     per_batch_alerts_of,
     signal_readings_of,
     unmuted_of,
 )
-from tidepool.streaming.common import file_stream, read_batches, run, state_partitions, write_batch
+from tidepool.session import scratch_path
+from tidepool.sources.tables import read_if_there
+from tidepool.streaming.common import read_batches, run, table_stream, write_batch
 
 SIGNAL_LINES_SCHEMA = T.StructType(
     [T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType())]
@@ -53,64 +63,138 @@ ALERT_SCHEMA = T.StructType(
         ),
     ]
 )
-DEFAULT_LATENESS = "20 minutes"
-
-
-def stream_alerts_of(line_stream: DataFrame, baselines: DataFrame, muted: DataFrame,
-                     lateness: str = DEFAULT_LATENESS, window: str = DEFAULT_WINDOW,
-                     min_occurs: int = DEFAULT_MIN_OCCURS, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Event-time burst alerts of a line stream, each emitted once its window closes."""
-    accepted = parse_lines_of(line_stream).where("ok").select("received_at", "machine", "date_time", "event_time", "vals")
-    watermarked = accepted.withWatermark("event_time", lateness)
-    bad = bad_readings_of(signal_readings_of(watermarked), baselines, tolerance)
-    grouped = unmuted_of(bad, muted).groupBy("machine", "signal", F.window("event_time", window).alias("w"))
-    agg = grouped.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_list(F.struct(F.col("date_time"), F.col("raw").alias("value"))).alias("readings"),
+FRONTIER_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("newest", T.LongType())])
+OPEN_COLUMNS = ["machine", "signal", "date_time", "event_time", "raw"]
+DEFAULT_LATENESS = dt.timedelta(minutes=20)
+# Where the alerts of windows that only the end of the input closes are kept.
+END_OF_INPUT = -1
+
+
+def moment(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def newest_before_of(accepted: DataFrame, newest: int | None = None) -> DataFrame:
+    """``(received_at, seen)``: the greatest event time among accepted lines received
+    earlier, or ``newest`` (that of previous batches, in microseconds) where it is greater.
+
+    Event times are combined per arrival time, then per minute of arrival. Only
+    the minutes, one row each, are run through in one task."""
+    arrivals = accepted.where(F.col("received_at").isNotNull()).groupBy("received_at").agg(
+        F.max("event_time").alias("latest")
+    ).withColumn("minute", F.date_trunc("minute", "received_at"))
+    minutes = arrivals.groupBy("minute").agg(F.max("latest").alias("latest"))
+    before = minutes.select(
+        "minute", F.max("latest").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)).alias("before")
     )
-    return alert_rows(agg.where(F.col("n") > min_occurs))
+    within = Window.partitionBy("minute").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    joined = arrivals.select("minute", "received_at", F.max("latest").over(within).alias("within")).join(before, "minute")
+    return joined.select("received_at", F.greatest("within", "before", moment(newest)).alias("seen"))
+
+
+def timely_of(rows: DataFrame, newest_before: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+    """``rows`` whose event time is at most ``lateness`` older than what was seen before them.
+    Rows without an arrival time have nothing before them and are kept."""
+    joined = rows.join(newest_before, "received_at", "left")
+    late = F.col("event_time") < F.col("seen") - F.lit(lateness)
+    return joined.where(~F.coalesce(late, F.lit(False))).select(*rows.columns)
 
 
 def start_signal_alerts(line_stream: DataFrame, baselines: DataFrame, muted: DataFrame, target: str,
                         checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds",
-                        show_rows: int = 10, **params):
-    """Start the alert stream and the rejects stream; returns both queries."""
-    alerts = stream_alerts_of(line_stream, baselines, muted, **params)
+                        show_rows: int = 10, lateness: dt.timedelta = DEFAULT_LATENESS, window: str = DEFAULT_WINDOW,
+                        min_occurs: int = DEFAULT_MIN_OCCURS, tolerance: float = DEFAULT_TOLERANCE):
+    """Start the alert stream: alerts under ``target/alerts``, malformed lines under ``target/rejects``.
+
+    Batches must follow the order of arrival; within a batch lines may have any order."""
+    lookups = (small_side(baseline_lookup(baselines)), small_side(muted_lookup(muted)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, f"{target}/alerts", batch_id)
-        if show_rows:
-            batch.orderBy("window_start", "machine", "signal").show(show_rows, truncate=False)
-        batch.unpersist()
-
-    rejects = parse_lines_of(line_stream).where(~F.col("ok")).select("received_at", "line")
-    queries = []
-    for name, df, writer_fn in (("alerts", alerts, publish), ("rejects", rejects, None)):
-        w = df.writeStream.option("checkpointLocation", f"{checkpoint}/{name}")
-        if writer_fn is not None:
-            w = w.outputMode("append").foreachBatch(writer_fn)
-        else:
-            w = w.outputMode("append").format("parquet").option("path", f"{target}/rejects")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-        queries.append(w.start())
-    return queries
-
-
-def signal_alert_stream_from(spark: SparkSession, source: str, baselines: DataFrame, muted: DataFrame,
-                             work: str, max_files_per_trigger: int | None = None, partitions: int | None = None,
-                             **params) -> DataFrame:
-    """Process everything under ``source``; returns all alerts emitted so far."""
-    stream = file_stream(spark, source, SIGNAL_LINES_SCHEMA, max_files_per_trigger)
-    with state_partitions(spark, partitions):
-        queries = start_signal_alerts(stream, baselines, muted, work, f"{work}/checkpoint", **params)
-    for q in queries:
-        run(q)
-    return read_batches(spark, f"{work}/alerts", ALERT_SCHEMA)
+        spark = batch.sparkSession
+        parsed = parse_lines_of(batch).persist()
+        write_batch(parsed.where(~F.col("ok")).select("received_at", "line"), f"{target}/rejects", batch_id)
+        accepted = parsed.where("ok").drop("line", "ok")
+
+        seen = newest_event(spark, target, batch_id - 1)
+        bad = bad_readings_of(signal_readings_of(accepted), lookups[0], tolerance,
+                              keep=["received_at", *OPEN_COLUMNS], checked=True)
+        timely = timely_of(unmuted_of(bad, lookups[1], checked=True), newest_before_of(accepted, seen), lateness)
+        readings = timely.select(*OPEN_COLUMNS, F.window("event_time", window).alias("w")).select(
+            *OPEN_COLUMNS, F.col("w.end").alias("window_end"))
+        if batch_id > 0:
+            readings = readings.unionByName(open_readings(spark, target, batch_id - 1, lateness))
+        readings.write.mode("overwrite").parquet(state_path(target, "readings", batch_id))
+        newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(seen).cast("bigint"))
+        accepted.agg(newest.alias("newest")).select(F.lit(batch_id).cast("bigint").alias("batch"), "newest").write.mode(
+            "overwrite").parquet(state_path(target, "newest", batch_id))
+        parsed.unpersist()
+
+        closed = spark.read.parquet(state_path(target, "readings", batch_id)).where(
+            F.col("window_end") <= moment(newest_event(spark, target, batch_id)) - F.lit(lateness))
+        publish_alerts(alerts_of(closed, "event_time", window, min_occurs), target, batch_id, show_rows)
+
+    w = line_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
+    return w.start()
+
+
+def publish_alerts(alerts: DataFrame, target: str, batch_id: int, show_rows: int) -> None:
+    write_batch(alerts, f"{target}/alerts", batch_id)
+    if show_rows:
+        written = alerts.sparkSession.read.parquet(f"{target}/alerts/batch_id={batch_id}")
+        written.orderBy("window_start", "machine", "signal").show(show_rows, truncate=False)
+
+
+def state_path(target: str, table: str, batch_id: int) -> str:
+    return f"{target}/state/{table}/{batch_id % 2}"
+
+
+def newest_event(spark: SparkSession, target: str, batch_id: int) -> int | None:
+    """The newest accepted event time up to and including a batch, in microseconds (None: no line yet)."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema(FRONTIER_SCHEMA).parquet(state_path(target, "newest", batch_id)).first().newest
+
+
+def open_readings(spark: SparkSession, target: str, batch_id: int, lateness: dt.timedelta) -> DataFrame:
+    """Bad readings of the windows that a batch left open."""
+    stored = spark.read.parquet(state_path(target, "readings", batch_id))
+    return stored.where(F.col("window_end") > moment(newest_event(spark, target, batch_id)) - F.lit(lateness))
+
+
+def close_windows(spark: SparkSession, target: str, lateness: dt.timedelta = DEFAULT_LATENESS,
+                  window: str = DEFAULT_WINDOW, min_occurs: int = DEFAULT_MIN_OCCURS, show_rows: int = 10) -> None:
+    """Emit the alerts of all windows still open: for an input that has ended.
+
+    If lines arrive after all, run this again after them: their batches emit the
+    windows they close, and the alerts written here are replaced."""
+    stored = [read_if_there(spark, state_path(target, "newest", i), FRONTIER_SCHEMA) for i in (0, 1)]
+    batches = [table.first().batch for table in stored if table is not None]
+    if batches:
+        readings = open_readings(spark, target, max(batches), lateness)
+        publish_alerts(alerts_of(readings, "event_time", window, min_occurs), target, END_OF_INPUT, show_rows)
+
+
+def signal_alerts_to_the_end(line_stream: DataFrame, baselines: DataFrame, muted: DataFrame, work: str,
+                             lateness: dt.timedelta = DEFAULT_LATENESS, window: str = DEFAULT_WINDOW,
+                             min_occurs: int = DEFAULT_MIN_OCCURS, tolerance: float = DEFAULT_TOLERANCE,
+                             show_rows: int = 10) -> DataFrame:
+    """Process all lines there are and close every window; returns all alerts so far."""
+    run(start_signal_alerts(line_stream, baselines, muted, work, f"{work}/checkpoint", show_rows=show_rows,
+                            lateness=lateness, window=window, min_occurs=min_occurs, tolerance=tolerance))
+    close_windows(line_stream.sparkSession, work, lateness, window, min_occurs, show_rows)
+    return read_batches(line_stream.sparkSession, f"{work}/alerts", ALERT_SCHEMA)
+
+
+def signal_alert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Burst alerts of the sensor lines read as a stream, late lines left out."""
+    lines = table_stream(spark, root, "signal_lines", SIGNAL_LINES_SCHEMA)
+    work = work or scratch_path(spark, "signal_alert_stream")
+    return signal_alerts_to_the_end(lines, load_baselines(spark, root), load_muted(spark, root), work)
 
 
 def signal_rejects_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.schema(SIGNAL_LINES_SCHEMA).parquet(f"{work}/rejects")
+    return read_batches(spark, f"{work}/rejects", SIGNAL_LINES_SCHEMA)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
