@@ -106,6 +106,25 @@ def test_feed_backfill_job_reruns_one_day(spark, tmp_out):
         assert {(x.split("\t")[1], int(x.split("\t")[0])) for x in lines} == want
 
 
+def test_feed_backfill_rerun_leaves_no_stale_output(spark, tmp_out):
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    bad = "no\txml <"  # made up: a line that is rejected
+    item = "<item><title>t</title></item>"
+    schema = "file_date date, line string"
+    feeds.feed_backfill_job_of(spark.createDataFrame([(day, bad), (day, item), (other, bad)], schema), tmp_out)
+
+    def rejects(d):
+        return [r.line for r in spark.read.parquet(os.path.join(tmp_out, f"run_date={d}", "output=rejects")).collect()]
+
+    assert rejects(day) == rejects(other) == [bad]
+    feeds.feed_backfill_job_of(spark.createDataFrame([(day, item)], schema), tmp_out)
+    assert rejects(day) == [] and rejects(other) == [bad]
+    feeds.feed_backfill_job_of(spark.createDataFrame([(day, bad)], schema), tmp_out)
+    assert rejects(day) == [bad]
+    for output in [*feeds.REPORTS, "news"]:
+        assert _lines(os.path.join(tmp_out, f"run_date={day}", f"output={output}")) == []
+
+
 def test_brand_feed_job_writes_sorted_dictionary(spark, tmp_out):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     result = catalog.brand_feed_job(spark, root, target=tmp_out)

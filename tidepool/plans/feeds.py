@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -212,6 +213,16 @@ def daily_feed_files_job(spark: SparkSession, source_root: str, target: str, day
     return daily_feed_job_of(read_daily_text(spark, source_root, day), day, target)
 
 
+def output_files(spark: SparkSession, target: str) -> set[str]:
+    """Paths of the files written under ``target`` so far (only listed, not read)."""
+    try:
+        return set(spark.read.text(target).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
 def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     """The daily job for every day present, each day on its own.
 
@@ -219,9 +230,12 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     day, so one pass over all days gives each day's own results: the four
     reports of every day come from one aggregation. Outputs land in
     ``target/run_date=<day>/output=<name>/`` (report lines count descending
-    across the part files); the write replaces only the days it contains
-    (dynamic partition overwrite), so rerunning one day leaves the others
-    untouched."""
+    across the part files; rejects are Parquet, which keeps their exact text).
+    The write replaces only the days it contains (dynamic partition overwrite),
+    so rerunning one day leaves the others untouched; an output that a day no
+    longer has is emptied."""
+    spark = feed_lines.sparkSession
+    earlier = output_files(spark, target)
     parsed = materialize(parse_feed_lines_of(day_lines_of(feed_lines)).withColumn("run_date", F.col("file_date")))
     items = parsed.where("ok")
     entries = F.array(*[
@@ -241,14 +255,15 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
         .write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").text(target)
     )
     news = items.select("run_date", F.lit("news").alias("output"), news_line(items).alias("value"))
-    rejects = parsed.where(~F.col("ok")).select(
-        "run_date", F.lit("rejects").alias("output"),
-        tsv_line(F.col("file_date").cast("string"), "line").alias("value"),
-    )
-    (
-        news.unionByName(rejects)
-        .write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").text(target)
-    )
+    news.write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").text(target)
+    rejects = parsed.where(~F.col("ok")).select("run_date", F.lit("rejects").alias("output"), "file_date", "line")
+    rejects.write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").parquet(target)
+
+    days = {f"run_date={row.run_date}" for row in parsed.select("run_date").distinct().collect()}
+    for day, output in {tuple(path.split("/")[-3:-1]) for path in earlier & output_files(spark, target)}:
+        if day in days:
+            rows, kind = (rejects.select("file_date", "line"), "parquet") if output == "output=rejects" else (news.select("value"), "text")
+            rows.limit(0).write.mode("overwrite").format(kind).save(f"{target}/{day}/{output}")
     return items.select("run_date", *NEWS_COLUMNS)
 
 
