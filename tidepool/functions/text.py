@@ -50,8 +50,8 @@ def normalize_for_words(c: Column | str, link_pattern: str = LINK_PATTERN) -> Co
 
 
 def split_words(c: Column | str) -> Column:
-    """Array of the whitespace-separated tokens of a text, no empty tokens."""
-    return F.filter(F.split(_col(c), WHITESPACE_PATTERN, -1), lambda w: w != F.lit(""))
+    """Array of the whitespace-separated tokens of a text; whitespace at either end gives an empty token there."""
+    return F.split(_col(c), WHITESPACE_PATTERN, -1)
 
 
 def anchor_text(c: Column | str) -> Column:

@@ -18,7 +18,6 @@ from tidepool.functions.dates import day_text, epoch_ms_to_day
 from tidepool.functions.json import with_json_record
 from tidepool.functions.text import (
     TAB_AND_BREAKS,
-    WHITESPACE_PATTERN,
     anchor_text,
     blank_characters,
     clean_post_text,
@@ -130,30 +129,31 @@ def distinct_posts_of(posts: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def report_values() -> tuple[dict[str, Column], dict[str, Column]]:
+    """What each report counts: one value per post, or an array of them."""
+    single = {
+        "days": day_text(epoch_ms_to_day("createdAt")),
+        "langs": F.col("lang"),
+        "reply_to_user": F.col("inReplyToScreenName"),
+        "sources": anchor_text("source"),
+        "users": F.col("screenName"),
+    }
+    several = {
+        "hashtags": F.transform(F.col("hashtagEntities.text"), F.lower),
+        "words": split_words(normalize_for_words("text")),
+        "users_mentions": F.col("userMentionEntities.screenName"),
+        "media": F.col("mediaEntities.mediaURLHttps"),
+    }
+    return single, several
+
+
 def report_items(distinct_posts: DataFrame, report: str) -> DataFrame:
     """One ``item`` row per use of a value in the named report (NULLs included)."""
-    dp = distinct_posts
-    if report == "days":
-        return dp.select(day_text(epoch_ms_to_day("createdAt")).alias("item"))
-    if report == "hashtags":
-        return dp.select(F.explode(F.col("hashtagEntities.text")).alias("t")).select(F.lower("t").alias("item"))
-    if report == "langs":
-        return dp.select(F.col("lang").alias("item"))
-    if report == "reply_to_user":
-        return dp.select(F.col("inReplyToScreenName").alias("item"))
-    if report == "sources":
-        return dp.select(anchor_text("source").alias("item"))
-    if report == "words":
-        # Split, explode, then drop empty tokens: plain expressions, no per-element lambda.
-        tokens = dp.select(F.explode(F.split(normalize_for_words("text"), WHITESPACE_PATTERN, -1)).alias("item"))
-        return tokens.where(F.col("item") != F.lit(""))
-    if report == "users_mentions":
-        return dp.select(F.explode(F.col("userMentionEntities.screenName")).alias("item"))
-    if report == "media":
-        return dp.select(F.explode(F.col("mediaEntities.mediaURLHttps")).alias("item"))
-    if report == "users":
-        return dp.select(F.col("screenName").alias("item"))
-    raise ValueError(f"unknown post report {report!r}")
+    single, several = report_values()
+    if report in single:
+        return distinct_posts.select(single[report].alias("item"))
+    items = distinct_posts.select(F.explode(several[report]).alias("item"))
+    return items.where(F.col("item") != F.lit("")) if report == "words" else items
 
 
 def _tagged(report: str, values: Column) -> Column:
@@ -164,19 +164,10 @@ def _tagged(report: str, values: Column) -> Column:
 
 def all_report_items(distinct_posts: DataFrame) -> DataFrame:
     """``(report, item)`` rows of all nine reports from one pass over the posts."""
-    dp = distinct_posts
-    entries = F.concat(
-        _tagged("days", F.array(day_text(epoch_ms_to_day("createdAt")))),
-        _tagged("hashtags", F.transform(F.col("hashtagEntities.text"), F.lower)),
-        _tagged("langs", F.array(F.col("lang"))),
-        _tagged("reply_to_user", F.array(F.col("inReplyToScreenName"))),
-        _tagged("sources", F.array(anchor_text("source"))),
-        _tagged("words", split_words(normalize_for_words("text"))),
-        _tagged("users_mentions", F.col("userMentionEntities.screenName")),
-        _tagged("media", F.col("mediaEntities.mediaURLHttps")),
-        _tagged("users", F.array(F.col("screenName"))),
-    )
-    return dp.select(F.inline(entries))
+    single, several = report_values()
+    arrays = {name: F.array(value) for name, value in single.items()} | several
+    items = distinct_posts.select(F.inline(F.concat(*[_tagged(name, values) for name, values in arrays.items()])))
+    return items.where((F.col("report") != F.lit("words")) | (F.col("item") != F.lit("")))
 
 
 def all_reports_of(distinct_posts: DataFrame, min_occurs: int = 2, min_length: int = 3) -> DataFrame:
