@@ -28,22 +28,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_tp_rank", F.row_number().over(w)).where(F.col("_tp_rank") == 1).drop("_tp_rank")
 
 
-def array_pairs(values: Column) -> Column:
-    """Array of ``(a, b)`` structs for every two positions ``i < j`` of ``values``,
-    each ordered so ``a <= b``; an element repeated at two positions pairs with
-    itself. Built inside the row with array functions: no join, no shuffle."""
-    return F.flatten(
-        F.transform(
-            values,
-            lambda a, i: F.transform(
-                F.slice(values, i + 2, F.size(values)),
-                lambda b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")),
-            ),
-        )
-    )
-
-
 def explode_pairs(df: DataFrame, array_col: str, a: str = "a", b: str = "b") -> DataFrame:
-    """One row per pair of positions of ``array_col`` (see ``array_pairs``)."""
-    pairs = df.where(F.size(array_col) > 1).select(F.inline(array_pairs(F.col(array_col))))
-    return pairs.select(F.col("a").alias(a), F.col("b").alias(b))
+    """One row for every two positions of ``array_col``, ordered so ``a <= b``; a value
+    at two positions pairs with itself. The positions are exploded one after the
+    other, so a row's pairs are never in memory together: no join, no shuffle."""
+    values = df.select(F.col(array_col).alias("_values"))
+    firsts = values.where(F.size("_values") > 1).select("_values", F.posexplode("_values").alias("_at", "_one"))
+    later = F.slice("_values", F.col("_at") + 2, F.size("_values"))
+    both = firsts.select("_one", F.explode(later).alias("_other"))
+    return both.select(F.least("_one", "_other").alias(a), F.greatest("_one", "_other").alias(b))
