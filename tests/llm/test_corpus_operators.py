@@ -127,20 +127,45 @@ def test_packing_round_trip(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
-def test_language_model(docs):
-    model = language_model.train(docs)
-    counts = Counter(w for r in docs.collect() for w in [*words_of(r.text), None])
-    n, v = sum(counts.values()), len(counts)
-    for r in language_model.score(docs.select("doc_id", F.col("text").alias("own"), "text"), model).collect():
+@pytest.mark.parametrize("block", [2_000, language_model.BLOCK])
+def test_language_model(docs, monkeypatch, block):
+    """Every n-gram counts, whichever block its texts are in; a text's own n-grams do not speak for it."""
+    monkeypatch.setattr(language_model, "BLOCK", block)
+    monkeypatch.setattr(language_model, "SHARE", 5_000)
+    rows = docs.select("doc_id", F.col("text").alias("own"), "text")
+    grams_of = lambda tokens: Counter(tuple(tokens[i:i + k]) for k in (1, 2, 3) for i in range(len(tokens) - k + 1))
+    learnt = lambda r: r.doc_id is not None and r.doc_id % 4 > 0
+    texts = [[*words_of(r.text), None] for r in docs.collect() if learnt(r)]
+    counts = sum(map(grams_of, texts), Counter())
+    n, v = sum(map(len, texts)), sum(len(g) == 1 for g in counts)
+
+    def chance(history, word, own, size):
+        if not history:
+            return (counts[word,] - own[word,] + 1) / (n - size + v + 1)
+        seen, prior = counts[history] - own[history], language_model.PRIOR
+        return (counts[*history, word] - own[*history, word] + prior * chance(history[1:], word, own, size)) / (seen + prior)
+
+    found = language_model.score(rows, F.col("doc_id") % 4 > 0).collect()
+    assert len(found) == docs.count()
+    for r in found:
         tokens = [*words_of(r.own), None]
-        assert (r.n_tokens, r.n_known) == (len(tokens), len(tokens))
-        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens))
-    states = {0: 0, **{s: 1 for s in range(1, len(model.automaton.fail))}}
-    for state in list(states)[:40]:  # every state's chances add up to one
-        total = sum(10 ** model.automaton._log(model.automaton.logs, state, t) for t in range(language_model.FIRST + int((model.shared.token > 1).sum())))
-        assert total == pytest.approx(1, abs=1e-6)
-    empty = language_model.train(docs.limit(0))
-    assert language_model.score(docs.select("doc_id", "text"), empty).where("score is null or isnan(score)").count() == 0
+        own, size = (grams_of(tokens), len(tokens)) if learnt(r) else (Counter(), 0)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t,] > 0 for t in tokens), n)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t,] + 1) / (n + v + 1)) for t in tokens))
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, i - 2):i]), t, own, size)) for i, t in enumerate(tokens)))
+    words = [g[0] for g in counts if len(g) == 1]
+    for history in [(), *(g for g in counts if len(g) < 3 and g[-1] is not None)][:40]:  # with one unseen word, chances add up to one
+        assert sum(chance(history, w, Counter(), 0) for w in [*words, "never seen"]) == pytest.approx(1)
+    assert language_model.score(rows, F.lit(False)).where("score is null or isnan(score)").count() == 0
+    assert language_model.score(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_word_pairs_count_in_a_large_corpus(spark):
+    """A pair of words seen three times among two million others still makes its texts likelier."""
+    filler = spark.range(2000).selectExpr("id", "concat_ws(' ', transform(sequence(1, 1000), i -> concat('w', pmod(hash(id, i), 50)))) as text")
+    pairs = spark.createDataFrame([(-1, "blue heron"), (-2, "blue heron"), (-3, "blue heron"), (-4, "blue heron"), (-5, "heron blue")], "id long, text string")
+    scores = {r.id: r.score for r in language_model.score(filler.union(pairs), F.col("id") > -4).where("id < 0").collect()}
+    assert scores[-4] > scores[-5] + 2
 
 
 def test_levenshtein_automaton_equals_edit_distance():

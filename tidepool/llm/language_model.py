@@ -1,13 +1,16 @@
-"""Language-model scores from a backoff automaton that the whole corpus trains.
-
-Words are counted exactly over all training documents. Words with a fair share
-of all tokens form the model's vocabulary; the others share one class token,
-inside which a word's chance follows its own exact count. Frequent n-grams
-become states of an automaton whose failure arcs lead to the next shorter
-history and carry its backoff weight, so one pass from left to right scores a
-text. Which n-grams are kept depends on their share of the corpus, which
-bounds the automaton's size on any input; the exact counts of rare words stay
-distributed and are joined in.
+"""Language-model scores from the n-grams of the whole corpus.
+
+Every n-gram of the training documents counts, however rare. A text is read
+from left to right: a state is the last words read, an arc the next word. Where
+a state has no arc for a word, reading falls back to the next shorter state and
+pays its backoff weight; where it has one, the arc's chance rests on the
+n-gram's count and on the shorter state's chance.
+
+No machine holds the whole model. Documents are packed into blocks; each block
+asks for the counts of just the n-grams in its texts. The questions are dealt
+out by fingerprint, which also adds up the counts, and the answers go back to
+the blocks. A document that was learnt from is judged by all others, so its own
+n-grams do not speak for it.
 """
 
 from __future__ import annotations
@@ -18,288 +21,190 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.llm.calibration import holdout_fold
-from tidepool.llm.words import find_words, slices
+from tidepool.llm.words import find_words, mix, slices
 from tidepool.session import materialize
 from tidepool.sources.tables import read_table
 
 ORDER = 3
-#: A word is in the vocabulary if it makes up at least one in 2**17 tokens, so there are at most 2**17;
-#: likewise for n-grams that become arcs, and for words whose exact counts every task gets.
-VOCABULARY, ARCS, SHARED = 1 << 17, 1 << 19, 1 << 21
-DISCOUNT = 0.75
+#: How many sightings of a history the shorter history's chances are worth.
+PRIOR = 4.0
+#: Bytes of text in a block, and n-grams counted by one task; they bound a task's memory.
+BLOCK, SHARE = 4 << 20, 4_000_000
+#: Bytes of text whose words are looked for at once.
+SLICE = 512 << 10
 
-OTHER, END, FIRST = 0, 1, 2
-_BITS = 18
+END = np.uint64(1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_KEY_BITS = 57
 
 
-class Tally:
-    """Counts 64-bit keys in bounded memory: partial counts are handed out whenever many have gathered."""
+def squeeze(values: np.ndarray) -> bytes:
+    """64-bit values, byte plane by byte plane, so that equal high bytes take no room."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
-    LIMIT = 3_000_000
 
-    def __init__(self):
-        self.keys: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-        self.held = 0
+def expand(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 8 * n, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).reshape(n)
 
-    def _merge(self) -> None:
-        keys, back = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.counts = [np.bincount(back, np.concatenate(self.counts)).astype(np.int64)]
-        self.keys, self.held = [keys], len(keys)
 
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, counts = np.unique(keys, return_counts=True)
-        self.keys.append(found)
-        self.counts.append(counts)
-        self.held += len(found)
-        if self.held > self.LIMIT:
-            self._merge()
-            if self.held > self.LIMIT // 2:
-                yield from self.rows()
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        if self.keys:
-            self._merge()
-            for i in range(0, self.held, 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(self.keys[0][i:i + 100_000].view(np.int64)), pa.array(self.counts[0][i:i + 100_000])], names=["key", "n"]
-                )
-        self.keys, self.counts, self.held = [], [], 0
-
-
-def count_keys(docs: DataFrame, keys_of) -> DataFrame:
-    """``(key, n)``: how often ``keys_of`` gives each key over all whole texts of ``docs``."""
+def pack_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` in blocks of whole rows: ``block``, ``rows`` (an Arrow stream), ``tokens`` (at most so many),
+    and ``learnt``, the tokens of the rows that are learnt from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield from tally.add(keys_of(part.column(part.schema.get_field_index("text"))))
-        yield from tally.rows()
-
-    return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def row() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for part in held:
+                    out.write_batch(part)
+            sizes = np.concatenate([find_words(part.column("text")).counts + 1 for part in held])
+            learn = np.concatenate([part.column("_learn").to_numpy(zero_copy_only=False) for part in held])
+            return pa.RecordBatch.from_pydict({
+                "block": pa.array([block]), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                "tokens": pa.array([int(sizes.sum())]), "learnt": pa.array([int(sizes[learn].sum())]),
+            })
 
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                held.append(part)
+                size += part.column("text").nbytes
+                if size >= BLOCK:
+                    yield row()
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield row()
 
-class Counts(NamedTuple):
-    """Exact counts of the more frequent words by fingerprint, and the vocabulary number of each (or ``OTHER``)."""
-
-    words: np.ndarray
-    n: np.ndarray
-    token: np.ndarray
-
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count (0 if not listed) and the vocabulary number of each word."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[at] == hashes
-        return np.where(known, self.n[at], 0), np.where(known, self.token[at], OTHER)
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary numbers of the texts in a row, each text closed by ``END``, and where each ends."""
-        words = find_words(texts)
-        ends = np.cumsum(words.counts)
-        return np.insert(self.look_up(words.hashes)[1], ends, END), ends + np.arange(len(ends))
+    return docs.mapInArrow(run, "block bigint, rows binary, tokens bigint, learnt bigint")
 
 
-class Grams(NamedTuple):
-    """Kept n-grams of one length, packed into numbers in order, with their counts."""
+class Block(NamedTuple):
+    """The n-grams of a block's texts: ``keys`` are the distinct ones in order, ``at[k]`` has the number in
+    ``keys`` of the (k+1)-gram that ends at each token, or -1 where it would begin before the text."""
 
+    rows: pa.RecordBatch
+    learn: np.ndarray
+    sizes: np.ndarray
     keys: np.ndarray
-    n: np.ndarray
-
-    def hold(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys), bool)
-        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
-
-
-def kept_grams(docs: DataFrame, counts: Counts, shorter: Grams | None, length: int, least: int) -> Grams:
-    """The n-grams of ``length`` seen at least ``least`` times. They lie within one text;
-    both of their shorter parts must be kept, as no n-gram is more frequent than its parts."""
-
-    def keys_of(texts: pa.Array) -> np.ndarray:
-        tokens, _ = counts.tokens(texts)
-        if len(tokens) < length:
-            return np.zeros(0, np.int64)
-        whole = np.ones(len(tokens) - length + 1, bool)
-        keys = np.zeros(len(whole), np.int64)
-        for k in range(length):
-            part = tokens[k:len(tokens) - length + 1 + k]
-            keys = (keys << _BITS) | part
-            if k < length - 1:
-                whole &= part != END
-        keys = keys[whole]
-        if shorter is not None:
-            keys = keys[shorter.hold(keys >> _BITS) & shorter.hold(keys & ((1 << _BITS * (length - 1)) - 1))]
-        return keys
-
-    rows = count_keys(docs, keys_of).where(F.col("n") >= least).toPandas().sort_values("key")
-    return Grams(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
-
-
-class Automaton:
-    """States are histories with arcs of their own; state 0 has no history and an arc for every token."""
-
-    def __init__(self, unigrams: np.ndarray, grams: list[Grams]):
-        """``unigrams`` counts each token of the vocabulary; ``grams`` holds longer n-grams by length."""
-        smooth = unigrams.astype(float)
-        smooth[OTHER] += 1  # room for words never seen
-        chance = smooth / smooth.sum()
-        self.arcs = {t: t for t in range(len(chance))}
-        logs = np.log10(np.maximum(chance, 1e-300)).tolist()
-        self.fail, self.backoff = [0], [0.0]
-        names: dict[tuple[int, ...], int] = {(): 0}
-        targets: list[tuple[int, ...]] = [(t,) for t in range(len(chance))]
-        count = {(t,): int(n) for t, n in enumerate(unigrams.tolist())}
-        mask = (1 << _BITS) - 1
-        for length, kept in enumerate(grams, start=2):
-            unpacked = [tuple(int(k) >> _BITS * (length - 1 - i) & mask for i in range(length)) for k in kept.keys]
-            seen = dict(zip(unpacked, kept.n.tolist(), strict=True))
-            followers: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-            for gram, n in seen.items():
-                followers.setdefault(gram[:-1], []).append((gram[-1], n))
-            for history, arcs in followers.items():
-                state = names[history] = len(self.fail)
-                lower = names.get(history[1:], 0)
-                total = count[history]
-                own = sum((n - DISCOUNT) / total for _, n in arcs)
-                below = sum(10 ** self._log(logs, lower, t) for t, _ in arcs)
-                self.fail.append(lower)
-                self.backoff.append(float(np.log10(max(1 - own, 1e-9) / max(1 - below, 1e-9))))
-                for token, n in arcs:
-                    self.arcs[state << _BITS | token] = len(logs)
-                    logs.append(float(np.log10((n - DISCOUNT) / total)))
-                    targets.append((*history, token))
-            count = seen
-        self.logs = logs
-        self.next = []
-        for target in targets:
-            while target not in names:
-                target = target[1:]
-            self.next.append(names[target])
-
-    def _log(self, logs: list[float], state: int, token: int) -> float:
-        total = 0.0
-        while (arc := self.arcs.get(state << _BITS | token)) is None:
-            total += self.backoff[state]
-            state = self.fail[state]
-        return total + logs[arc]
-
-    def score(self, tokens: list[int]) -> float:
-        """The log10 probability of a text's tokens, found in one pass."""
-        arcs, logs, following, fail, backoff = self.arcs.get, self.logs, self.next, self.fail, self.backoff
-        state, total = 0, 0.0
-        for token in tokens:
-            arc = arcs(state << _BITS | token)
-            while arc is None:
-                total += backoff[state]
-                state = fail[state]
-                arc = arcs(state << _BITS | token)
-            total += logs[arc]
-            state = following[arc]
-        return total
-
-
-class Model(NamedTuple):
-    """A trained model: all word counts (``key``, ``n``) as a table, and what every task gets."""
-
-    table: DataFrame
-    shared: Counts
-    automaton: Automaton
-    documents: int
-    tokens: int
-    types: int
-    other_space: int
-    shared_from: int
-
-
-def train(docs: DataFrame, order: int = ORDER) -> Model:
-    """Train on the whole texts of ``docs``; a null text counts as empty. Without documents
-    every word gets the chance that its own count of 0 leaves it."""
-    table = materialize(count_keys(docs, lambda texts: find_words(texts).hashes), "word-counts")
-    documents = docs.count()
-    sums = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("types")).first()
-    total = sums["n"] + documents
-    share = lambda parts: max(2, -(-total // parts))
-    rows = table.where(F.col("n") >= share(SHARED)).toPandas()
-    words, n = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    sort = np.argsort(words)
-    words, n = words[sort], n[sort]
-    token = np.zeros(len(words), np.int64)
-    frequent = n >= share(VOCABULARY)
-    token[frequent] = FIRST + np.arange(frequent.sum())
-    shared = Counts(words, n, token)
-    other = int(sums["n"] - n[frequent].sum())
-    unigrams = np.concatenate(([other, documents], n[frequent]))
-    grams: list[Grams] = []
-    for length in range(2, order + 1):
-        grams.append(kept_grams(docs, shared, grams[-1] if grams else None, length, share(ARCS)))
-    return Model(
-        table, shared, Automaton(unigrams, grams), documents, int(total), int(sums["types"] + (documents > 0)),
-        int(other + sums["types"] - frequent.sum() + 1), share(SHARED),
-    )
+    at: np.ndarray
+
+
+def open_block(data: bytes, order: int) -> Block:
+    rows = pa.ipc.open_stream(data).read_all().combine_chunks().to_batches()[0]
+    hashes, counts = [], []
+    for part in slices(rows, "text", SLICE):
+        words = find_words(part.column("text"))
+        hashes.append(words.hashes)
+        counts.append(words.counts)
+    counts = np.concatenate(counts)
+    tokens = np.insert(np.concatenate(hashes), np.cumsum(counts), END)
+    sizes = counts + 1
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = mix(tokens)
+    found = [(whole >> np.uint64(64 - _KEY_BITS)) | np.uint64(1)]  # single words have odd keys
+    for _ in range(1, order):
+        whole = np.concatenate((whole[:1], mix(whole[:-1] * _STEP + tokens[1:])))
+        found.append((whole >> np.uint64(64 - _KEY_BITS)) & ~np.uint64(1))
+    inside = np.stack([place >= k for k in range(order)])
+    keys, back = np.unique(np.stack(found)[inside].view(np.int64), return_inverse=True)
+    at = np.full(inside.shape, -1)
+    at[inside] = back
+    return Block(rows, rows.column("_learn").to_numpy(zero_copy_only=False), sizes, keys, at)
+
+
+def ask(blocks: DataFrame, shares: int, order: int) -> DataFrame:
+    """For each block and share of the keys: the block's n-grams and how often its learnt rows have them."""
 
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, data in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
+                block = open_block(data.as_py(), order)
+                used = block.at[:, np.repeat(block.learn, block.sizes)]
+                n = np.bincount(used[used >= 0], minlength=len(block.keys))
+                limits = [-(-(s << _KEY_BITS) // shares) for s in range(shares + 1)]
+                cuts = np.searchsorted(block.keys, np.array(limits, np.int64)).tolist()
+                rows = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+                yield pa.RecordBatch.from_pydict({
+                    "share": pa.array([s for s, _, _ in rows], pa.int64()), "block": pa.array([number] * len(rows), pa.int64()),
+                    "keys": pa.array([squeeze(np.diff(block.keys[a:b], prepend=0)) for _, a, b in rows], pa.binary()),
+                    "n": pa.array([squeeze(n[a:b]) for _, a, b in rows], pa.binary()),
+                })
+
+    return blocks.select("block", "rows").mapInArrow(run, "share bigint, block bigint, keys binary, n binary")
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """The counts over all blocks for each block's n-grams, and (in one row) the number of different words learnt."""
+    keys = [np.cumsum(expand(k.as_py())) for k in asked["keys"]]
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.bincount(back, np.concatenate([expand(k.as_py()) for k in asked["n"]]), len(distinct)).astype(np.int64)
+    types = int(((distinct & 1 == 1) & (n > 0)).sum())
+    parts = np.split(n[back], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({
+        "share": asked["share"], "block": asked["block"], "n": pa.array([squeeze(p) for p in parts], pa.binary()),
+        "types": pa.array([types] + [0] * (len(parts) - 1), pa.int64()),
+    })
+
+
+def read_texts(block: Block, n: np.ndarray, tokens: int, types: int) -> list[np.ndarray]:
+    """Tokens, known tokens, base score and score of each text, from the counts ``n`` of the block's n-grams."""
+    owner = np.repeat(np.arange(len(block.sizes)), block.sizes)
+    learnt = block.learn[owner]
+    total = lambda values: np.bincount(owner, values, len(block.sizes))
+    single = n[block.at[0]]
+    base = np.log10((single + 1) / (tokens + types + 1))
+    chance, history = None, None
+    for at in block.at:
+        _, back, own = np.unique(owner * (len(n) + 1) + at, return_inverse=True, return_counts=True)
+        others = np.where(at >= 0, n[at] - np.where(learnt, own[back], 0), 0)
+        if chance is None:
+            chance = (others + 1) / (tokens - np.where(learnt, block.sizes[owner], 0) + types + 1)
+        else:
+            before = np.where(at >= 0, np.concatenate(([0], history[:-1])), 0)
+            # the history's sightings by other texts: without any, the shorter history's chance stays
+            chance = (others + PRIOR * chance) / (before + PRIOR)
+        history = others
+    return [block.sizes, total(single > 0).astype(np.int64), total(base), total(np.log10(chance))]
+
+
+def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """The columns of ``docs`` but ``text``, with ``n_tokens`` (the text's words and its end), ``n_known``,
-    ``base_score`` (each token by its own smoothed count) and ``score`` (the model's log10 probability)."""
+    ``train_tokens``, ``base_score`` (each token by its own smoothed count) and ``score`` (the log10 probability
+    by a model of the rows where ``learn`` holds, without the text itself). A null text counts as empty."""
     names = [c for c in docs.columns if c != "text"]
-    added = StructType.fromDDL(
-        "_row bigint, n_tokens bigint, _known bigint, _sum double, _other_sum double, _others bigint, _walk double, _tail array<bigint>"
-    )
+    blocks = materialize(pack_rows(docs.withColumn("_learn", F.coalesce(learn, F.lit(False)))), "blocks")
+    sums = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "learnt"))).first()
+    asked = ask(blocks, sums["tokens"] * order // SHARE + 8, order)
+    answers = materialize(asked.groupBy("share").applyInArrow(answer, "share bigint, block bigint, n binary, types bigint"), "counts")
+    types = answers.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
+    tokens = sums["learnt"]
+    added = StructType.fromDDL("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     schema = StructType([docs.schema[c] for c in names] + added.fields)
-    sent = docs.sparkSession.sparkContext.broadcast((model.shared, model.automaton))
-    end_count = model.documents
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, automaton = sent.value
-        row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = find_words(part.column(part.schema.get_field_index("text")))
-                n, token = shared.look_up(words.hashes)
-                size, owner = part.num_rows, words.owners()
-                each = lambda mask, weights=None: np.bincount(owner[mask], None if weights is None else weights[mask], size)
-                logs, known, other = np.log10(n + 1.0), n > 0, token == OTHER
-                ends = np.cumsum(words.counts)
-                numbers = token.tolist()
-                walks = [automaton.score(numbers[e - c:e] + [END]) for e, c in zip(ends.tolist(), words.counts.tolist(), strict=True)]
-                places = np.concatenate(([0], np.cumsum(each(~known)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    *(part.column(part.schema.get_field_index(c)) for c in names),
-                    pa.array(np.arange(row, row + size)), pa.array(words.counts + 1),
-                    pa.array(each(known) + int(end_count > 0)), pa.array(each(known, logs) + np.log10(end_count + 1)),
-                    pa.array(each(known & other, logs).astype(float)), pa.array(each(other)), pa.array(walks, pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(places), pa.array(words.hashes[~known].view(np.int64))),
-                ], names=schema.fieldNames())
-                row += size
-
-    scored = materialize(docs.mapInArrow(run, schema), "scored")
-    rare = model.table.where(F.col("n") < model.shared_from)
-    tails = (
-        scored.select("_row", F.explode("_tail").alias("key")).join(rare, "key")
-        .groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("_rare"), F.count(F.lit(1)).alias("_found"))
-    )
-    rare_sum = F.coalesce(F.col("_rare"), F.lit(0.0))
-    return scored.drop("_tail").join(tails, "_row", "left").select(
-        *names, "n_tokens", (F.col("_known") + F.coalesce(F.col("_found"), F.lit(0))).alias("n_known"),
-        (F.col("_sum") + rare_sum - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
-        (F.col("_walk") + F.col("_other_sum") + rare_sum - F.col("_others") * F.log10(F.lit(float(model.other_space)))).alias("score"),
-    )
+    def judge(packed: pa.Table, counts: pa.Table) -> pa.Table:
+        block = open_block(packed["rows"][0].as_py(), order)
+        parts = counts["n"].take(pa.array(np.argsort(counts["share"].to_numpy())))
+        size, known, base, found = read_texts(block, np.concatenate([expand(p.as_py()) for p in parts]), tokens, types)
+        return pa.table(
+            [*(block.rows.column(c) for c in names), pa.array(size), pa.array(known), pa.array(np.full(len(size), tokens)), pa.array(base), pa.array(found)],
+            names=schema.fieldNames(),
+        )
+
+    return blocks.select("block", "rows").groupBy("block").cogroup(answers.select("block", "share", "n").groupBy("block")).applyInArrow(judge, schema)
 
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of each whole document; a seventh of the ids is never learnt from."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    held_out = holdout_fold(F.col("doc_id"), 7, 2)
-    model = train(docs.where(~held_out))
-    scored = score(docs.withColumn("held_out", held_out), model)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    docs = read_table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", holdout_fold(F.col("doc_id"), 7, 2))
+    return score(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
