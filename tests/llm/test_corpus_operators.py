@@ -76,6 +76,19 @@ def test_blocks_of_large_clusters_meet(docs, monkeypatch):
     assert len(whole) == docs.count()
 
 
+def test_rows_with_null_or_repeated_ids_are_kept_by_text(spark):
+    """Made-up rows: only copies go, whatever their ids; of these the smallest id stays."""
+    text = lambda k: " ".join(f"t{k}w{i}" for i in range(30))
+    rows = [(5, text(0)), (None, text(0)), (None, text(1)), (None, text(2)), (None, text(2).upper()), (7, text(3)), (7, text(4)),
+            (3, text(4)), (8, text(5)), (8, text(5)), (9, text(6)), (9, text(7)), (None, None), (None, None), (None, " "), (4, ""), (4, "")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = Counter((r.doc_id, (r.text or "").lower()) for r in kept)
+    assert found == Counter({
+        (5, text(0)): 1, (None, text(1)): 1, (None, text(2)): 1, (7, text(3)): 1, (3, text(4)): 1, (8, text(5)): 1,
+        (9, text(6)): 1, (9, text(7)): 1, (None, ""): 2, (None, " "): 1, (4, ""): 2,
+    })
+
+
 def test_shards_match_the_mixture(docs):
     rows = sharding.interleave_shards(docs, 5).collect()
     sizes = Counter(r.shard for r in rows)

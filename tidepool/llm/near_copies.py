@@ -234,9 +234,12 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest id of each group that ``link_documents`` finds.
-
-    Of rows that share this id, one stays; rows with a null id stay unless a copy has an id."""
-    groups = link_documents(docs, words, percent)
-    gone = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group that ``link_documents`` finds: that with the smallest id, a null id last.
+
+    Ids may be null or repeated, as rows are told apart by id and text. All rows without words stay."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = link_documents(docs.select(key.alias("doc_id"), "text"), words, percent)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
+    blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    rows = docs.withColumns({"_key": key, "_blank": F.when(blank, F.monotonically_increasing_id())})
+    return rows.join(gone, F.col("_key") == F.col("gone"), "left_anti").dropDuplicates(["_key", "_blank"]).drop("_key", "_blank")
