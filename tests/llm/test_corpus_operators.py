@@ -197,6 +197,16 @@ def test_levenshtein_automaton_equals_edit_distance():
             assert matcher.match(word) == (1.0 if exact else toxicity.MISSPELLED if fuzzy else 0.0), word
 
 
+def test_misspelled_forms_of_a_stem_are_found(spark):
+    """An invented insult in several forms, one of them too rare to prove anything by itself."""
+    rows = [("blork", True, 64, 0), ("blorken", False, 30, 0), ("blorkest", False, 30, 0), ("blorkung", False, 4, 0)]
+    rows += [(f"plain{k}", False, 10, 10) for k in range(40)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "key string, stem boolean, toxic long, clean long"), 100, 100)
+    matcher = toxicity.Matcher(terms)
+    assert toxicity.Term("blork", True) in terms and matcher.match("blorkish") == 1.0
+    assert [matcher.match(w) for w in ("bxorken", "lborkest", "bxorkest", "borkung", "plain1")] == [0.5, 0.0, 0.5, 0.5, 0.0]
+
+
 def test_quotations_count_less_than_abuse():
     assert toxicity.context(["you", "blork"], 1) > toxicity.context(["the", "blork"], 1) > toxicity.context(["word", '"blork"'], 1)
 

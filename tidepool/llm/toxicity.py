@@ -216,7 +216,9 @@ def learn_terms(counts: DataFrame, toxic: int, clean: int) -> list[Term]:
     key). A Chernoff bound on the binomial tail, times the number of keys, limits
     the expected number of chance terms to one half, so the list stays short
     whatever the vocabulary. A stem gives way to a longer key that covers nine
-    tenths of its documents; what a stem covers is dropped."""
+    tenths of its documents; longer stems that a stem covers are dropped. The
+    whole words under a stem stay, however few documents hold each, as only
+    whole words are also found when misspelled."""
     if not toxic or not clean:
         return []
     base = toxic / (toxic + clean)
@@ -232,11 +234,14 @@ def learn_terms(counts: DataFrame, toxic: int, clean: int) -> list[Term]:
         longer = ((k, s) for k, s in keys if k.startswith(key) and (len(k) > len(key) or stem and not s))
         if not stem or not any(keys[k] >= 0.9 * seen for k in longer):
             specific.add((key, stem))
-    stems = tuple(k for k, s in specific if s)
-    return sorted(
-        Term(k, s) for k, s in specific
-        if not any(k.startswith(x) and (len(k) > len(x) or not s) for x in stems)
-    )
+    stems = {k for k, s in specific if s}
+    stems = sorted(k for k in stems if not any(k.startswith(x) and k != x for x in stems))
+    covered = F.lit(False)
+    for size in {len(k) for k in stems}:
+        covered |= F.substring("key", 1, size).isin([k for k in stems if len(k) == size])
+    forms = tried.where(~F.col("stem") & (share >= max(0.8, base)) & covered).select("key").collect() if stems else []
+    whole = {k for k, s in specific if not s} | {r["key"] for r in forms}
+    return sorted([Term(k, True) for k in stems] + [Term(k, False) for k in whole])
 
 
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 1) -> Model:
