@@ -59,7 +59,9 @@ def test_words(spark, raw, words):
 
 def test_anchor_and_tags(spark):
     assert one(spark, text.anchor_text, '<a href="http://x.io" rel="nofollow">Web App</a>') == "Web App"
-    assert one(spark, text.anchor_text, "web") == "web"
+    assert one(spark, text.anchor_text, '<a href="u"><b>App</b> Pro</a>') == " Pro"
+    for whole in ("web", '<a href="u"><b>App</b></a>', '<a href="u"></a>'):
+        assert one(spark, text.anchor_text, whole) == whole
     cleaned = one(spark, lambda c: text.blank_characters(text.strip_tags(c), "\t\n'\""), "<p>It's <b>new</b> &amp; ok</p>")
     assert cleaned == "It s new &amp; ok"
 

@@ -32,9 +32,20 @@ def test_brands_from_files_with_their_own_delimiters(spark, tmp_out):
     assert {r.brand for r in got} == {"X; Y", "ACME", None, '"OPEN'}
 
 
+def test_brand_files_and_brand_lines_agree(spark, tmp_out):
+    """A line of blanks is a record whose only field is blank, in files as in the table."""
+    lines = ["Hersteller;Id", "   ", "", "ACME;7"]
+    write(f"{tmp_out}/in/one/a.csv", lines)
+    formats = spark.createDataFrame([("one", ";", "de")], "feed string, sep string, country string")
+    table = spark.createDataFrame([("one", "a", k, x) for k, x in enumerate(lines, 1)], "feed string, file string, line_no long, line string")
+    from_files = catalog.brand_files_job(spark, f"{tmp_out}/in", formats, f"{tmp_out}/out").collect()
+    assert {r.brand for r in from_files} == {"", "ACME"}
+    assert sorted(from_files) == sorted(catalog.brand_feed_job_of(table, formats, f"{tmp_out}/out2").collect())
+
+
 def test_files_of_a_feed_must_share_their_header(spark, tmp_out):
     write(f"{tmp_out}/in/one/a.csv", ["Id;Hersteller", "1;x"])
-    write(f"{tmp_out}/in/one/b.csv", ["Code;Hersteller", "1;x"])
+    write(f"{tmp_out}/in/one/b.csv", ["ID;Hersteller", "1;x"])
     formats = spark.createDataFrame([("one", ";")], "feed string, sep string")
     with pytest.raises(Exception, match="(?i)header"):
         catalog.brand_files_job(spark, f"{tmp_out}/in", formats, f"{tmp_out}/out")

@@ -47,15 +47,34 @@ def test_delimited_reader_and_line_parser_agree(spark, tmp_out):
     assert [r.v[1] if len(r.v) > 1 else None for r in parsed] == ["Acme| Corp", None, "Bolt"]
 
 
-def test_delimited_glob_fails_on_header_mismatch(spark, tmp_out):
+@pytest.mark.parametrize("other", ["Hersteller;Id", "ID;Hersteller", "Id;Hersteller "])
+def test_delimited_glob_fails_on_header_mismatch(spark, tmp_out, other):
+    """Also where headers differ in case or in a blank only."""
     os.makedirs(os.path.join(tmp_out, "g"))
-    for name, header in [("a.csv", "Id;Hersteller"), ("b.csv", "Hersteller;Id")]:
+    for name, header in [("a.csv", "Id;Hersteller"), ("b.csv", other)]:
         with open(os.path.join(tmp_out, "g", name), "w") as fh:
             fh.write(f"{header}\n1;X\n")
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="header"):
         files.read_delimited(spark, os.path.join(tmp_out, "g", "*.csv"), ";").collect()
 
 
+def test_only_header_and_empty_lines_are_skipped(spark, tmp_out):
+    """Files of several splits; a line of blanks and a repeated header are data."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    os.makedirs(os.path.join(tmp_out, "h"))
+    for name in "abc":
+        with open(os.path.join(tmp_out, "h", f"{name}.csv"), "w") as fh:
+            fh.write("Id;Hersteller\n" + "   \n\nId;Hersteller\n" * 2 + "".join(f"{k};{name}\n" for k in range(300)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = files.read_delimited(spark, os.path.join(tmp_out, "h"), ";").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 3 * 304
+    assert sorted({r.Hersteller or "" for r in rows}) == ["", "Hersteller", "a", "b", "c"]
+    assert sum(r.Id == "   " for r in rows) == sum(r.Id == "Id" for r in rows) == 6
+
+
 def test_daily_text_reader(spark, tmp_out):
     day = dt.date(2024, 3, 5)
     path = files.daily_file_path(tmp_out, day)

@@ -11,8 +11,8 @@ LINK_PATTERN = r"(?U)https?://\S*"
 WORD_PUNCTUATION_PATTERN = r"[0-9\"'(),\-./:!?#@\\]"
 # Unicode whitespace (no-break space included) separates words.
 WHITESPACE_PATTERN = r"(?U)\s+"
-# A client given as an HTML link keeps only the link text.
-ANCHOR_PATTERN = r"(?d)<a href=.+>(.+)</a>"
+# A client given as an HTML link keeps only the text between the last tags; a link without such text stays whole.
+ANCHOR_PATTERN = r"(?d)<a href=.+>([^>\n]+)</a>"
 # An HTML or XML tag: the shortest span from '<' to the next '>'.
 TAG_PATTERN = r"<[^>]*>"
 

@@ -493,7 +493,7 @@ POSTS_BY_DAY_SQL = _frequent_sql(
 HASHTAG_COUNTS_SQL = _frequent_sql("SELECT lower(unnest(hashtagEntities).text) AS item FROM dp")
 LANGUAGE_COUNTS_SQL = _frequent_sql("SELECT lang AS item FROM dp", min_length=1)
 REPLY_COUNTS_SQL = _frequent_sql("SELECT inReplyToScreenName AS item FROM dp")
-CLIENT_COUNTS_SQL = _frequent_sql("SELECT regexp_replace(source, '<a href=.+>(.+)</a>', '\\1', 'g') AS item FROM dp")
+CLIENT_COUNTS_SQL = _frequent_sql(r"SELECT regexp_replace(source, '<a href=.+>([^>\n]+)</a>', '\1', 'g') AS item FROM dp")
 WORD_COUNTS_SQL = _frequent_sql(_WORDS_ITEMS_SQL)
 MENTION_COUNTS_SQL = _frequent_sql("SELECT unnest(userMentionEntities).screenName AS item FROM dp")
 MEDIA_COUNTS_SQL = _frequent_sql("SELECT unnest(mediaEntities).mediaURLHttps AS item FROM dp")

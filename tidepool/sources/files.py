@@ -1,48 +1,48 @@
 """File readers for the raw inputs: delimited feeds, JSON lines and daily text files.
 
 All readers are plain Spark readers; none infers a schema when one is given,
-and the delimited reader validates every file's header against the first.
+and the delimited readers fail when files do not share one header line.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """A headered delimited file (or glob) as string columns named by the header.
-
-    Quoted fields may hold the delimiter; an empty unquoted field is NULL.
-    Files whose header differs from the first file's make the read fail
-    instead of aligning columns by position."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("columnPruning", False)  # else only the headers of the selected columns are compared
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+from tidepool.functions.catalog import csv_values
+from tidepool.operators.lookup import small_side
 
 
 def read_headed_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The header line that all files under ``path`` share, and every non-blank line after it
-    as ``line``, unparsed. Reading fails when a file has another header."""
-    lines = (
-        spark.read.option("header", True)
-        .option("sep", "\u0001")  # occurs in no text file, so each line is one field
-        .option("quote", "")
-        .option("enforceSchema", False)
-        .option("columnPruning", False)
-        .csv(path)
+    """The header line that all files under ``path`` share, and every non-empty line after it as ``line``, unparsed.
+
+    Each file's first line is its header. Headers are compared character by
+    character; reading fails when two files differ in any. Files without a line
+    are ignored, but there must be one with a header."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
     )
-    return lines.columns[0], lines.select(F.col(f"`{lines.columns[0].replace('`', '``')}`").alias("line"))
+    # Splits are read in order, so a file's first line has the smallest number in the split that starts it.
+    firsts = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("at").alias("at"), F.min_by("line", "at").alias("header"))
+    headers = [r["header"] for r in firsts.select("header").distinct().limit(2).collect()]
+    if len(headers) != 1:
+        raise ValueError(f"files under {path} {'disagree on the header' if headers else 'have no header'}")
+    return headers[0], lines.join(small_side(firsts.select("at")), "at", "left_anti").where("line <> ''").select("line")
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Headered delimited files (a folder, file or glob) as string columns named by their common header.
+
+    Every line is a record of its own. Quoted fields may hold the delimiter; an
+    empty unquoted field is NULL, and so are fields that a short line lacks."""
+    header, lines = read_headed_lines(spark, path)
+    names = next(csv.reader([header], delimiter=sep))
+    values = lines.select(csv_values("line", F.lit(sep)).alias("values"))
+    return values.select(*[F.get("values", F.lit(k)).alias(name) for k, name in enumerate(names)])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
