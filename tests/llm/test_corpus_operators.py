@@ -251,8 +251,11 @@ def test_neighbours_equal_brute_force(spark):
 
 
 def test_measures_and_binomial_tail(spark, docs):
-    for r in quality_rules.text_measures(docs.select(F.col("text").alias("own"), "text")).collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", r.own or "")
+    for r in quality_rules.text_measures(docs).collect():
+        text = r.document.text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
         often = Counter(windows)
         assert r.n_words == len(words) and r.word_chars == sum(map(len, words))
@@ -285,3 +288,71 @@ def test_tool_chats(spark):
     line = next(r.line for r in found if r.kind == "call" and r.call_id == "x")
     assert line == json.dumps(json.loads(line), sort_keys=True, separators=(",", ":"))
     assert tool_chats.format_chats(messages.limit(0), tools).count() == 0
+
+
+def tail(k, n, p):
+    ways = lambda i: math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)
+    return sum(math.exp(ways(i) + i * math.log(p) + (n - i) * math.log(1 - p)) for i in range(k + 1))
+
+
+def test_cutoffs_equal_plain_version(spark):
+    """Over strata of several sizes, one too small to prove anything."""
+    draw = random.Random(3)
+    rows = [(s, draw.random() ** 3, draw.random() ** 9) for s, n in (("a", 900), ("b", 2500), ("c", 20)) for _ in range(n)]
+    found = quality_rules.safe_cutoffs(spark.createDataFrame(rows, "lang string, x double, y double"), "lang", ["x", "y"], 0.1, 0.05)
+    expected = {}
+    for s in "abc":
+        for at, rule in ((1, "x"), (2, "y")):
+            values = [math.ceil(r[at] * quality_rules.GRID) for r in rows if r[0] == s]
+            proven = [c for c in range(quality_rules.GRID + 1) if tail(sum(v > c for v in values), len(values), 0.05) <= 0.05 / 6]
+            if proven:
+                expected[s, rule] = min(proven) / quality_rules.GRID
+    assert {(r.stratum, r.rule): r.cutoff for r in found.collect()} == expected
+    assert {s for s, _ in expected} == {"a", "b"}
+
+
+def test_cutoffs_keep_their_promise(spark):
+    """Of 60 simulated samples with two strata each, few have one that loses more than allowed."""
+    draw = random.Random(9)
+    rows = [(f"{sample}-{s}", draw.random()) for sample in range(60) for s in range(2) for _ in range(600)]
+    cells = spark.createDataFrame(rows, "lang string, x double")
+    # One call judges all samples; its error is shared out over 120 tests, so two tests of a sample have a sixtieth of it.
+    found = quality_rules.safe_cutoffs(cells, "lang", ["x"], 0.05, 60 * 0.2).collect()
+    broken = {r.stratum.split("-")[0] for r in found if 1 - r.cutoff > 0.05}  # a uniform value lies above c with chance 1 - c
+    assert len(found) == 120 and len(broken) <= 60 * 0.2 + 8
+
+
+def test_verdicts_of_odd_rows(spark):
+    """Repeated lines, few words and much repetition; columns with the names of measures stay apart."""
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words), "too few words", " ".join(words[:3] * 30), None, "\n".join([" ".join(words)] * 2), " ".join(words) + " ###"]
+    docs = spark.createDataFrame([(k, t, None, -1, "own") for k, t in enumerate(texts)], "doc_id long, text string, lang string, n_words int, stratum string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    judged = {r.document.doc_id: r for r in quality_rules.judge_documents(quality_rules.text_measures(docs), labels).collect()}
+    assert [judged[k].base_failed for k in range(6)] == [False, True, True, True, True, False]
+    assert all(r.kept != r.base_failed and (r.document.n_words, r.document.stratum) == (-1, "own") for r in judged.values())
+    assert quality_rules.judge_documents(quality_rules.text_measures(docs.limit(0)), labels.limit(0)).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, docs):
+    """Columns called like those that the operators use come back unchanged."""
+    names = {"toxicity": 0.5, "score": 7.0, "statistics": "s", "key": 1, "blank": 2, "gone": 3, "own": 4, "copy": 5, "row": 6, "number": 7, "component": 8}
+    wide = docs.select("doc_id", "text", "source", *(F.lit(v).alias(k) for k, v in names.items())).where("doc_id < 30 and source is not null")
+    labels = wide.selectExpr("doc_id", "doc_id % 2 as label")
+    for stage in (
+        lambda d: toxicity.keep_civil(d, labels.selectExpr("doc_id", "0 as label")), lambda d: quality.keep_good(d, labels.selectExpr("doc_id", "1 as label")),
+        near_copies.keep_one_of_each, lambda d: mixing.mix_sources(d, number=None),
+    ):
+        out = stage(wide)
+        assert out.columns == wide.columns
+        rows = out.collect()
+        assert rows and all(r[k] == v for r in rows for k, v in names.items())
+
+
+def test_texts_that_share_one_word_are_no_copies():
+    """Two unrelated texts with one long word in common, a near copy of the first, and texts of short words only."""
+    draw = random.Random(2)
+    first = [f"word{draw.random()}" for _ in range(40)]
+    texts = [" ".join(first), " ".join(["common"] + [f"other{draw.random()}" for _ in range(40)]), " ".join(first[:38] + ["common"]), "a bc d", "x yz w", None, ""]
+    minima = toxicity.vocabulary(pa.RecordBatch.from_pydict({"text": pa.array(texts)}))[1]
+    assert toxicity.first_of_copies(np.array(minima.to_pylist())).tolist() == [0, 1, 0, 3, 4, 5, 5]

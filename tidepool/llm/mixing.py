@@ -44,38 +44,39 @@ def poisson_steps(rate: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda acc: acc["steps"])
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, growth: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame | None = None, growth: float = 1.0, seed: int = 0, number: str | None = "copy"
+) -> DataFrame:
     """The documents repeated so that sources hold bytes in proportion to ``weights``
     (``source``, ``weight``; the tempered sizes where none are given), with the
-    copy's number in ``copy``, in a shuffled order.
+    copy's number in the column ``number`` (no such column if None), in a shuffled order.
 
     The whole mixture is expected to hold ``growth`` times the input's bytes. A
     source without a weight, or with one of 0 or less, is left out, as its
     target asks; a null source is matched by a null one. Equal rows get equal
-    draws. A column already called ``copy`` is replaced."""
+    draws. Null texts count like empty ones, an empty table gives an empty one,
+    and a column already called ``number`` is replaced."""
+    kept = docs if number is None else docs.drop(number)
     sizes = source_bytes(docs)
     targets = (tempered_weights(sizes) if weights is None else weights).where("weight > 0")
     targets = targets.groupBy("source").agg(F.sum("weight").alias("weight"))
     s, t = sizes.alias("s"), targets.alias("t")
     both = s.join(t, F.col("s.source").eqNullSafe(F.col("t.source"))).select("s.source", "bytes", "weight")
     total = sizes.agg(F.sum("bytes").alias("all")).crossJoin(both.agg(F.sum("weight").alias("weights")))
-    rates = both.join(F.broadcast(total)).select(
-        F.col("source").alias("_source"),
-        (F.lit(float(growth)) * F.col("all") * F.col("weight") / F.col("weights") / F.col("bytes")).alias("_rate"),
+    steps = both.join(F.broadcast(total)).select(
+        F.col("source").alias("of"),
+        poisson_steps(F.lit(float(growth)) * F.col("all") * F.col("weight") / F.col("weights") / F.col("bytes")).alias("steps"),
     )
-    steps = rates.select("_source", poisson_steps(F.col("_rate")).alias("_steps"))
-    kept = docs.drop("copy")
-    own = F.xxhash64(F.lit(seed), *[c for c in ("doc_id", "source", "text") if c in kept.columns])
-    draw = F.shiftrightunsigned(F.col("_own"), 11) / F.lit(float(1 << 53))
-    drawn = (
-        kept.join(small_side(steps), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_own", own)
-        .withColumn("_times", F.size(F.filter("_steps", lambda p: p <= draw)))
-        .where("_times > 0")
+    draw = F.shiftrightunsigned("own", 11) / F.lit(float(1 << 53))
+    # the documents travel as one column, so that theirs cannot clash with the ones used here
+    packed = kept.select(
+        F.struct(*kept.columns).alias("row"), F.col("source").alias("from"),
+        F.xxhash64(F.lit(seed), *[c for c in ("doc_id", "source", "text") if c in kept.columns]).alias("own"),
     )
-    copies = drawn.select(*kept.columns, "_own", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy"))
-    shuffled = copies.withColumn("_order", F.xxhash64("_own", "copy"))
-    return shuffled.repartition("_order").sortWithinPartitions("_order").select(*kept.columns, "copy")
+    drawn = packed.join(small_side(steps), F.col("from").eqNullSafe(F.col("of"))).withColumn("times", F.size(F.filter("steps", lambda p: p <= draw)))
+    copies = drawn.where("times > 0").select("row", "own", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("number"))
+    shuffled = copies.select("row", "number", F.xxhash64("own", "number").alias("order")).repartition("order").sortWithinPartitions("order")
+    return shuffled.select("row.*", *([] if number is None else [F.col("number").alias(number)]))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

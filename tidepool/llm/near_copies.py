@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import append_columns, find_words, mix, power_sums
+from tidepool.llm.words import append_columns, find_words, free_name, mix, power_sums
 from tidepool.operators.components import connected_components
 from tidepool.session import materialize
 from tidepool.sources.tables import read_table
@@ -241,5 +241,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = link_documents(docs.select(key.alias("doc_id"), "text"), words, percent)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
-    rows = docs.withColumns({"_key": key, "_blank": F.when(blank, F.monotonically_increasing_id())})
-    return rows.join(gone, F.col("_key") == F.col("gone"), "left_anti").dropDuplicates(["_key", "_blank"]).drop("_key", "_blank")
+    own, alone, other = (free_name(c, docs) for c in ("key", "blank", "gone"))
+    rows = docs.withColumns({own: key, alone: F.when(blank, F.monotonically_increasing_id())})
+    kept = rows.join(gone.withColumnRenamed("gone", other), F.col(own) == F.col(other), "left_anti")
+    return kept.dropDuplicates([own, alone]).drop(own, alone)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.calibration import fit_calibration, holdout_fold
-from tidepool.llm.words import append_columns, find_words, mix, raw_bytes
+from tidepool.llm.words import append_columns, find_words, free_name, mix, raw_bytes
+from tidepool.operators.lookup import small_side
 from tidepool.session import materialize
 from tidepool.sources.tables import read_table
 
@@ -187,6 +188,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a classifier fitted on ``labels`` (``doc_id``, ``label``) does not reject."""
-    model = fit(materialize(measure(docs.select("doc_id", "text"), ["doc_id"]), "statistics"), labels)
-    return score(measure(docs, docs.columns), model).where(F.col("score") >= CUTOFF).select(*docs.columns)
+    """The documents that a classifier fitted on ``labels`` (``doc_id``, ``label``) does not reject, with all their columns.
+
+    Only labelled documents are measured for the fit; all are then measured and judged in one pass."""
+    labelled = docs.select("doc_id", "text").join(small_side(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = fit(materialize(measure(labelled, ["doc_id"]), "statistics"), labels)
+    name = free_name("score", docs)
+
+    def compute(part: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(model.score(text_statistics(part.column(part.schema.get_field_index("text")))))]
+
+    return append_columns(docs, f"{name} double", compute).where(F.col(name) >= CUTOFF).drop(name)

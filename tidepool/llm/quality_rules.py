@@ -60,13 +60,14 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("bigint")).otherwise(counted)
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines``,
-    ``n_repeat_words`` and ``n_capitals`` of each whole ``text``; a null text counts as empty.
+def text_measures(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``document``, a struct of the columns in ``keep`` (all by default), and ``n_words``, ``word_chars``, ``n_symbols``,
+    ``n_lines``, ``n_dup_lines``, ``n_repeat_words`` and ``n_capitals`` of each whole ``text``; a null text counts as empty.
 
-    Words are runs without blanks; lines count only if they hold a word."""
+    Words are runs without blanks; lines count only if they hold a word. No documents give no rows."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    cut = docs.withColumn("_text", text).withColumn(
+    kept = F.struct(*(docs.columns if keep is None else keep)).alias("document")
+    cut = docs.select(kept, text.alias("_text")).withColumn(
         "_words", F.filter(F.split("_text", f"[{BLANKS}]+"), lambda w: w != "")
     ).withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: F.trim(x, F.lit(BLANKS)) != ""))
     n = F.size("_words")
@@ -77,7 +78,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "_windows", F.when(n >= 3, F.slice(following, F.lit(1), n - 2)).otherwise(F.array().cast("array<bigint>"))
     )
     return measured.select(
-        *docs.columns,
+        "document",
         n.cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace("_text", "[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
@@ -124,20 +125,20 @@ def safe_cutoffs(good: DataFrame, stratum: str, rules: list[str], loss: float =
 
 
 def judge_documents(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add ``base_failed``, ``kept`` and ``failed_rules`` to documents with ``text_measures``.
+    """Add ``base_failed``, ``kept`` and ``failed_rules`` to the rows of ``text_measures``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for good); a document labelled
-    both ways counts as bad. A document is kept if it has at least 50 words, at
+    both ways counts as bad. The document's column ``stratum`` names its stratum, where
+    null counts as empty. Without good labels only the two fixed rules hold. A document is kept if it has at least 50 words, at
     most half of them in repeated phrases, and no rule's value above its stratum's cutoff."""
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     valued = measured.withColumn("base_failed", base).withColumns({f"_{r}": F.expr(e) for r, e in RULES.items()})
     quality = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality")).where("_quality = 1")
-    good = valued.where(~F.col("base_failed")).join(quality, "doc_id", "left_semi").withColumn(
-        "_stratum", F.coalesce(F.col(stratum), F.lit(""))
-    )
+    own = F.coalesce(F.col("document")[stratum], F.lit(""))
+    good = valued.where(~F.col("base_failed")).join(quality, F.col("document.doc_id") == F.col("doc_id"), "left_semi").withColumn("_stratum", own)
     cutoffs = safe_cutoffs(good.withColumnsRenamed({f"_{r}": f"rule_{r}" for r in RULES}), "_stratum", [f"rule_{r}" for r in RULES])
     by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
-    joined = valued.join(small_side(by_stratum), F.coalesce(F.col(stratum), F.lit("")) == F.col("stratum"), "left")
+    joined = valued.join(small_side(by_stratum), own == F.col("stratum"), "left")
     failed = F.array_compact(F.array(*[F.when(F.col(f"_{r}") > F.col("_cutoffs")[f"rule_{r}"], F.lit(r)) for r in RULES]))
     return joined.withColumn("failed_rules", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)
@@ -147,9 +148,9 @@ def judge_documents(measured: DataFrame, labels: DataFrame, stratum: str = "lang
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the quality rules keep, with what they were measured on."""
     docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
-    measured = materialize(text_measures(docs).drop("text"), "measures")
+    measured = materialize(text_measures(docs, ["doc_id", "lang"]), "measures")
     judged = judge_documents(measured, read_table(spark, root, "labels"))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_rules",
     )

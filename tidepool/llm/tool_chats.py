@@ -16,6 +16,8 @@ from tidepool.llm.ranks import rank_within
 from tidepool.operators.lookup import small_side
 from tidepool.session import materialize, settle
 
+#: Null values are written, so that they differ from missing ones.
+WITH_NULLS = {"ignoreNullFields": "false"}
 #: JSON types of a parameter, and how a value of this type is described.
 TYPES = {
     "string": "^STRING", "integer": r"^(BIGINT|DECIMAL\(\d+,0\))", "number": "^(BIGINT|DECIMAL|DOUBLE)", "boolean": "^BOOLEAN",
@@ -116,7 +118,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``arguments`` as JSON text) and ``tool_call_id`` (set on results). ``tools``: ``name`` and ``parameters``
     (an array of ``name``, ``type``, ``required``); of two tools of one name, one counts. A result stands right
     after its call; one whose call is missing keeps its turn. Nothing is dropped: calls that cannot link, are
-    circular, fail their schema or have no result say so in ``problems``. Extra columns are ignored."""
+    circular, fail their schema or have no result say so in ``problems``. Null values stand as ``null`` in the line.
+    Extra columns are ignored, and no messages give no rows."""
     calls = materialize(list_calls(messages), "calls")
     places = order_calls(calls).withColumnsRenamed({"conv_id": "c", "id": "i"})
     results = messages.where("tool_call_id is not null").select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
@@ -139,7 +142,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     placed = materialize(checked.select(
         "conv_id", F.coalesce("turn_at", "turn").alias("at"), F.coalesce("level", F.lit(0)).alias("level"), "turn", "place", "id", "call_id",
         problems.alias("problems"),
-        F.to_json(F.struct(F.expr("coalesce(try_parse_json(arguments), to_variant_object(array(arguments)))").alias("arguments"), F.col("call_id").alias("id"), F.lit("call").alias("kind"), "name")).alias("line"),
+        F.to_json(F.struct(F.expr("coalesce(try_parse_json(arguments), to_variant_object(array(arguments)))").alias("arguments"), F.col("call_id").alias("id"), F.lit("call").alias("kind"), "name"), WITH_NULLS).alias("line"),
     ), "placed-calls")
     own = placed.where("id is not null").select(
         F.col("conv_id").alias("c"), F.col("id").alias("i"), F.struct("at", "level", F.col("turn").alias("asked"), "place").alias("slot")
@@ -151,7 +154,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     lines = (
         messages.where("tool_call_id is null").select(
             "conv_id", F.lit("message").alias("kind"), F.lit(None).cast("string").alias("call_id"), F.array().cast("array<string>").alias("problems"),
-            F.to_json(F.struct(F.col("text").alias("content"), F.lit("message").alias("kind"), "role")).alias("line"),
+            F.to_json(F.struct(F.col("text").alias("content"), F.lit("message").alias("kind"), "role"), WITH_NULLS).alias("line"),
             slot(F.col("turn"), F.lit(-1), F.col("turn"), F.lit(-1), 0).alias("slot"), "turn",
         )
         .unionByName(placed.select(
@@ -159,7 +162,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         ))
         .unionByName(linked.select(
             "conv_id", F.lit("result").alias("kind"), "call_id", note(F.col("i").isNull(), "no call").alias("problems"),
-            F.to_json(F.struct(F.col("text").alias("content"), F.col("call_id").alias("id"), F.lit("result").alias("kind"))).alias("line"),
+            F.to_json(F.struct(F.col("text").alias("content"), F.col("call_id").alias("id"), F.lit("result").alias("kind")), WITH_NULLS).alias("line"),
             slot(F.coalesce("slot.at", "turn"), F.coalesce("slot.level", F.lit(0)), F.coalesce("slot.asked", "turn"), F.coalesce("slot.place", F.lit(0)), 2).alias("slot"), "turn",
         ))
     )

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.calibration import fit_calibration, holdout_fold
-from tidepool.llm.words import append_columns, find_words
+from tidepool.llm.fingerprints import unite
+from tidepool.llm.words import append_columns, find_words, free_name, mix
 from tidepool.session import materialize
 from tidepool.sources.tables import read_table
 
@@ -30,6 +31,8 @@ MAX_LABELLED = 20_000
 FUZZY_LENGTH = 5
 #: Documents scored at or above this are rejected.
 CUTOFF = 0.3
+#: Hashes in a text's signature.
+MINIMA = 16
 #: Words looked at before and after a find.
 WINDOW = 4
 
@@ -186,8 +189,8 @@ def context(words: list[str], at: int) -> float:
 
 
 def vocabulary(part: pa.RecordBatch) -> list[pa.Array]:
-    """The distinct bare words of each text, and a print that near copies mostly share:
-    the smallest fingerprint of its longer words."""
+    """The distinct bare words of each text, and its signature: the smallest value of each of
+    ``MINIMA`` hashes over its longer words, or over all words if none is longer."""
     words = find_words(part.column(part.schema.get_field_index("text")))
     _, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
     codes, names = pd.factorize(np.array([bare(words.text(i)) for i in first], dtype=object))
@@ -195,9 +198,29 @@ def vocabulary(part: pa.RecordBatch) -> list[pa.Array]:
     pairs = np.unique(words.owners() * size + (codes[back] if len(first) else codes))
     ends = np.searchsorted(pairs, np.arange(len(words.counts) + 1) * size).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(names, pa.string()).take(pa.array(pairs % size)))
-    prints = np.full(len(words.counts), np.iinfo(np.uint64).max)
-    np.minimum.at(prints, words.owners(), np.where(words.ends - words.starts > 5, words.hashes, prints[:1]))
-    return [lists, pa.array(prints.view(np.int64))]
+    least = np.full((len(words.counts), MINIMA), np.iinfo(np.int64).max)
+    filled = np.flatnonzero(words.counts)
+    if len(filled):
+        starts = (np.cumsum(words.counts) - words.counts)[filled]
+        long = words.ends - words.starts > 5
+        without = np.repeat(~np.logical_or.reduceat(long, starts), words.counts[filled])
+        for k in range(MINIMA):
+            drawn = (mix(words.hashes + np.uint64(k)) >> np.uint64(1)).astype(np.int64)
+            least[filled, k] = np.minimum.reduceat(np.where(long | without, drawn, np.iinfo(np.int64).max), starts)
+    minima = pa.ListArray.from_arrays(pa.array(np.arange(len(least) + 1, dtype=np.int32) * MINIMA), pa.array(least.ravel()))
+    return [lists, minima]
+
+
+def first_of_copies(minima: np.ndarray) -> np.ndarray:
+    """For each signature the position of the first one of its group. Two belong together if at least half of
+    their minima are equal, which is likely when they share two thirds of their words or more."""
+    first = np.arange(len(minima))
+    for k in range(MINIMA):
+        order = np.argsort(minima[:, k], kind="stable")
+        a, b = order[:-1], order[1:]
+        near = (minima[a] == minima[b]).sum(axis=1) * 2 >= MINIMA
+        unite(first, a[near], b[near])
+    return first
 
 
 class Model(NamedTuple):
@@ -254,17 +277,21 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 1) -> Model:
     pick = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20))
     chosen = known.where(pick < share * (1 << 20))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-    marked = append_columns(texts, "words array<string>, print bigint", vocabulary)
-    # near copies repeat each other's words, which proves nothing: one document stays for each print
-    texts = materialize(
-        marked.groupBy("label", "print").agg(F.min_by(F.struct("text", "words"), "doc_id").alias("row")).select("label", "row.*"),
-        "labelled",
-    )
-    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    texts = materialize(append_columns(texts, "words array<string>, minima array<bigint>", vocabulary), "labelled")
+    # Near copies repeat each other's words, which proves nothing, so one of each group counts for the lexicon.
+    signatures = texts.select("doc_id", "label", F.xxhash64("text").alias("text"), "minima").toPandas()  # of the bounded sample
+    signatures = signatures.sort_values(["doc_id", "text"], ignore_index=True)
+    lone = []
+    for _, own in signatures.groupby("label"):
+        first = first_of_copies(np.stack(own["minima"].to_numpy()))
+        lone += own[first == np.arange(len(own))][["doc_id", "text"]].drop_duplicates().to_numpy().tolist()
+    lone = F.broadcast(docs.sparkSession.createDataFrame(lone, "lone_id long, lone_text long"))
+    counted = texts.join(lone, (F.col("doc_id") == F.col("lone_id")) & (F.xxhash64("text") == F.col("lone_text")), "left_semi")
+    sizes = {r["label"]: r["count"] for r in counted.groupBy("label").count().collect()}
     stems = F.flatten(F.transform(
         F.filter("words", lambda w: F.length(w) > 4), lambda w: F.array(F.substring(w, 1, 4), F.substring(w, 1, 5))
     ))
-    keyed = texts.select(
+    keyed = counted.select(
         "label", F.explode(F.concat(F.transform("words", lambda w: F.concat(w, F.lit("$"))), F.array_distinct(stems))).alias("key")
     )
     hits = F.count(F.when(F.col("label") == 1, 1))
@@ -290,15 +317,15 @@ def evidence(docs: DataFrame, finder: Evidence, keep: list[str]) -> DataFrame:
     return append_columns(docs, "evidence double", lambda part: [pa.array(finder.of(part.column(part.schema.get_field_index("text"))))], keep)
 
 
-def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """The columns in ``keep`` and ``toxicity``, the probability that a document is toxic."""
+def score(docs: DataFrame, model: Model, keep: list[str], name: str = "toxicity") -> DataFrame:
+    """The columns in ``keep`` and ``name``, the probability that a document is toxic. Null texts count as empty."""
     finder = Evidence(model.terms, model.ordinary)
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         found = finder.of(part.column(part.schema.get_field_index("text")))
         return [pa.array(np.interp(found, model.at, model.probability).clip(0, 1))]
 
-    return append_columns(docs, "toxicity double", compute, keep)
+    return append_columns(docs, f"{name} double", compute, keep)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -313,5 +340,6 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a model fitted on ``labels`` (``doc_id``, ``label``) does not reject."""
-    return score(docs, fit(docs, labels), docs.columns).where(F.col("toxicity") < CUTOFF).select(*docs.columns)
+    """The documents that a model fitted on ``labels`` (``doc_id``, ``label``) does not reject, with all their columns."""
+    name = free_name("toxicity", docs)
+    return score(docs, fit(docs, labels), docs.columns, name).where(F.col(name) < CUTOFF).drop(name)

@@ -121,6 +121,14 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         begin = end
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def append_columns(
     df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list[pa.Array]],
     keep: list[str] | None = None, text: str = "text",
