@@ -27,7 +27,7 @@ class WordEncoder:
     once and remembered (up to a bound). ``path`` defaults to the word-end BPE
     file in the folder that TOKENIZER_DIR names, on the machine that encodes."""
 
-    REMEMBERED = 300_000
+    REMEMBERED = 100_000
 
     def __init__(self, path: str | None = None):
         self.path = path
