@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.calibration import fit_calibration, holdout_fold
 from tidepool.llm.words import append_columns, find_words, free_name, mix, raw_bytes
-from tidepool.operators.lookup import small_side
 from tidepool.session import materialize
 from tidepool.sources.tables import read_table
 
@@ -123,17 +122,21 @@ def _sums(rows: DataFrame, expand) -> tuple[np.ndarray, np.ndarray]:
     return sum(np.frombuffer(p["gram"]) for p in parts).reshape(len(target), -1), target
 
 
+def sample_labels(labels: DataFrame, seed: int = 7) -> DataFrame:
+    """``(doc_id, label)`` of about ``MAX_LABELLED`` documents at most, whatever the size of ``labels``."""
+    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    share = min(1.0, MAX_LABELLED / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def fit(measured: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     """Fit the classifier on ``measured`` documents that ``labels`` (``doc_id``, ``label`` of 0 or 1) covers.
 
     Contradicting labels of one document count by their mean, null labels not at
     all. A quarter of the labelled documents calibrates the scores. Without any
     labels every score is 0.5."""
-    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    share = min(1.0, MAX_LABELLED / max(known.count(), 1))
-    pick = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20))
     rows = materialize(
-        measured.join(known.where(pick < share * (1 << 20)), "doc_id").select(
+        measured.join(sample_labels(labels, seed), "doc_id").select(
             "statistics", "label", (F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(4)) == 0).alias("calibrates")
         ), "labelled",
     )
@@ -190,8 +193,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a classifier fitted on ``labels`` (``doc_id``, ``label``) does not reject, with all their columns.
 
-    Only labelled documents are measured for the fit; all are then measured and judged in one pass."""
-    labelled = docs.select("doc_id", "text").join(small_side(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    Only the sampled documents are measured for the fit; all are then measured and judged in one pass."""
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels)), "doc_id", "left_semi")
     model = fit(materialize(measure(labelled, ["doc_id"]), "statistics"), labels)
     name = free_name("score", docs)
 

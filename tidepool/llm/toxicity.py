@@ -139,7 +139,7 @@ def bare(word: str) -> str:
 class Evidence:
     """Sums up what a matcher finds in texts. Words once looked up are remembered, up to a bound."""
 
-    REMEMBERED = 400_000
+    REMEMBERED = 200_000
 
     def __init__(self, terms: list[Term], ordinary: frozenset[str]):
         self.terms, self.ordinary = terms, ordinary
