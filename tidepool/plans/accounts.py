@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import blank_characters
+from tidepool.operators.asof import as_of
 from tidepool.operators.influence import influence_scores
 from tidepool.plans.posts import PROFILE_STRINGS, latest_profiles, load_posts, profile_rows_of
 from tidepool.session import materialize
@@ -67,3 +68,45 @@ def profile_history_of(posts: DataFrame, slices: int = 1000) -> DataFrame:
 def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
     """How each user's profile changed over time."""
     return profile_history_of(load_posts(spark, root))
+
+
+HOUR, DAY = 3_600_000, 86_400_000
+
+
+def mention_gains_of(posts: DataFrame) -> DataFrame:
+    """Every mention of another account with that account's followers at the time and at least a day later.
+
+    Followers are known from the account's own posts; what is not known is NULL.
+    Repeated captures and names repeated in a post count once."""
+    author = F.col("user.id")
+    mentions = posts.select(
+        F.col("id").alias("post_id"), "createdAt", author.alias("author_id"), F.explode("userMentionEntities.id").alias("mentioned_id")
+    ).where("createdAt is not null and author_id <> mentioned_id").distinct()
+    counts = materialize(posts.select(author.alias("key"), F.col("createdAt").alias("at"), F.col("user.followersCount").alias("value")).distinct(), "followers")
+    mentioned, at = F.col("mentioned_id"), F.col("createdAt")
+    found = as_of(as_of(mentions, mentioned, at, counts, "before", HOUR), mentioned, at + DAY, counts, "after", HOUR, later=True)
+    return found.select(
+        "post_id", "author_id", "mentioned_id", F.timestamp_millis("createdAt").alias("mentioned_at"),
+        F.col("before.value").alias("followers_before"), F.col("after.value").alias("followers_after"),
+        F.timestamp_millis("after.at").alias("after_at"), (F.col("after.value") - F.col("before.value")).alias("gain"),
+    )
+
+
+def mention_gains(spark: SparkSession, root: str) -> DataFrame:
+    """What each mention did for the mentioned account's followers within a day."""
+    return mention_gains_of(load_posts(spark, root))
+
+
+MENTION_GAINS_SQL = """
+WITH m AS (
+  SELECT DISTINCT id AS post_id, createdAt AS at, "user".id AS author_id, unnest(userMentionEntities).id AS mentioned_id FROM posts
+), c AS (
+  SELECT "user".id AS account, createdAt AS at, max("user".followersCount) AS n FROM posts
+  WHERE "user".id IS NOT NULL AND createdAt IS NOT NULL AND "user".followersCount IS NOT NULL GROUP BY 1, 2
+), b AS (
+  SELECT m.*, c.n AS before FROM m ASOF LEFT JOIN c ON m.mentioned_id = c.account AND m.at >= c.at
+  WHERE m.at IS NOT NULL AND author_id <> mentioned_id
+)
+SELECT post_id, author_id, mentioned_id, epoch_ms(b.at) AS mentioned_at, before AS followers_before, c.n AS followers_after,
+       epoch_ms(c.at) AS after_at, c.n - before AS gain
+FROM b ASOF LEFT JOIN c ON b.mentioned_id = c.account AND b.at + 86400000 <= c.at"""
