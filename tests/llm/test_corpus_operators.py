@@ -142,7 +142,7 @@ def test_packing_round_trip(docs):
 
 @pytest.mark.parametrize("block", [2_000, language_model.BLOCK])
 def test_language_model(docs, monkeypatch, block):
-    """Every n-gram counts, whichever block its texts are in; a text's own n-grams do not speak for it."""
+    """Every n-gram counts, whichever block its texts are in, and equal texts get equal scores."""
     monkeypatch.setattr(language_model, "BLOCK", block)
     monkeypatch.setattr(language_model, "SHARE", 5_000)
     rows = docs.select("doc_id", F.col("text").alias("own"), "text")
@@ -152,23 +152,24 @@ def test_language_model(docs, monkeypatch, block):
     counts = sum(map(grams_of, texts), Counter())
     n, v = sum(map(len, texts)), sum(len(g) == 1 for g in counts)
 
-    def chance(history, word, own, size):
+    def chance(history, word):
         if not history:
-            return (counts[word,] - own[word,] + 1) / (n - size + v + 1)
-        seen, prior = counts[history] - own[history], language_model.PRIOR
-        return (counts[*history, word] - own[*history, word] + prior * chance(history[1:], word, own, size)) / (seen + prior)
+            return (counts[word,] + 1) / (n + v + 1)
+        prior = language_model.PRIOR
+        return (counts[*history, word] + prior * chance(history[1:], word)) / (counts[history] + prior)
 
     found = language_model.score(rows, F.col("doc_id") % 4 > 0).collect()
     assert len(found) == docs.count()
     for r in found:
         tokens = [*words_of(r.own), None]
-        own, size = (grams_of(tokens), len(tokens)) if learnt(r) else (Counter(), 0)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t,] > 0 for t in tokens), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t,] + 1) / (n + v + 1)) for t in tokens))
-        assert r.score == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, i - 2):i]), t, own, size)) for i, t in enumerate(tokens)))
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(tokens[max(0, i - 2):i]), t)) for i, t in enumerate(tokens)))
+    scores = {}
+    assert all(scores.setdefault(r.own or "", r.score) == pytest.approx(r.score) for r in found)
     words = [g[0] for g in counts if len(g) == 1]
     for history in [(), *(g for g in counts if len(g) < 3 and g[-1] is not None)][:40]:  # with one unseen word, chances add up to one
-        assert sum(chance(history, w, Counter(), 0) for w in [*words, "never seen"]) == pytest.approx(1)
+        assert sum(chance(history, w) for w in [*words, "never seen"]) == pytest.approx(1)
     assert language_model.score(rows, F.lit(False)).where("score is null or isnan(score)").count() == 0
     assert language_model.score(rows.limit(0), F.lit(True)).count() == 0
 

@@ -1,16 +1,18 @@
 """Language-model scores from the n-grams of the whole corpus.
 
-Every n-gram of the training documents counts, however rare. A text is read
-from left to right: a state is the last words read, an arc the next word. Where
-a state has no arc for a word, reading falls back to the next shorter state and
-pays its backoff weight; where it has one, the arc's chance rests on the
-n-gram's count and on the shorter state's chance.
+Every n-gram of the training documents counts, however rare. They form a
+weighted automaton: a state is the last words read, and an arc leads on by a
+next word that was seen there. Each text is read once from left to right,
+carrying the state. Where a state has no arc for a word, its failure arc leads
+to the next shorter state at the price of its backoff weight. An arc's chance
+rests on the n-gram's count and on the shorter state's chance, so that with the
+backoff weights the chances after each state add up to one.
 
 No machine holds the whole model. Documents are packed into blocks; each block
 asks for the counts of just the n-grams in its texts. The questions are dealt
 out by fingerprint, which also adds up the counts, and the answers go back to
-the blocks. A document that was learnt from is judged by all others, so its own
-n-grams do not speak for it.
+the blocks, which is all of the automaton that its texts can reach. All texts are
+read by the same model, so equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -155,31 +157,69 @@ def answer(asked: pa.Table) -> pa.Table:
     })
 
 
+class Automaton(NamedTuple):
+    """The part of the model that a block's texts can reach, by the numbers of the block's n-grams.
+
+    ``arcs`` has the log10 chance of each n-gram's last word after its others, or
+    ``MISSING`` if the n-gram was never seen; ``failures`` has the log10 backoff weight of
+    each n-gram as a state, which its failure arc to the state without its first word costs."""
+
+    arcs: np.ndarray
+    failures: np.ndarray
+
+
+MISSING = 1.0  # no logarithm of a chance is positive
+
+
+def build_automaton(block: Block, n: np.ndarray, tokens: int, types: int) -> Automaton:
+    """From the counts ``n`` of the block's n-grams among ``tokens`` learnt tokens of ``types`` different words."""
+    chance = np.zeros(len(n))
+    for k, at in enumerate(block.at):
+        grams, first = np.unique(at, return_index=True)
+        grams, first = grams[grams >= 0], first[grams >= 0]
+        if k:
+            state, shorter = n[block.at[k - 1][first - 1]], chance[block.at[k - 1][first]]
+            chance[grams] = (n[grams] + PRIOR * shorter) / (state + PRIOR)
+        else:
+            chance[grams] = (n[grams] + 1) / (tokens + types + 1)
+    words = np.zeros(len(n), bool)
+    words[block.at[0]] = True  # the empty state has an arc for every word
+    with np.errstate(divide="ignore"):
+        return Automaton(np.where(words | (n > 0), np.log10(chance), MISSING), np.log10(PRIOR / (n + PRIOR)))
+
+
+def read_text(arcs: list[list[float]], failures: list[list[float]]) -> float:
+    """The log10 chance of a text. For each token, ``arcs[k]`` is the arc by it from the state of the ``k`` words
+    before, and ``failures[k]`` the failure arc of the state of the last ``k + 1`` words."""
+    total, length, state = 0.0, 0, []
+    for arc, after in zip(arcs, failures, strict=True):
+        while arc[length] == MISSING:
+            length -= 1
+            total += state[length]
+        total += arc[length]
+        length, state = min(length + 1, len(after)), after
+    return total
+
+
 def read_texts(block: Block, n: np.ndarray, tokens: int, types: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and score of each text, from the counts ``n`` of the block's n-grams."""
     owner = np.repeat(np.arange(len(block.sizes)), block.sizes)
-    learnt = block.learn[owner]
     total = lambda values: np.bincount(owner, values, len(block.sizes))
     single = n[block.at[0]]
     base = np.log10((single + 1) / (tokens + types + 1))
-    chance, history = None, None
-    for at in block.at:
-        _, back, own = np.unique(owner * (len(n) + 1) + at, return_inverse=True, return_counts=True)
-        others = np.where(at >= 0, n[at] - np.where(learnt, own[back], 0), 0)
-        if chance is None:
-            chance = (others + 1) / (tokens - np.where(learnt, block.sizes[owner], 0) + types + 1)
-        else:
-            before = np.where(at >= 0, np.concatenate(([0], history[:-1])), 0)
-            # the history's sightings by other texts: without any, the shorter history's chance stays
-            chance = (others + PRIOR * chance) / (before + PRIOR)
-        history = others
-    return [block.sizes, total(single > 0).astype(np.int64), total(base), total(np.log10(chance))]
+    model = build_automaton(block, n, tokens, types)
+    ends = np.cumsum(block.sizes)
+    scores = []
+    for begin, end in zip((ends - block.sizes).tolist(), ends.tolist(), strict=True):
+        at = block.at[:, begin:end].T
+        scores.append(read_text(np.where(at >= 0, model.arcs[at], MISSING).tolist(), model.failures[at[:, :-1]].tolist()))
+    return [block.sizes, total(single > 0).astype(np.int64), total(base), np.array(scores)]
 
 
 def score(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """The columns of ``docs`` but ``text``, with ``n_tokens`` (the text's words and its end), ``n_known``,
     ``train_tokens``, ``base_score`` (each token by its own smoothed count) and ``score`` (the log10 probability
-    by a model of the rows where ``learn`` holds, without the text itself). A null text counts as empty."""
+    by a model of the rows where ``learn`` holds). A null text counts as empty, and no documents give no rows."""
     names = [c for c in docs.columns if c != "text"]
     blocks = materialize(pack_rows(docs.withColumn("_learn", F.coalesce(learn, F.lit(False)))), "blocks")
     sums = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "learnt"))).first()
