@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tidepool import cli
 from tidepool.plans import catalog, posts
 
 
@@ -58,3 +59,14 @@ def test_offers_from_one_folder_per_shop(spark, tmp_out):
     got = catalog.offer_files_job(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect()
     assert sorted((r.shop, r.id) for r in got) == [(catalog.ATTRIBUTE_SHOP, "1")] + [(catalog.SIZE_TEXT_SHOP, "1")] * 2
     assert spark.read.parquet(f"{tmp_out}/out/rejects").count() == 1
+
+
+def test_command_line_starts_from_raw_files(spark, tmp_out):
+    write(f"{tmp_out}/in/one/a.csv", ["Id;Hersteller", "1;acme", "2;Bolt"])
+    write(f"{tmp_out}/in/two/b.csv.gz", ["Hersteller|Id", "ACME|7"], pack=True)
+    cli.main(["brand-files", "--source", f"{tmp_out}/in", "--sep", "one=;", "--sep", "two=|", "--target", f"{tmp_out}/brands"])
+    assert [r.value for r in spark.read.text(f"{tmp_out}/brands/brand").collect()] == ["ACME", "BOLT"]
+    item = "<item><title>a</title><rss_source>s</rss_source></item>"
+    write(f"{tmp_out}/feeds/2024/03/05.gz", [item, item, "no item"], pack=True)
+    cli.main(["daily-feed-files", "--source", f"{tmp_out}/feeds", "--day", "2024-03-05", "--target", f"{tmp_out}/news"])
+    assert os.path.isdir(f"{tmp_out}/news")
