@@ -1,7 +1,9 @@
 """Streams replayed from files equal the batch queries over the same rows."""
 
+import bisect
 import os
 import tempfile
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from tidepool.plans import feeds, posts, sensors
 from tidepool.streaming import feeds as feed_stream
 from tidepool.streaming import posts as post_stream
+from tidepool.streaming import recoveries
 from tidepool.streaming import sensors as sensor_stream
 from tidepool.streaming.common import file_stream
 from tests.compare import spark_rows
@@ -123,6 +126,65 @@ def test_late_lines_raise_no_alert_in_any_batch(spark, data_dir, work, files):
     assert [r.machine for r in got] == [900003]
 
 
+def _plain_recoveries(spark, df: pd.DataFrame, root: str) -> Counter:
+    """Each alert's first normal reading, searched in a sorted list per machine and signal."""
+    bands = {r.signal: (r.baseline - 0.95 * abs(r.baseline), r.baseline + 0.95 * abs(r.baseline))
+             for r in sensors.load_baselines(spark, root).collect()}
+    normal = defaultdict(list)
+    for line in sensors.signal_fields_of(spark.createDataFrame(_late_free_lines(df))).collect():
+        for signal, text in enumerate(line.vals, 1):
+            if signal in bands and text and bands[signal][0] <= float(text) <= bands[signal][1]:
+                normal[line.machine, signal].append(pd.Timestamp(line.date_time))
+    for times in normal.values():
+        times.sort()
+    found = []
+    for alert in _batch_alerts(spark, df, root).collect():
+        first, last = (pd.Timestamp(alert.readings[i].date_time) for i in (0, -1))
+        times = normal[alert.machine, alert.signal]
+        at = bisect.bisect_right(times, last)
+        back = times[at] if at < len(times) else None
+        down = None if back is None else round((back - first).total_seconds() * 1000)
+        found.append((alert.machine, alert.signal, alert.window_start.isoformat(), first.isoformat(), last.isoformat(),
+                      back and back.isoformat(), down))
+    return Counter(found)
+
+
+def _iso_rows(df) -> Counter:
+    return Counter(tuple(v.isoformat() if hasattr(v, "isoformat") else v for v in row) for row in df.collect())
+
+
+def _recoveries_of_folder(spark, folder: str, work: str, root: str):
+    stream = file_stream(spark, folder, sensor_stream.SIGNAL_LINES_SCHEMA, 1)
+    return recoveries.signal_recoveries_to_the_end(stream, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), work)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_recoveries_in_one_batch_and_in_many_with_a_restart(spark, data_dir, work, sf):
+    root = os.path.join(data_dir, sf)
+    df = pd.read_parquet(os.path.join(root, "signal_lines.parquet")).sort_values("received_at", kind="stable")
+    want = _plain_recoveries(spark, df, root)
+    assert want
+    assert _iso_rows(recoveries.signal_recovery_stream(spark, root, os.path.join(work, "whole"))) == want
+    slots = [part for _, part in df.groupby(df.received_at.dt.floor("3h"), sort=True, dropna=False)]
+    src, half = os.path.join(work, "src"), len(slots) // 2
+    _stage(src, slots[:half])
+    _recoveries_of_folder(spark, src, os.path.join(work, "parts"), root)
+    _stage(src, slots[half:], half)
+    assert _iso_rows(_recoveries_of_folder(spark, src, os.path.join(work, "parts"), root)) == want
+
+
+def test_recovery_of_a_fault_that_spans_windows(spark, data_dir, work):
+    # Made-up lines: signal 1 is empty for 25 seconds, normal once, then empty to the end.
+    root = os.path.join(data_dir, "sf0.01")
+    base = sensors.load_baselines(spark, root).where("signal = 1").first().baseline
+    at = pd.Timestamp("2024-03-01 12:00:00", tz="UTC")
+    values = [""] * 25 + [str(base)] + [""] * 14
+    rows = [(at + pd.Timedelta(seconds=i), f"900001,2024-03-01 12:00:{i:02d}.000,{v}" + ",NaN" * 18) for i, v in enumerate(values)]
+    _stage(os.path.join(work, "src"), [pd.DataFrame(rows, columns=["received_at", "line"])])
+    got = _recoveries_of_folder(spark, os.path.join(work, "src"), work, root).orderBy("window_start").collect()
+    assert [r.down_ms for r in got] == [25000, 15000, None, None]
+
+
 def test_feed_stream_with_retention_on_ordered_days(spark, data_dir, work):
     root = os.path.join(data_dir, "sf0.01")
     table = pq.read_table(os.path.join(root, "feed_lines.parquet"))

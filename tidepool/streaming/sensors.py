@@ -124,9 +124,7 @@ def start_signal_alerts(line_stream: DataFrame, baselines: DataFrame, muted: Dat
         if batch_id > 0:
             readings = readings.unionByName(open_readings(spark, target, batch_id - 1, lateness))
         readings.write.mode("overwrite").parquet(state_path(target, "readings", batch_id))
-        newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(seen).cast("bigint"))
-        accepted.agg(newest.alias("newest")).select(F.lit(batch_id).cast("bigint").alias("batch"), "newest").write.mode(
-            "overwrite").parquet(state_path(target, "newest", batch_id))
+        keep_newest(accepted, seen, target, batch_id)
         parsed.unpersist()
 
         closed = spark.read.parquet(state_path(target, "readings", batch_id)).where(
@@ -149,6 +147,19 @@ def state_path(target: str, table: str, batch_id: int) -> str:
     return f"{target}/state/{table}/{batch_id % 2}"
 
 
+def keep_newest(accepted: DataFrame, seen: int | None, target: str, batch_id: int) -> None:
+    """Store the newest event time after a batch, ``seen`` being that before it."""
+    newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(seen).cast("bigint"))
+    accepted.agg(newest.alias("newest")).select(F.lit(batch_id).cast("bigint").alias("batch"), "newest").write.mode(
+        "overwrite").parquet(state_path(target, "newest", batch_id))
+
+
+def last_batch(spark: SparkSession, target: str) -> int | None:
+    """The number of the last batch with stored state (None: no batch yet)."""
+    stored = [read_if_there(spark, state_path(target, "newest", i), FRONTIER_SCHEMA) for i in (0, 1)]
+    return max((table.first().batch for table in stored if table is not None), default=None)
+
+
 def newest_event(spark: SparkSession, target: str, batch_id: int) -> int | None:
     """The newest accepted event time up to and including a batch, in microseconds (None: no line yet)."""
     if batch_id < 0:
@@ -168,10 +179,9 @@ def close_windows(spark: SparkSession, target: str, lateness: dt.timedelta = DEF
 
     If lines arrive after all, run this again after them: their batches emit the
     windows they close, and the alerts written here are replaced."""
-    stored = [read_if_there(spark, state_path(target, "newest", i), FRONTIER_SCHEMA) for i in (0, 1)]
-    batches = [table.first().batch for table in stored if table is not None]
-    if batches:
-        readings = open_readings(spark, target, max(batches), lateness)
+    last = last_batch(spark, target)
+    if last is not None:
+        readings = open_readings(spark, target, last, lateness)
         publish_alerts(alerts_of(readings, "event_time", window, min_occurs), target, END_OF_INPUT, show_rows)
 
 
