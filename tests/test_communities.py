@@ -1,0 +1,64 @@
+"""Communities by modularity, checked by trying every single move and every join."""
+
+import random
+from collections import defaultdict
+
+from tidepool.operators.communities import modularity_communities
+from tidepool.plans import posts
+
+
+def check_communities(rows, edges):
+    """``rows``: (node, community, size); ``edges``: (a, b, weight) without self-loops."""
+    weight = defaultdict(lambda: defaultdict(float))
+    for a, b, w in edges:
+        weight[a][b] += w
+        weight[b][a] += w
+    home = {node: community for node, community, _ in rows}
+    assert len(home) == len(rows) and set(home) == set(weight)
+    members = defaultdict(set)
+    for node, community in home.items():
+        members[community].add(node)
+    assert all(community == min(members[community]) and size == len(members[community]) for _, community, size in rows)
+    for community, own in members.items():
+        seen, todo = {community}, [community]
+        while todo:
+            new = (own & set(weight[todo.pop()])) - seen
+            seen |= new
+            todo += new
+        assert seen == own
+
+    total = sum(w for _, _, w in edges)
+    degree = {node: sum(near.values()) for node, near in weight.items()}
+    sums = {community: sum(degree[n] for n in own) for community, own in members.items()}
+    between = defaultdict(float)
+    for node, near in weight.items():
+        shared = defaultdict(float)
+        for other, w in near.items():
+            shared[home[other]] += w
+            between[home[node], home[other]] += w
+        stay = shared[home[node]] / total - degree[node] * (sums[home[node]] - degree[node]) / (2 * total**2)
+        others = [shared[c] / total - degree[node] * sums[c] / (2 * total**2) for c in shared if c != home[node]]
+        assert max([0, *others]) - stay <= 1e-6
+    for (a, b), w in between.items():
+        assert a == b or w / total - sums[a] * sums[b] / (2 * total**2) <= 1e-6
+
+
+def test_hashtag_communities(spark, root):
+    pairs = [tuple(r) for r in posts.related_hashtags(spark, root).where("tag_a != tag_b").select("tag_a", "tag_b", "n").collect()]
+    check_communities([tuple(r) for r in posts.hashtag_communities(spark, root).collect()], pairs)
+
+
+def test_communities_of_cliques_a_star_and_a_random_graph(spark):
+    draw = random.Random(5)
+    edges = [(f"{g}{i}", f"{g}{j}", 3) for g in "abc" for i in range(5) for j in range(i)] + [("a0", "b0", 1), ("b1", "c1", 1)]
+    edges += [("hub", f"leaf{i}", 1 + i % 3) for i in range(60)]
+    edges += [(f"n{draw.randrange(40)}", f"n{draw.randrange(40)}", draw.randint(1, 9)) for _ in range(90)]
+    odd = [("a", "a", 7), (None, "b", 7), ("b", None, 7)]
+    rows = [tuple(r) for r in modularity_communities(spark.createDataFrame(edges + odd, "x string, y string, w long"), "x", "y", "w").collect()]
+    check_communities(rows, [e for e in edges if e[0] != e[1]])
+    cliques = {(community, size) for node, community, size in rows if node[0] in "abc"}
+    assert cliques == {("a0", 5), ("b0", 5), ("c0", 5)}
+
+
+def test_no_edges_no_communities(spark):
+    assert modularity_communities(spark.createDataFrame([], "x string, y string, w long"), "x", "y", "w").count() == 0

@@ -1,0 +1,118 @@
+"""Communities of a weighted graph by modularity, as iterated DataFrame joins.
+
+In each round every node names the neighbouring community that raises modularity
+most if it alone moves there. Many moves are then made at once, such that
+modularity rises for certain:
+
+* A community only takes nodes in or only gives nodes away, whichever its best
+  move does.
+* Moves are ranked by their gain. Each is charged for all better ones into the
+  same community or out of the same community, as if none of their nodes were
+  its neighbours, and is made if a gain is left. The best move of all is always made.
+
+When no node gains by moving, whole communities move in the same way, so that
+two are joined where that helps. Communities that fell apart are then split. All
+this is repeated until nothing changes. Each round's communities are checkpointed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidepool.operators.components import connected_components
+from tidepool.session import materialize, settle
+
+#: Moves that raise modularity by no more than this are not made.
+LEAST_GAIN = 1e-7
+
+
+def wishes_of(nodes: DataFrame, links: DataFrame, total: float) -> DataFrame:
+    """Nodes that gain by moving: ``node``, ``degree``, ``community``, the best ``target`` and its ``gain``.
+    A null ``target`` is a new community of the node's own."""
+    placed = nodes.join(nodes.groupBy("community").agg(F.sum("degree").alias("sum")), "community")
+    there = placed.select(F.col("node").alias("other"), F.col("community").alias("target"), F.col("sum").alias("target_sum"))
+    near = links.join(there, "other").groupBy("node", "target", "target_sum").agg(F.sum("weight").alias("shared"))
+    pull = F.col("shared") / total - F.col("degree") * F.col("target_sum") / (2 * total**2)
+    away = F.col("target") != F.col("community")
+    best = near.join(placed, "node").groupBy("node", "degree", "community", "sum").agg(
+        F.max(F.when(away, F.struct(pull.alias("pull"), "target"))).alias("best"),
+        F.coalesce(F.max(F.when(~away, F.col("shared"))), F.lit(0)).alias("inside"),
+    )
+    stay = F.col("inside") / total - F.col("degree") * (F.col("sum") - F.col("degree")) / (2 * total**2)
+    found = best.select(
+        "node", "degree", "community", F.when(F.col("best.pull") > 0, F.col("best.target")).alias("target"),
+        (F.greatest(F.col("best.pull"), F.lit(0.0)) - stay).alias("gain"),
+    )
+    return found.where(F.col("gain") > LEAST_GAIN)
+
+
+def moves_of(wishes: DataFrame, total: float) -> DataFrame:
+    """The wishes that can all come true at once: ``node`` and ``target``."""
+    sides = F.array(F.struct(F.col("community").alias("side"), F.lit(True).alias("gives")),
+                    F.struct(F.col("target").alias("side"), F.lit(False).alias("gives")))
+    roles = wishes.select("gain", "node", F.inline(sides)).where("side is not null").groupBy("side").agg(
+        F.max_by("gives", F.struct("gain", "node")).alias("gives"))
+    givers = roles.where("gives").select(F.col("side").alias("community"))
+    takers = roles.where("not gives").select(F.col("side").alias("target"))
+    fitting = wishes.join(givers, "community", "left_semi")
+    fitting = fitting.join(takers, "target", "left_semi").unionByName(fitting.where("target is null"))
+
+    def better(side: str) -> F.Column:
+        ranked = Window.partitionBy(side).orderBy(F.desc("gain"), F.desc("node")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("degree").over(ranked), F.lit(0))
+
+    crowd = F.when(F.col("target").isNull(), 0).otherwise(better("target")) + better("community")
+    charged = fitting.withColumn("left", F.col("gain") - F.col("degree") * crowd / (2 * total**2))
+    return charged.where(F.col("left") > LEAST_GAIN).select("node", "target")
+
+
+def moved(nodes: DataFrame, links: DataFrame, total: float, phase: int) -> tuple[DataFrame, bool]:
+    """``nodes`` after moves until none gains by moving, and whether any moved."""
+    turn = 0
+    while True:
+        wishes = settle(wishes_of(nodes, links, total))
+        if wishes.isEmpty():
+            return nodes, turn > 0
+        turn += 1
+        own = F.concat(F.lit(f"{phase}.{turn}:"), "node")
+        moves = moves_of(wishes, total).select("node", F.coalesce("target", own).alias("target"))
+        nodes = settle(nodes.join(moves, "node", "left").select("node", "degree", F.coalesce("target", "community").alias("community")))
+
+
+def modularity_communities(edges: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
+    """``(node, community, size)``: community is the smallest node of the node's community, size its node count.
+
+    ``edges`` are undirected with positive weights and string ends; weights of repeated edges add up. Self-loops and
+    edges with a null end are ignored; an empty edge list gives an empty table. In the result, modularity rises by no
+    more than ``LEAST_GAIN`` if one node moves or two communities are joined, and each community is connected."""
+    e = edges.select(F.col(src).alias("node"), F.col(dst).alias("other"), F.col(weight).alias("weight")).where("node != other")
+    both = e.unionByName(e.select(F.col("other").alias("node"), F.col("node").alias("other"), "weight"))
+    links = materialize(both.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "links")
+    nodes = settle(links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.concat(F.lit("0:"), "node")))
+    total = (links.agg(F.sum("weight")).first()[0] or 0) / 2
+    phase = 0
+    while True:
+        nodes, nodes_moved = moved(nodes, links, total, phase + 1)
+        inside = nodes.select("node", F.col("community").alias("here"))
+        known = links.join(inside, "node").join(inside.select(F.col("node").alias("other"), F.col("here").alias("there")), "other")
+        between = known.where("here != there").groupBy(F.col("here").alias("node"), F.col("there").alias("other")).agg(F.sum("weight").alias("weight"))
+        groups = nodes.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")).withColumn("community", F.col("node"))
+        groups, groups_moved = moved(settle(groups), settle(between), total, phase + 2)
+        if not nodes_moved and not groups_moved:
+            break
+        phase += 2
+        joined = nodes.join(groups.select(F.col("node").alias("community"), F.col("community").alias("group")), "community")
+        joined = settle(joined.select("node", "degree", F.col("group").alias("community")))
+        nodes = settle(split(joined, links, phase))
+    named = nodes.groupBy("community").agg(F.min("node").alias("name"), F.count(F.lit(1)).alias("size"))
+    return nodes.join(named, "community").select("node", F.col("name").alias("community"), "size")
+
+
+def split(nodes: DataFrame, links: DataFrame, phase: int) -> DataFrame:
+    """``nodes`` with one community for each connected part of a community."""
+    here = nodes.select("node", "community")
+    inside = links.join(here, "node").join(here.select(F.col("node").alias("other"), "community"), ["other", "community"])
+    parts = connected_components(inside, "node", "other").select("node", "component")
+    label = F.concat(F.lit(f"{phase}:"), F.coalesce("component", "node"))
+    return nodes.join(parts, "node", "left").select("node", "degree", label.alias("community"))
