@@ -24,7 +24,6 @@ from tidepool.functions.text import (
     normalize_for_words,
     split_words,
 )
-from tidepool.operators.communities import modularity_communities
 from tidepool.operators.components import connected_components
 from tidepool.operators.counting import count_pairs, frequent_items
 from tidepool.operators.ordering import top_k, with_positions
@@ -683,18 +682,6 @@ def hashtag_components(spark: SparkSession, root: str, min_occurs: int = 3) -> D
     return hashtag_components_of(load_posts(spark, root), min_occurs)
 
 
-def hashtag_communities_of(posts: DataFrame, min_occurs: int = 3) -> DataFrame:
-    """Topics: tags that co-occur with each other more than with the rest, by modularity;
-    each tag with the smallest tag of its topic and the topic's size."""
-    pairs = related_hashtags_of(posts, min_occurs)
-    return modularity_communities(pairs, "tag_a", "tag_b", "n").withColumnRenamed("node", "tag")
-
-
-def hashtag_communities(spark: SparkSession, root: str, min_occurs: int = 3) -> DataFrame:
-    """Hashtags split into topics that are used together."""
-    return hashtag_communities_of(load_posts(spark, root), min_occurs)
-
-
 HASHTAG_COMPONENTS_SQL = f"""
 WITH RECURSIVE pairs AS ({RELATED_HASHTAGS_SQL}),
 e AS (SELECT tag_a AS a, tag_b AS b FROM pairs WHERE tag_a <> tag_b
