@@ -230,3 +230,29 @@ def test_connected_components_on_paths_and_stars(spark):
     assert got["s3"] == ("hub", 6) and got["hub"] == ("hub", 6)
     assert got["z"] == ("y", 2)
     assert "x" not in got
+
+
+def test_connected_components_equal_a_plain_search(spark):
+    import random
+
+    from tidepool.operators.components import connected_components
+    draw = random.Random(4)
+    pairs = [(draw.randrange(-300, 300), draw.randrange(-300, 300)) for _ in range(330)] + [(7, None), (None, None)]
+    near = {}
+    for a, b in pairs:
+        if b is not None and a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    expected, seen = set(), set()
+    for start in near:
+        group, todo = set(), [start]
+        while todo and start not in seen:
+            node = todo.pop()
+            if node not in group:
+                group.add(node)
+                todo += near[node]
+        seen |= group
+        expected |= {(node, min(group), len(group)) for node in group}
+    found = connected_components(spark.createDataFrame(pairs, "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []

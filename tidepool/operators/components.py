@@ -1,13 +1,13 @@
-"""Connected components of an undirected edge list, as iterated DataFrame joins.
+"""Connected components of an undirected edge list, by contracting the graph.
 
-Every node keeps a parent, at first its smallest neighbour or itself. A round
-passes each node's grandparent over the edges and gives the smallest one seen
-both to the node and to the node's parent, then lets every node jump to its
-parent's parent. Because a parent also learns what its children see, whole
-trees join at once and the number of rounds grows with the logarithm of the
-number of nodes, whatever the shape of the graph. Each round's parents are
-checkpointed, so lineage stays one round long and a lost executor only
-recomputes the current round.
+In each round every node moves to the node that a hash ranks first among itself
+and its neighbours, and then on to where that one moves. Nodes that meet become
+one, and only edges between different ones are kept. The ranking changes from
+round to round, so a constant share of the nodes goes each time, whatever the
+shape of the graph: rounds grow with the logarithm of the number of nodes, and
+later rounds work on ever smaller tables. Components that are down to one node
+have no edges left and take no further part. Each round's edges are checkpointed,
+so a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -25,25 +25,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Self-loops and repeated edges are ignored, and so are edges with a null end;
     an empty edge list gives an empty table."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
-    parents = settle(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("parent")))
-    while True:
-        up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        known = parents.join(up, "parent").select("node", "parent", "grand")
-        seen = (
-            both.join(known.select(F.col("node").alias("b"), "grand"), "b")
-            .groupBy(F.col("a").alias("node")).agg(F.min("grand").alias("seen"))
+    left = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    moves: list[DataFrame] = []
+    while not moves or not left.isEmpty():
+        rank = lambda node, seed=len(moves): F.xxhash64(F.lit(seed), node)
+        first = left.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
+        step = first.select(F.col("a").alias("node"), F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("into"))
+        onward = step.select(F.col("node").alias("into"), F.col("into").alias("target"))
+        moved = step.join(onward, "into").select("node", F.col("target").alias("into"))
+        moves.append(moved)
+        ends = left.join(moved.select(F.col("node").alias("a"), F.col("into").alias("new_a")), "a").join(
+            moved.select(F.col("node").alias("b"), F.col("into").alias("new_b")), "b"
         )
-        best = known.join(seen, "node").select("node", "parent", F.least("grand", "seen").alias("best"))
-        hooked = (
-            best.select("node", "best", F.col("parent").alias("old"))
-            .unionByName(best.select(F.col("parent").alias("node"), "best", F.lit(None).cast(best.schema["parent"].dataType).alias("old")))
-            .groupBy("node").agg(F.min("best").alias("parent"), F.max("old").alias("old"))
-        )
-        parents_now = settle(hooked)
-        changed = parents_now.where(F.col("parent") != F.col("old")).limit(1).count()
-        parents = parents_now.select("node", "parent")
-        if changed == 0:
-            break
-    sizes = parents.groupBy("parent").agg(F.count(F.lit(1)).alias("size"))
-    return parents.join(sizes, "parent").select("node", F.col("parent").alias("component"), "size")
+        left = settle(ends.where("new_a <> new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct())
+    found = moves.pop()
+    while moves:
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        found = moves.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    named = found.groupBy("into").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return found.join(named, "into").select("node", "component", "size")

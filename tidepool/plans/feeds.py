@@ -213,10 +213,11 @@ def daily_feed_files_job(spark: SparkSession, source_root: str, target: str, day
     return daily_feed_job_of(read_daily_text(spark, source_root, day), day, target)
 
 
-def output_files(spark: SparkSession, target: str) -> set[str]:
-    """Paths of the files written under ``target`` so far (only listed, not read)."""
+def output_files(spark: SparkSession, target: str, days: list[str]) -> set[str]:
+    """Paths of the files written so far under ``target`` for these run days (only listed, not read)."""
     try:
-        return set(spark.read.text(target).inputFiles())
+        folders = f"{target}/run_date={{{','.join(days)}}}"
+        return set(spark.read.option("recursiveFileLookup", "true").text(folders).inputFiles())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -235,8 +236,9 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     so rerunning one day leaves the others untouched; an output that a day no
     longer has is emptied."""
     spark = feed_lines.sparkSession
-    earlier = output_files(spark, target)
     parsed = materialize(parse_feed_lines_of(day_lines_of(feed_lines)).withColumn("run_date", F.col("file_date")))
+    days = [str(row.run_date) for row in parsed.select("run_date").distinct().collect()]
+    earlier = output_files(spark, target, days)
     items = parsed.where("ok")
     entries = F.array(*[
         F.struct(F.lit(folder).alias("output"), F.col(column).cast("string").alias("item"))
@@ -259,11 +261,10 @@ def feed_backfill_job_of(feed_lines: DataFrame, target: str) -> DataFrame:
     rejects = parsed.where(~F.col("ok")).select("run_date", F.lit("rejects").alias("output"), "file_date", "line")
     rejects.write.options(**writer_opts).mode("overwrite").partitionBy("run_date", "output").parquet(target)
 
-    days = {f"run_date={row.run_date}" for row in parsed.select("run_date").distinct().collect()}
-    for day, output in {tuple(path.split("/")[-3:-1]) for path in earlier & output_files(spark, target)}:
-        if day in days:
-            rows, kind = (rejects.select("file_date", "line"), "parquet") if output == "output=rejects" else (news.select("value"), "text")
-            rows.limit(0).write.mode("overwrite").format(kind).save(f"{target}/{day}/{output}")
+    stale = earlier & output_files(spark, target, days) if earlier else set()
+    for day, output in {tuple(path.split("/")[-3:-1]) for path in stale}:
+        rows, kind = (rejects.select("file_date", "line"), "parquet") if output == "output=rejects" else (news.select("value"), "text")
+        rows.limit(0).write.mode("overwrite").format(kind).save(f"{target}/{day}/{output}")
     return items.select("run_date", *NEWS_COLUMNS)
 
 
