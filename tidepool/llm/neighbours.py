@@ -5,12 +5,13 @@ of the vectors as possible. Each code is cut into eight bytes and indexed by
 every one of them. Two codes within a Hamming radius must be close in at least
 one byte (pigeonhole), so probing the bytes near the query's finds every code
 within the radius; these are then ranked by their original vectors. Vectors are
-indexed in blocks of bounded size, and every block of queries meets each one.
+indexed in blocks of bounded size, each built once; all queries stream past it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,8 @@ QUERY_EVERY = 20
 SAMPLE = 20_000
 #: The radius is set so that it holds this share of the sample's true neighbours.
 REACH = 0.985
-INDEX_BLOCK, QUERY_BLOCK = 8192, 256
+#: Vectors in one block of the index.
+INDEX_BLOCK = 8192
 
 _BYTES = np.arange(256)
 _NEAR = [np.flatnonzero(np.bitwise_count(_BYTES) <= d) for d in range(9)]
@@ -98,22 +100,6 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _packed(rows: DataFrame, block: str, size: int) -> DataFrame:
-    """One row per block of about ``size`` vectors, numbered from 0, with their ids and components in a row."""
-    blocks = max(-(-rows.count() // size), 1)
-    placed = rows.withColumn(block, F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
-    return placed.groupBy(block).agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias(f"{block}_rows"))
-
-
-def _unpacked(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    found = []
-    for k in range(len(column)):
-        part = column.slice(k, 1).flatten()
-        row, vec_id, vector = part.flatten()
-        found.append((row.to_numpy(), vec_id.to_numpy(zero_copy_only=False), vector.flatten().to_numpy().reshape(len(part), -1)))
-    return found
-
-
 def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``) that ``queries`` picks, its ``k`` nearest other
     rows by inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller id.
@@ -134,29 +120,41 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST) -> DataFrame:
     coder = learn_codes(np.stack(sample["vector"].to_numpy()) if len(sample) else np.zeros((0, length)), k)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come block by block, first the vectors to index, then all queries."""
+        at, held, index = None, [], None
         for batch in batches:
-            column = lambda name: _unpacked(batch.column(batch.schema.get_field_index(name)))
-            for (row, vec_id, vector), (asking, query_id, query) in zip(column("indexed_rows"), column("asked_rows"), strict=True):
-                index = CodeIndex(coder.encode(vector))
-                out = []
-                for own, name, q, code in zip(asking.tolist(), query_id.tolist(), query, coder.encode(query), strict=True):
-                    found = index.within(code, coder.radius)
-                    found = found[row[found] != own]
-                    if len(found) < k:
-                        found = np.flatnonzero(row != own)
-                    scores = (vector[found] * q).sum(axis=1)
-                    best = np.lexsort((vec_id[found], -scores))[:k]
-                    out.append((np.full(len(best), own), np.full(len(best), name), vec_id[found[best]], scores[best]))
-                if out:
+            block, asking, row, vec_id = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
+            vector = batch.column(4).flatten().to_numpy().reshape(-1, length)
+            cuts = np.flatnonzero(np.diff(block * 2 + asking)) + 1
+            for low, high in pairwise([0, *cuts.tolist(), len(block)]):
+                if low == high:
+                    continue
+                if block[low] != at:
+                    at, held, index = block[low], [], None
+                part = row[low:high], vec_id[low:high], vector[low:high]
+                if not asking[low]:
+                    held.append(part)
+                elif held:
+                    if index is None:
+                        rows, ids, vectors = (np.concatenate(x) for x in zip(*held, strict=True))
+                        index = CodeIndex(coder.encode(vectors))
+                    out = []
+                    for own, name, q, code in zip(*part, coder.encode(part[2]), strict=True):
+                        found = index.within(code, coder.radius)
+                        found = found[rows[found] != own]
+                        if len(found) < k:
+                            found = np.flatnonzero(rows != own)
+                        scores = (vectors[found] * q).sum(axis=1)
+                        best = np.lexsort((ids[found], -scores))[:k]
+                        out.append((np.full(len(best), own), np.full(len(best), name), ids[found[best]], scores[best]))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names=["own", "query_id", "vec_id", "score"])
 
-    indexed = _packed(good, "indexed", INDEX_BLOCK)
-    asked = _packed(good.where("asked"), "asked", QUERY_BLOCK)
-    blocks, parts = max(-(-good.count() // INDEX_BLOCK), 1), max(-(-good.where("asked").count() // QUERY_BLOCK), 1)
-    meeting = asked.withColumn("indexed", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(indexed, "indexed")
-    found = meeting.repartition(blocks * parts, "indexed", "asked").select("indexed_rows", "asked_rows").mapInArrow(
-        search, "own bigint, query_id bigint, vec_id bigint, score double"
-    )
+    blocks = max(-(-good.count() // INDEX_BLOCK), 1)
+    place = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
+    indexed = good.select(place.alias("block"), F.lit(0).alias("asking"), "row", "vec_id", "vector")
+    asked = good.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1).alias("asking"), "row", "vec_id", "vector")
+    meeting = indexed.unionByName(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asking")
+    found = meeting.mapInArrow(search, "own bigint, query_id bigint, vec_id bigint, score double")
     place = F.row_number().over(Window.partitionBy("own").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
