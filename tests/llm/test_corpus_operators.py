@@ -234,7 +234,9 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.keep_civil(docs.limit(0), none).count() == 0
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [8192, 90])
+def test_neighbours_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "INDEX_BLOCK", block)
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(400, 16))
     vectors[7] = vectors[40]
