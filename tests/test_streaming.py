@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tidepool.plans import feeds, posts, sensors
 from tidepool.streaming import feeds as feed_stream
@@ -158,6 +159,15 @@ def _recoveries_of_folder(spark, folder: str, work: str, root: str):
     return recoveries.signal_recoveries_to_the_end(stream, sensors.load_baselines(spark, root), sensors.load_muted(spark, root), work)
 
 
+@pytest.mark.parametrize("start", [sensor_stream.signal_alert_stream, recoveries.signal_recovery_stream])
+def test_signal_streams_keep_no_readings_beside_their_lines(spark, data_dir, work, monkeypatch, start):
+    """What a batch keeps in memory is read whole by each task, so it must stay near the size of the lines."""
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.schema) or persist(df, *level))
+    assert start(spark, os.path.join(data_dir, "sf0.01"), work).count() and kept
+    assert not any(f.dataType.typeName() == "array" for schema in kept for f in schema)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_recoveries_in_one_batch_and_in_many_with_a_restart(spark, data_dir, work, sf):
     root = os.path.join(data_dir, sf)

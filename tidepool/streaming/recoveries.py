@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from tidepool.operators.asof import as_of
 from tidepool.operators.lookup import small_side
 from tidepool.plans.sensors import (
-    DEFAULT_MIN_OCCURS, DEFAULT_TOLERANCE, DEFAULT_WINDOW, baseline_lookup, is_bad, is_normal, load_baselines, load_muted,
-    muted_lookup, signal_fields_of, signal_readings_of, unmuted_of, with_baselines_of,
+    DEFAULT_MIN_OCCURS, DEFAULT_TOLERANCE, DEFAULT_WINDOW, baseline_lookup, compact, fields_again, is_bad, is_normal, load_baselines,
+    load_muted, muted_lookup, parse_lines_of, signal_readings_of, unmuted_of, with_baselines_of,
 )
 from tidepool.session import scratch_path, settle
 from tidepool.streaming.common import read_batches, run, table_stream, write_batch
@@ -89,7 +89,8 @@ def start_signal_recoveries(line_stream: DataFrame, baselines: DataFrame, muted:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = signal_fields_of(batch).persist()
+        parsed = compact(parse_lines_of(batch)).persist()
+        accepted = fields_again(parsed)
         seen = newest_event(spark, target, batch_id - 1)
         lines = timely_of(accepted, newest_before_of(accepted, seen), lateness)
         lines = lines.select("*", F.window("event_time", window).alias("w")).select(*lines.columns, F.col("w.end").alias("window_end"))
@@ -97,7 +98,7 @@ def start_signal_recoveries(line_stream: DataFrame, baselines: DataFrame, muted:
             lines = lines.unionByName(kept_lines(spark, target, batch_id - 1).where(~is_settled(spark, target, batch_id - 1, lateness)))
         lines.write.mode("overwrite").parquet(state_path(target, "lines", batch_id))
         keep_newest(accepted, seen, target, batch_id)
-        accepted.unpersist()
+        parsed.unpersist()
 
         settled = kept_lines(spark, target, batch_id).where(is_settled(spark, target, batch_id, lateness))
         bursts = recoveries_of(settled, waiting_bursts(spark, target, batch_id - 1), *lookups, window, min_occurs, tolerance)

@@ -34,6 +34,8 @@ from tidepool.plans.sensors import (
     alerts_of,
     bad_readings_of,
     baseline_lookup,
+    compact,
+    fields_again,
     load_baselines,
     load_muted,
     muted_lookup,
@@ -111,9 +113,9 @@ def start_signal_alerts(line_stream: DataFrame, baselines: DataFrame, muted: Dat
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_lines_of(batch).persist()
+        parsed = compact(parse_lines_of(batch)).persist()
         write_batch(parsed.where(~F.col("ok")).select("received_at", "line"), f"{target}/rejects", batch_id)
-        accepted = parsed.where("ok").drop("line", "ok")
+        accepted = fields_again(parsed)
 
         seen = newest_event(spark, target, batch_id - 1)
         bad = bad_readings_of(signal_readings_of(accepted), lookups[0], tolerance,
