@@ -71,6 +71,32 @@ def test_signal_drift(spark, root):
         assert found == expected and expected
 
 
+def test_drift_moves_lines_between_tasks_not_their_readings(spark, root):
+    tables = sensors.load_lines(spark, root), sensors.load_baselines(spark, root), sensors.load_muted(spark, root)
+    grouped = drift.readings_by_slice(*tables, 600).groupBy("machine", "slice").applyInArrow(drift.slice_totals, "machine bigint")
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Generate") < plan.index("Exchange hashpartitioning")
+
+
+def test_drift_is_exact_for_long_numbers(spark):
+    """Made-up readings whose sums do not fit 64 bits, beside one signal with short ones."""
+    base, time = 4_000_000_000.0, dt.datetime(2024, 3, 4, 6)
+    texts = [f"{5_900_000_000 + 77 * i if i % 7 else 400_000_000}.{i:014d}" for i in range(60)]
+    stamps = [time + dt.timedelta(seconds=i) for i in range(60)]
+    lines = spark.createDataFrame(
+        [(s, f"5,{s:%Y-%m-%d %H:%M:%S}.000,{t},{i % 3 + 1}.5" + "," * 17) for i, (s, t) in enumerate(zip(stamps, texts, strict=True))],
+        "received_at timestamp, line string",
+    )
+    baselines = spark.createDataFrame([(1, base), (2, 2.0)], "signal int, baseline double")
+    muted = spark.createDataFrame([], "machine long, signal int")
+    rows = [(5, 1, base, s, t, float(t)) for s, t in zip(stamps, texts, strict=True)]
+    rows += [(5, 2, 2.0, s, f"{i % 3 + 1}.5", i % 3 + 1.5) for i, s in enumerate(stamps)]
+    expected = plain_drift(rows)
+    for seconds in (7, 600):
+        found = {(*tuple(r)[:-1], round(r.peak, 9)) for r in drift.signal_drift_of(lines, baselines, muted, seconds).collect()}
+        assert found == expected and expected
+
+
 def test_tyre_catalogue(spark, root, tmp_out):
     lines = catalog.load_offer_lines(spark, root).select("shop", "line").unionByName(prices.load_offer_captures(spark, root).select("shop", "line"))
     offers = catalog.clean_offers_of(catalog.parse_offers_by_shop(lines)).collect()
