@@ -119,6 +119,17 @@ def test_offers_meet_through_other_offers(spark):
     ]
 
 
+def test_word_runs_are_short_rows_that_agree_across_items(spark):
+    """Made-up texts: the first two share thirteen words in a row, the third only eleven of them."""
+    words = [f"Wört{i}" for i in range(13)]
+    texts = ["vor  " + " ".join(words), " ".join(words).upper() + " nach", " ".join(words[:11]) + " anders", "kurz", "", None]
+    runs = stories.word_runs_of(spark.createDataFrame(list(enumerate(texts)), "link long, description string").coalesce(1)).collect()
+    held = defaultdict(set)
+    for r in runs:
+        held[r.h0, r.h1].add(r.link)
+    assert sorted(map(sorted, held.values())) == [[0], [0, 1], [0, 1], [1], [2]] and len(runs) == 7
+
+
 def test_news_stories(spark, root):
     items = feeds.feed_items_of(stories.load_all_news_lines(spark, root)).collect()
     items = [r for r in items if r.pub_date and r.source and r.link]

@@ -8,6 +8,11 @@ holder of a run only, never to all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +33,34 @@ def load_all_news_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_feed_lines(spark, root).unionByName(read_table(spark, root, "agency_lines"))
 
 
-def word_runs(text: Column, run: int = RUN) -> Column:
-    """128-bit digests of all runs of ``run`` space-separated words of a text, in lower case."""
-    words = F.filter(F.split(F.lower(text), " "), lambda w: w != "")
+def word_runs_of(items: DataFrame, run: int = RUN) -> DataFrame:
+    """``(link, h0, h1)``: 128-bit digests of all runs of ``run`` space-separated words of each description, in lower case."""
 
-    def digests(found: Column) -> Column:
-        at = F.when(F.size(found) >= run, F.sequence(F.lit(1), F.size(found) - run + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(at, lambda i: F.struct(*(F.xxhash64(F.lit(seed), F.slice(found, i, run)).alias(f"h{seed}") for seed in (0, 1))))
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words")
+            owner = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy(zero_copy_only=False))
+            if len(owner) < run:
+                continue
+            whole = owner[:len(owner) - run + 1] == owner[run - 1:]
+            coded = words.flatten().dictionary_encode()
+            known, at = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+            found = []
+            for key in ("first half of it", "other half of it"):  # any two keys of 16 bytes
+                hashes = pd.util.hash_array(known, hash_key=key, categorize=False)[at]
+                sums = np.zeros(len(whole), np.uint64)
+                for j in range(run):
+                    sums = sums * np.uint64(0x9E3779B97F4A7C15) + hashes[j:j + len(whole)]
+                found.append(pa.array(sums[whole].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("link").take(pa.array(owner[:len(whole)][whole])), *found], ["link", "h0", "h1"])
 
-    # binding the words to a name computes them once per text
-    return F.array_distinct(F.flatten(F.transform(F.array(words), digests)))
+    words = F.filter(F.split(F.lower(F.coalesce("description", F.lit(""))), " "), lambda w: w != "")
+    return items.select("link", words.alias("words")).mapInArrow(digests, f"link {items.schema['link'].dataType.simpleString()}, h0 bigint, h1 bigint")
 
 
 def story_links_of(items: DataFrame, run: int = RUN) -> DataFrame:
     """``(src, dst)``: links of items whose descriptions share a run of words, each with the smallest link that has it."""
-    runs = materialize(items.select("link", F.inline(word_runs(F.col("description"), run))).distinct(), "word-runs")
+    runs = materialize(word_runs_of(items, run), "word-runs")
     shared = runs.groupBy("h0", "h1").agg(F.min("link").alias("dst"), F.max("link").alias("last")).where("dst <> last")
     return runs.join(shared.drop("last"), ["h0", "h1"]).select(F.col("link").alias("src"), "dst").where("src <> dst").distinct()
 
@@ -54,8 +72,12 @@ def stories_of(items: DataFrame) -> DataFrame:
     ``first_sources`` are those that published on that day."""
     usable = items.where("pub_date is not null and source <> '' and link <> ''")
     usable = materialize(usable.select("link", "source", "pub_date", "title", "description").distinct(), "news-items")
-    groups = connected_components(story_links_of(usable)).select(F.col("node").alias("link"), "component")
-    told = usable.join(groups, "link", "left").withColumn("story", F.coalesce("component", "link"))
+    # links are numbered, as runs and their joins would otherwise repeat each link for every word
+    names = materialize(usable.select("link").distinct().withColumn("node", F.monotonically_increasing_id()), "news-links")
+    texts = usable.select("link", "description").distinct().join(names, "link").select(F.col("node").alias("link"), "description")
+    groups = names.join(connected_components(story_links_of(texts)), "node")
+    first = groups.groupBy("component").agg(F.min("link").alias("first_link"))
+    told = usable.join(groups.join(first, "component").select("link", "first_link"), "link", "left").withColumn("story", F.coalesce("first_link", "link"))
     days = told.groupBy("story", "pub_date").agg(
         F.array_sort(F.collect_set("source")).alias("day_sources"), F.min(F.when(F.col("title") != "", F.col("title"))).alias("title")
     )
