@@ -256,3 +256,13 @@ def test_connected_components_equal_a_plain_search(spark):
     found = connected_components(spark.createDataFrame(pairs, "src long, dst long"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def test_connected_components_keep_the_size_estimate_short(spark):
+    """Each round joins the last one's table, whose guessed size must not enter the next guess."""
+    from tidepool.operators.components import connected_components
+
+    path = spark.range(300).selectExpr("xxhash64(id) as src", "xxhash64(id + 1) as dst")
+    found = connected_components(path)
+    assert found.select("component").distinct().count() == 1
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10 ** 20

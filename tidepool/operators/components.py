@@ -6,8 +6,10 @@ both to the node and to the node's parent, then lets every node jump to its
 parent's parent. Because a parent also learns what its children see, whole
 trees join at once and the number of rounds grows with the logarithm of the
 number of nodes, whatever the shape of the graph. Each round's parents are
-checkpointed, so lineage stays one round long and a lost executor only
-recomputes the current round.
+written as a table, so lineage stays one round long and a lost executor only
+recomputes the current round. A checkpoint would not do: it hands on the size
+that Spark guesses for the round's joins, a number whose length doubles with
+every round and fills the driver on large graphs.
 """
 
 from __future__ import annotations
@@ -15,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import materialize, settle
+from tidepool.session import materialize
+
+
+def settle(parents: DataFrame) -> DataFrame:
+    """A round's result as a table of known size."""
+    return materialize(parents, "parents")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
